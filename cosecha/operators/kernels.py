@@ -184,51 +184,69 @@ def pearson_p_value(r: float, n: int) -> float:
 
 # --- LOWESS (Cleveland 1979): local lines with tricube weights and bisquare robustness ---
 
-def lowess(x: np.ndarray, y: np.ndarray, frac: float, iterations: int = 3) -> np.ndarray:
+def lowess(x: np.ndarray, y: np.ndarray, frac: float, iterations: int = 3,
+           block: int = 1024, dist3: np.ndarray | None = None) -> np.ndarray:
     """Robust locally weighted linear fit of ``y`` on sorted ``x``.
 
     Each fit uses the ``k = floor(frac * n)`` points nearest ``x_i`` (ties keep the left
-    window), tricube weights on distance over the window's largest distance, and after
-    each of ``iterations`` passes bisquare robustness weights from residuals scaled by
-    six times their median absolute value.
+    window), tricube weights on distance over the window's largest distance ``h_i``, and
+    after each of ``iterations`` passes bisquare robustness weights from residuals scaled
+    by six times their median absolute value.
+
+    Points outside a window lie at least ``h_i`` away, so their tricube weight is zero and
+    the weights form a matrix ``W``; every pass is then one matrix product of ``W`` with
+    the robustness-weighted moments ``[1, x, y, x^2, xy]``. ``dist3`` may pass the cubed
+    pairwise distances of ``x`` when many fractions are fitted to one series.
     """
     n = len(x)
     if n == 0:
         return np.zeros(0)
-    k = int(math.floor(frac * n + 1e-10))
-    k = min(max(k, 2), n)
     if n < 2:
         return y.astype(float).copy()
+    k = min(max(int(math.floor(frac * n + 1e-10)), 2), n)
     left = np.empty(n, dtype=np.int64)
     lo = 0
     for i in range(n):
         while lo + k < n and x[i] - x[lo] > x[lo + k] - x[i]:
             lo += 1
         left[i] = lo
-    idx = left[:, None] + np.arange(k)[None, :]
-    xw = x[idx]
-    yw = y[idx]
-    dist = np.abs(xw - x[:, None])
-    h = dist.max(axis=1, keepdims=True)
-    with np.errstate(divide="ignore", invalid="ignore"):
-        u = np.where(h > 0, dist / h, 0.0)
-    tricube = np.clip(1 - u ** 3, 0, None) ** 3
+    h = np.maximum(x - x[left], x[left + k - 1] - x)
+    xc = x - x.mean()
+    moments = np.column_stack([np.ones(n), xc, y, xc * xc, xc * y])
+    hs = np.where(h > 0, h, 1.0)
+    if 3 * k < n:
+        # Narrow windows: weights only inside each k-wide window.
+        idx = left[:, None] + np.arange(k)[None, :]
+        tri = np.clip(1.0 - (np.abs(x[idx] - x[:, None]) / hs[:, None]) ** 3, 0.0, None) ** 3
+        win = moments[idx]
+
+        def weighted_sums(robust):
+            return np.einsum("ij,ijm->im", tri * robust[idx], win)
+    else:
+        d3 = dist3 if dist3 is not None else np.abs(x[None, :] - x[:, None]) ** 3
+        inv_h3 = 1.0 / hs ** 3
+        blocks = []
+        for a in range(0, n, block):
+            b = min(a + block, n)
+            w = np.clip(1.0 - d3[a:b] * inv_h3[a:b, None], 0.0, None)
+            blocks.append(w * w * w)
+
+        def weighted_sums(robust):
+            rm = robust[:, None] * moments
+            return np.vstack([w @ rm for w in blocks])
+
     robust = np.ones(n)
-    fit = np.zeros(n)
+    fit = y.astype(float).copy()
     for it in range(iterations + 1):
-        w = tricube * robust[idx]
-        sw = w.sum(axis=1)
-        swx = (w * xw).sum(axis=1)
-        swy = (w * yw).sum(axis=1)
+        sums = weighted_sums(robust)
+        sw = sums[:, 0]
         with np.errstate(divide="ignore", invalid="ignore"):
-            mx = swx / sw
-            my = swy / sw
-            dx = xw - mx[:, None]
-            sxx = (w * dx * dx).sum(axis=1)
-            sxy = (w * dx * (yw - my[:, None])).sum(axis=1)
-            slope = np.where(sxx > 1e-12 * np.maximum(sw, 1e-300) * np.maximum(h[:, 0], 1) ** 2,
-                             sxy / sxx, 0.0)
-        fit = np.where(sw > 0, my + slope * (x - mx), y)
+            mx = sums[:, 1] / sw
+            my = sums[:, 2] / sw
+            varx = sums[:, 3] / sw - mx * mx
+            cov = sums[:, 4] / sw - mx * my
+            slope = np.where(varx > 1e-12 * np.maximum(h, 1.0) ** 2, cov / varx, 0.0)
+        fit = np.where(sw > 0, my + slope * (xc - mx), y)
         if it == iterations:
             break
         resid = y - fit
@@ -240,6 +258,11 @@ def lowess(x: np.ndarray, y: np.ndarray, frac: float, iterations: int = 3) -> np
     return fit
 
 
+def cubed_distances(x: np.ndarray) -> np.ndarray:
+    """Cubed pairwise distances of ``x``, shared by the LOWESS fits of one series."""
+    return np.abs(x[None, :] - x[:, None]) ** 3
+
+
 # --- Yeo-Johnson power transform -----------------------------------------------------------
 
 def yeo_johnson(x: np.ndarray, lam: float) -> np.ndarray:
