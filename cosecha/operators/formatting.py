@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, StringType, StructField, StructType
 
 from cosecha.functions import codes
 
@@ -15,6 +16,14 @@ GROSS_WEIGHT_TYPE = "decimal(14,3)"
 VALUE_USD_TYPE = "decimal(11,3)"
 COUNTRY_MAX_LENGTH = 3
 
+FACT_SCHEMA = StructType([
+    StructField("heading", StringType()), StructField("exp_id", StringType()),
+    StructField("net_weight", DecimalType(14, 3)), StructField("gross_weight", DecimalType(14, 3)),
+    StructField("value_usd", DecimalType(11, 3)), StructField("country", StringType()),
+    StructField("boarding_date", StringType()), StructField("description", StringType()),
+    StructField("batch_week", StringType()),
+])
+
 FACT_SCHEMA_DDL = (
     "heading string, exp_id string, net_weight decimal(14,3), gross_weight decimal(14,3), "
     "value_usd decimal(11,3), country string, boarding_date string, description string, "
@@ -68,17 +77,17 @@ def _fact_expressions():
     ]
 
 
-def format_rows(raw: DataFrame) -> DataFrame:
-    """Project raw rows to the nine fact columns (no filtering)."""
-    return raw.select(*_fact_expressions())
+def format_rows(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Project raw rows to the nine fact columns (no filtering), plus ``keep`` columns."""
+    return raw.select(*_fact_expressions(), *keep)
 
 
-def format_exports(current: DataFrame,
-                   prefixes: Sequence[str] = codes.IN_SCOPE_CHAPTERS) -> DataFrame:
+def format_exports(current: DataFrame, prefixes: Sequence[str] = codes.IN_SCOPE_CHAPTERS,
+                   keep: Sequence[str] = ()) -> DataFrame:
     """Fact rows from current raw rows: in-scope chapters only, typed, and without the rows
     that break a declared type or length (those go to :func:`fact_violations`)."""
     checked = violation_reasons(in_scope(current, prefixes))
-    return format_rows(checked.where(F.size("reasons") == 0))
+    return format_rows(checked.where(F.size("reasons") == 0), keep)
 
 
 def fact_violations(current: DataFrame,
@@ -94,11 +103,12 @@ def fact_violations(current: DataFrame,
 
 
 def write_fact(current: DataFrame, out_dir: str,
-               prefixes: Sequence[str] = codes.IN_SCOPE_CHAPTERS) -> dict:
+               prefixes: Sequence[str] = codes.IN_SCOPE_CHAPTERS, mode: str = "overwrite") -> dict:
     """Write the fact table and its quarantine in one pass over the raw rows.
 
-    Rows land under ``out_dir/status=fact`` or ``out_dir/status=quarantine``; a re-run
-    replaces both. Quarantined rows also keep their raw values and broken rules. The rows
+    Rows land under ``out_dir/status=fact`` or ``out_dir/status=quarantine``; with the
+    default ``mode`` a re-run replaces both, with ``"append"`` rows are added.
+    Quarantined rows also keep their raw values and broken rules. The rows
     written to each side are counted by an observation during the same pass, with no
     extra scan, and returned as ``{"fact_rows": n, "quarantined_rows": m}``.
     """
@@ -119,10 +129,10 @@ def write_fact(current: DataFrame, out_dir: str,
         F.count_if(F.col("status") == "fact").alias("fact_rows"),
         F.count_if(F.col("status") == "quarantine").alias("quarantined_rows"),
     )
-    observed.write.mode("overwrite").partitionBy("status").parquet(out_dir)
+    observed.write.mode(mode).partitionBy("status").parquet(out_dir)
     return {k: int(v or 0) for k, v in obs.get.items()}
 
 
 def read_fact(spark, out_dir: str) -> DataFrame:
     """Read the fact table written by :func:`write_fact`."""
-    return spark.read.schema(FACT_SCHEMA_DDL).parquet(f"{out_dir}/status=fact")
+    return spark.read.schema(FACT_SCHEMA).parquet(f"{out_dir}/status=fact")
