@@ -17,7 +17,7 @@ from pyspark.sql.types import DoubleType
 from cosecha.functions import calendar
 from cosecha.operators import kernels
 from cosecha.operators.series import KEY
-from cosecha.session import bounded_join
+from cosecha.session import bounded_join, spread_groups
 
 DEFAULT_FRAC = 0.5
 DEFAULT_MAX_R = 0.05
@@ -39,7 +39,7 @@ def lowess_trend(series: DataFrame, frac: float = DEFAULT_FRAC, iterations: int
         trend = kernels.lowess(_day_numbers(pdf["ds"]), y, frac, iterations)
         return pdf.assign(trend=trend)[["heading", "measure", "ds", "y", "trend"]]
 
-    return series.select(*KEY, "ds", "y").groupBy(*KEY).applyInPandas(
+    return spread_groups(series.select(*KEY, "ds", "y"), KEY).groupBy(*KEY).applyInPandas(
         fit, "heading string, measure string, ds date, y double, trend double")
 
 
@@ -126,7 +126,7 @@ def auto_trend(series_with_patterns: DataFrame, max_r: float = DEFAULT_MAX_R,
                              "ds": pdf["ds"], "y": y, "trend": trend, "frac": float(chosen),
                              "r": r, "p_value": p})
 
-    return series_with_patterns.groupBy(*KEY).applyInPandas(
+    return spread_groups(series_with_patterns, KEY).groupBy(*KEY).applyInPandas(
         search, "heading string, measure string, ds date, y double, trend double, "
                 "frac double, r double, p_value double")
 
@@ -190,7 +190,8 @@ def power_deseasonalize(diffs_labelled: DataFrame,
                                                   "mean", "std"), t)) for t in row]
                                        for row in params]})
 
-    return diffs_labelled.select(*KEY, "ds", "dy", *grans).groupBy(*KEY).applyInPandas(
+    return spread_groups(diffs_labelled.select(*KEY, "ds", "dy", *grans), KEY).groupBy(
+        *KEY).applyInPandas(
         fit, "heading string, measure string, ds date, residual double, "
              "steps array<struct<step:int, granularity:string, label:int, lambda:double, "
              "mean:double, std:double>>")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from cosecha.operators import models
 from cosecha.operators.series import DEFAULT_STEPS, KEY, chrono_split, horizon_shift
+from cosecha.session import spread_groups
 
 FORECAST_SCHEMA = ("heading string, measure string, model string, steps int, ds date, "
                    "y double, yhat double, lower double, upper double")
@@ -56,11 +57,6 @@ def supervised_pairs(features: DataFrame, steps: Sequence[int] = DEFAULT_STEPS,
     return chrono_split(horizon_shift(features, steps, extra=["features"]), fraction)
 
 
-def _spread(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(n, *keys)
-
-
 def shifted_forecasts(pairs: DataFrame, names: Sequence[str] = SHIFTED,
                       params: Mapping[str, dict] | None = None) -> DataFrame:
     """Fit every model in ``names`` on every (series, horizon) and forecast its test pairs.
@@ -73,7 +69,7 @@ def shifted_forecasts(pairs: DataFrame, names: Sequence[str] = SHIFTED,
     if unknown:
         raise ValueError(f"unknown models {sorted(unknown)}")
     tagged = pairs.withColumn("model", F.explode(F.array(*[F.lit(m) for m in names])))
-    tagged = _spread(tagged.select(*KEY, "steps", "model", "ds", "target_ds", "target_y",
+    tagged = spread_groups(tagged.select(*KEY, "steps", "model", "ds", "target_ds", "target_y",
                                    "features", "split"), [*KEY, "steps", "model"])
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -116,7 +112,7 @@ def unshifted_forecasts(features: DataFrame, names: Sequence[str] = UNSHIFTED,
         "split", F.when(F.col("_r") <= F.floor(F.col("_n") * F.lit(fraction)), "train")
         .otherwise("test")).drop("_n", "_r")
     tagged = split.withColumn("model", F.explode(F.array(*[F.lit(m) for m in names])))
-    tagged = _spread(tagged, [*KEY, "model"])
+    tagged = spread_groups(tagged, [*KEY, "model"])
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("ds")
@@ -165,7 +161,7 @@ def residual_forecasts(residuals: DataFrame, fraction: float = 0.7) -> DataFrame
         return pd.DataFrame({"heading": pdf["heading"], "measure": pdf["measure"],
                              "ds": pdf["ds"], "residual": out, "split": split})
 
-    return residuals.groupBy(*KEY).applyInPandas(
+    return spread_groups(residuals, KEY).groupBy(*KEY).applyInPandas(
         fit, "heading string, measure string, ds date, residual double, split string")
 
 

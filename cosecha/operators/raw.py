@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cosecha.functions import dates
@@ -14,13 +14,16 @@ def current_loads(raw: DataFrame) -> DataFrame:
     return raw.groupBy("batch_week").agg(F.max("load_date").alias("load_date"))
 
 
-def current_rows(raw: DataFrame) -> DataFrame:
+def current_rows(raw: DataFrame, keep: Column | None = None) -> DataFrame:
     """Rows of the latest load of each batch; a re-loaded batch replaces its earlier load.
 
     The per-batch maximum is a partial aggregate (one row per batch) that is semi-joined
-    back, so the raw rows are never shuffled by batch, however large one batch is.
+    back, so the raw rows are never shuffled by batch, however large one batch is. An
+    optional ``keep`` predicate filters the returned rows (and reaches the scan); the
+    latest load is still decided over all rows.
     """
-    return bounded_join(raw, current_loads(raw), ["batch_week", "load_date"], "left_semi")
+    rows = raw if keep is None else raw.where(keep)
+    return bounded_join(rows, current_loads(raw), ["batch_week", "load_date"], "left_semi")
 
 
 def with_parsed_dates(raw: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cosecha.functions import dates
@@ -71,6 +71,19 @@ def threshold_filter(df: DataFrame, year: int = DEFAULT_YEAR, usd: float = DEFAU
     )
 
 
+def raw_bounds(year: int = DEFAULT_YEAR, usd: float = DEFAULT_USD,
+               kg: float = DEFAULT_KG) -> Column:
+    """The sandbox bounds restated on raw columns, loose enough to keep every row that
+    can pass them after formatting (decimals round half up to thousandths).
+
+    It is only a pre-filter: the exact bounds still apply to the formatted rows. Written
+    on plain numeric raw columns, it reaches the Parquet scan and skips row groups.
+    """
+    return ((F.col("femb") >= year * 10000 + 101)
+            & (F.col("vfobserdol") >= usd - 0.001)
+            & (F.col("vpesnet") >= kg - 0.001))
+
+
 def heading_counts(df: DataFrame) -> DataFrame:
     """Rows per non-null heading: a partial aggregate, one row per product."""
     return df.where(F.col("heading").isNotNull()).groupBy("heading").agg(

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from cosecha.functions import calendar
 from cosecha.operators import kernels
 from cosecha.operators.series import KEY
+from cosecha.session import spread_groups
 
 N_BINS = kernels.N_BINS
 DEFAULT_RESAMPLES = 500
@@ -107,7 +108,8 @@ def max_js_distance(histograms: DataFrame) -> DataFrame:
             "granularity": [pdf["granularity"].iat[0]], "labels": [len(labels)],
             "statistic": [stat]})
 
-    return histograms.groupBy(*KEY, "granularity").applyInPandas(
+    groups = spread_groups(histograms, [*KEY, "granularity"]).groupBy(*KEY, "granularity")
+    return groups.applyInPandas(
         reduce, "heading string, measure string, granularity string, labels long, "
                 "statistic double")
 
@@ -135,7 +137,8 @@ def seasonality_test(labelled: DataFrame, resamples: int = DEFAULT_RESAMPLES,
         return pd.DataFrame({"heading": [key[0]], "measure": [key[1]], "granularity": [key[2]],
                              "statistic": [stat], "p_value": [p]})
 
-    return long.groupBy(*KEY, "granularity").applyInPandas(
+    groups = spread_groups(long, [*KEY, "granularity"]).groupBy(*KEY, "granularity")
+    return groups.applyInPandas(
         test, "heading string, measure string, granularity string, statistic double, "
               "p_value double")
 
@@ -252,7 +255,7 @@ def seasonal_backfit(labelled: DataFrame, granularities: Sequence[str] = BACKFIT
                              "pattern": patterns[g], "residual": resid}) for g in seq]
         return pd.concat(out, ignore_index=True)
 
-    return labelled.select(*cols).groupBy(*KEY).applyInPandas(
+    return spread_groups(labelled.select(*cols), KEY).groupBy(*KEY).applyInPandas(
         fit, "heading string, measure string, ds date, granularity string, label int, "
              "pattern double, residual double")
 
@@ -285,6 +288,6 @@ def seasonal_regression(patterns: DataFrame, series: DataFrame,
                              "granularity": list(granularities), "coefficient": coef,
                              "rss": rss})
 
-    return joined.groupBy(*KEY).applyInPandas(
+    return spread_groups(joined, KEY).groupBy(*KEY).applyInPandas(
         fit, "heading string, measure string, granularity string, coefficient double, "
              "rss double")

@@ -8,20 +8,20 @@ it in DuckDB and compare.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from cosecha.operators import curation, formatting, raw, sandbox, series
 from cosecha.sources import tables
 
 
-def current_raw(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Rows of the latest load of every weekly batch."""
-    return raw.current_rows(tables.export_records(spark, base_dir))
+def current_raw(spark: SparkSession, base_dir: str, keep: Column | None = None) -> DataFrame:
+    """Rows of the latest load of every weekly batch (optionally pre-filtered)."""
+    return raw.current_rows(tables.export_records(spark, base_dir), keep)
 
 
-def fact(spark: SparkSession, base_dir: str) -> DataFrame:
+def fact(spark: SparkSession, base_dir: str, keep: Column | None = None) -> DataFrame:
     """The formatted fact table (chapters 07 and 08, typed, violations left out)."""
-    return formatting.format_exports(current_raw(spark, base_dir))
+    return formatting.format_exports(current_raw(spark, base_dir, keep))
 
 
 def dimension(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -36,8 +36,10 @@ def corrected(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def analysis_sandbox(spark: SparkSession, base_dir: str, **bounds) -> DataFrame:
-    """The sandbox with default (or given) bounds."""
-    return sandbox.build_sandbox(fact(spark, base_dir), dimension(spark, base_dir), **bounds)
+    """The sandbox with default (or given) bounds; the bounds are also pushed to the raw
+    scan as a loose pre-filter."""
+    pre = sandbox.raw_bounds(**{k: v for k, v in bounds.items() if k != "min_count"})
+    return sandbox.build_sandbox(fact(spark, base_dir, pre), dimension(spark, base_dir), **bounds)
 
 
 def daily(spark: SparkSession, base_dir: str, **bounds) -> DataFrame:

@@ -87,3 +87,14 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
     spark.sparkContext.addPyFile(archive)
     spark.conf.set("cosecha.package.shipped", "true")
+
+
+def spread_groups(df: DataFrame, keys) -> DataFrame:
+    """Hash-partition ``df`` on ``keys`` into ``spark.sql.shuffle.partitions`` parts.
+
+    Used before grouped pandas stages whose groups are small in bytes but costly to fit:
+    adaptive execution would otherwise coalesce them into a few partitions and run the
+    fits serially. The following grouping on the same keys needs no further shuffle.
+    """
+    n = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
+    return df.repartition(n, *keys)
