@@ -52,6 +52,23 @@ def max_js_distance(prob: np.ndarray) -> np.ndarray:
     return dist.max(axis=(-1, -2))
 
 
+def _xlog2x(a: np.ndarray) -> np.ndarray:
+    return a * np.log2(np.where(a > 0, a, 1.0))
+
+
+def max_js_distance_pairs(prob: np.ndarray) -> np.ndarray:
+    """Same result as :func:`max_js_distance` for ``(resamples, labels, bins)`` input, over
+    the distinct label pairs only and through entropies:
+    ``JS(p, q) = H((p + q) / 2) - (H(p) + H(q)) / 2``. Cheaper for many labels; equal to
+    the direct form up to rounding (about 1e-8 near zero distance)."""
+    n_labels = prob.shape[-2]
+    i, j = np.triu_indices(n_labels, 1)
+    h = -_xlog2x(prob).sum(-1)
+    m = (prob[..., i, :] + prob[..., j, :]) / 2
+    js = -_xlog2x(m).sum(-1) - (h[..., i] + h[..., j]) / 2
+    return np.sqrt(np.clip(js, 0.0, None)).max(axis=-1)
+
+
 def label_probabilities(labels: np.ndarray, bins: np.ndarray, n_labels: int,
                         n_bins: int = N_BINS) -> np.ndarray:
     """Share of each label's days in each bin: shape ``(n_labels, n_bins)``."""
@@ -82,13 +99,12 @@ def permutation_test(labels: np.ndarray, y: np.ndarray, resamples: int, seed: in
     done = 0
     while done < resamples:
         r = min(chunk, resamples - done)
-        perm = np.argsort(rng.random((r, n)), axis=1)
-        shuffled = bins[perm]
+        shuffled = rng.permuted(np.tile(bins, (r, 1)), axis=1)
         flat = (np.arange(r)[:, None] * n_labels + labels[None, :]) * N_BINS + shuffled
         counts = np.bincount(flat.ravel(), minlength=r * n_labels * N_BINS).reshape(
             r, n_labels, N_BINS)
-        stats = max_js_distance(counts / days[None, :, None])
-        hits += int(np.sum(stats >= observed - 1e-12))
+        stats = max_js_distance_pairs(counts / days[None, :, None])
+        hits += int(np.sum(stats >= observed - 1e-7))
         done += r
     return observed, (1 + hits) / (resamples + 1)
 
@@ -185,7 +201,7 @@ def pearson_p_value(r: float, n: int) -> float:
 # --- LOWESS (Cleveland 1979): local lines with tricube weights and bisquare robustness ---
 
 def lowess(x: np.ndarray, y: np.ndarray, frac: float, iterations: int = 3,
-           block: int = 1024, dist3: np.ndarray | None = None) -> np.ndarray:
+           block: int = 256, dist3: np.ndarray | None = None) -> np.ndarray:
     """Robust locally weighted linear fit of ``y`` on sorted ``x``.
 
     Each fit uses the ``k = floor(frac * n)`` points nearest ``x_i`` (ties keep the left
@@ -194,8 +210,9 @@ def lowess(x: np.ndarray, y: np.ndarray, frac: float, iterations: int = 3,
     by six times their median absolute value.
 
     Points outside a window lie at least ``h_i`` away, so their tricube weight is zero and
-    the weights form a matrix ``W``; every pass is then one matrix product of ``W`` with
-    the robustness-weighted moments ``[1, x, y, x^2, xy]``. ``dist3`` may pass the cubed
+    the weights form a banded matrix ``W``, built once per fit in row blocks that cover
+    only their windows' columns; every pass is then one product of ``W`` with the
+    robustness-weighted moments ``[1, x, y, x^2, xy]``. ``dist3`` may pass the cubed
     pairwise distances of ``x`` when many fractions are fitted to one series.
     """
     n = len(x)
@@ -213,27 +230,25 @@ def lowess(x: np.ndarray, y: np.ndarray, frac: float, iterations: int = 3,
     h = np.maximum(x - x[left], x[left + k - 1] - x)
     xc = x - x.mean()
     moments = np.column_stack([np.ones(n), xc, y, xc * xc, xc * y])
-    hs = np.where(h > 0, h, 1.0)
-    if 3 * k < n:
-        # Narrow windows: weights only inside each k-wide window.
-        idx = left[:, None] + np.arange(k)[None, :]
-        tri = np.clip(1.0 - (np.abs(x[idx] - x[:, None]) / hs[:, None]) ** 3, 0.0, None) ** 3
-        win = moments[idx]
-
-        def weighted_sums(robust):
-            return np.einsum("ij,ijm->im", tri * robust[idx], win)
-    else:
-        d3 = dist3 if dist3 is not None else np.abs(x[None, :] - x[:, None]) ** 3
-        inv_h3 = 1.0 / hs ** 3
-        blocks = []
-        for a in range(0, n, block):
-            b = min(a + block, n)
-            w = np.clip(1.0 - d3[a:b] * inv_h3[a:b, None], 0.0, None)
-            blocks.append(w * w * w)
-
-        def weighted_sums(robust):
-            rm = robust[:, None] * moments
-            return np.vstack([w @ rm for w in blocks])
+    inv_h3 = 1.0 / np.where(h > 0, h, 1.0) ** 3
+    # Rows are processed in blocks; a block only needs the columns its windows cover.
+    blocks = []
+    for a in range(0, n, block):
+        b = min(a + block, n)
+        c0, c1 = int(left[a]), int(left[b - 1]) + k
+        if dist3 is not None:
+            d3 = dist3[a:b, c0:c1]
+        else:
+            d3 = np.abs(x[None, c0:c1] - x[a:b, None]) ** 3
+        w = np.clip(1.0 - d3 * inv_h3[a:b, None], 0.0, None)
+        blocks.append((a, b, c0, c1, w * w * w))
+
+    def weighted_sums(robust):
+        rm = robust[:, None] * moments
+        out = np.empty((n, moments.shape[1]))
+        for a, b, c0, c1, w in blocks:
+            out[a:b] = w @ rm[c0:c1]
+        return out
 
     robust = np.ones(n)
     fit = y.astype(float).copy()

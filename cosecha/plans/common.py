@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from cosecha.operators import curation, formatting, raw, sandbox, series
+from cosecha.session import ship_package
 from cosecha.sources import tables
 
 
@@ -43,7 +44,11 @@ def analysis_sandbox(spark: SparkSession, base_dir: str, **bounds) -> DataFrame:
 
 
 def daily(spark: SparkSession, base_dir: str, **bounds) -> DataFrame:
-    """Dense daily ``usd_kg`` and ``net_weight`` series of every sandbox heading."""
+    """Dense daily ``usd_kg`` and ``net_weight`` series of every sandbox heading.
+
+    Series jobs run pandas stages on executors, so the package is shipped first.
+    """
+    ship_package(spark)
     return series.daily_series(analysis_sandbox(spark, base_dir, **bounds))
 
 

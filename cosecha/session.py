@@ -10,6 +10,9 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Applications that already received the package archive.
+_SHIPPED: set[str] = set()
+
 # Largest number of rows a join side may hold to be shipped to every task as a broadcast.
 BROADCAST_ROW_LIMIT = 2_000_000
 
@@ -73,7 +76,8 @@ def ship_package(spark: SparkSession) -> None:
     The package is zipped once per session on the driver and added with ``addPyFile``,
     which copies it to every executor; the session may be started from any directory.
     """
-    if spark.conf.get("cosecha.package.shipped", "false") == "true":
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED or spark.conf.get("cosecha.package.shipped", "false") == "true":
         return
     import zipfile
 
@@ -85,7 +89,8 @@ def ship_package(spark: SparkSession) -> None:
                 if name.endswith(".py") or name.endswith(".sql"):
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
-    spark.sparkContext.addPyFile(archive)
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)
     spark.conf.set("cosecha.package.shipped", "true")
 
 
