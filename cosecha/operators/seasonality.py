@@ -65,27 +65,35 @@ def bin_index(y: Column, lo: Column, hi: Column, n_bins: int = N_BINS) -> Column
     return F.when(hi > lo, clipped + 1).otherwise(F.lit(1)).cast("int")
 
 
-def kept_label_days(labelled: DataFrame,
-                    granularities: Sequence[str] = calendar.CANDIDATES) -> DataFrame:
-    """Days of labels with at least two days, with the pooled range of their cycle."""
-    long = long_labels(labelled, granularities)
-    w_label = Window.partitionBy(*KEY, "granularity", "label")
-    kept = long.withColumn("days", F.count(F.lit(1)).over(w_label)).where(F.col("days") >= 2)
-    w_cycle = Window.partitionBy(*KEY, "granularity")
-    return kept.withColumn("lo", F.min("y").over(w_cycle)).withColumn("hi", F.max("y").over(w_cycle))
+def label_ranges(long: DataFrame) -> DataFrame:
+    """Per series and cycle, the kept labels (at least two days) with their day counts and
+    the pooled range ``lo``/``hi`` of the kept days. Built from partial aggregates: one
+    row per label, then one per cycle."""
+    per_label = long.groupBy(*KEY, "granularity", "label").agg(
+        F.count(F.lit(1)).alias("days"), F.min("y").alias("lo_l"), F.max("y").alias("hi_l"))
+    kept = per_label.where(F.col("days") >= 2)
+    ranges = kept.groupBy(*KEY, "granularity").agg(F.min("lo_l").alias("lo"),
+                                                   F.max("hi_l").alias("hi"))
+    return kept.select(*KEY, "granularity", "label", "days").join(ranges, [*KEY, "granularity"])
 
 
 def label_histograms(labelled: DataFrame,
                      granularities: Sequence[str] = calendar.CANDIDATES) -> DataFrame:
     """Each kept label's probability vector over ten equal-width bins of its cycle's pooled
-    range; empty bins are listed with probability 0."""
-    kept = kept_label_days(labelled, granularities).withColumn(
+    range; empty bins are listed with probability 0.
+
+    The long rows (one per day and cycle) pass through two partial aggregations and one
+    join with the per-label table, which holds at most a few hundred rows per series.
+    """
+    long = long_labels(labelled, granularities)
+    labels = label_ranges(long)
+    binned = long.join(labels, [*KEY, "granularity", "label"]).withColumn(
         "bin", bin_index(F.col("y"), F.col("lo"), F.col("hi")))
-    counts = kept.groupBy(*KEY, "granularity", "label", "days", "bin").agg(
+    counts = binned.groupBy(*KEY, "granularity", "label", "bin").agg(
         F.count(F.lit(1)).alias("n"))
-    grid = (counts.select(*KEY, "granularity", "label", "days").distinct()
-            .withColumn("bin", F.explode(F.sequence(F.lit(1), F.lit(N_BINS)))))
-    full = grid.join(counts, [*KEY, "granularity", "label", "days", "bin"], "left")
+    grid = labels.select(*KEY, "granularity", "label", "days",
+                         F.explode(F.sequence(F.lit(1), F.lit(N_BINS))).alias("bin"))
+    full = grid.join(counts, [*KEY, "granularity", "label", "bin"], "left")
     return full.select(
         *KEY, "granularity", F.col("label").cast("int").alias("label"),
         F.col("bin").cast("int").alias("bin"), F.col("days").cast("long").alias("days"),
