@@ -225,3 +225,35 @@ sc AS (SELECT *, CASE WHEN sz <> 0 THEN (z - mz + m) * s / sz END AS scaled FROM
 SELECT heading, measure, ds, y, scaled,
        sign(scaled / (s / sz) + mz - m) * (exp(abs(scaled / (s / sz) + mz - m)) - 1) / 0.8 AS restored
 FROM sc"""
+
+
+_ACF_PRODUCTS = ",\n".join(
+    f"       d * lag(d, {k}) OVER (PARTITION BY heading, measure ORDER BY ds) AS p{k}"
+    for k in range(32))
+_ACF_SUMS = ",\n".join(f"       sum(p{k}) AS s{k}" for k in range(32))
+_ACF_UNNEST = ", ".join(f"s{k}" for k in range(32))
+
+AUTOCORRELATION_SQL = _SERIES + """,
+centred AS (SELECT heading, measure, ds, y - avg(y) OVER (PARTITION BY heading, measure) AS d
+            FROM series),
+products AS (SELECT heading, measure,
+""" + _ACF_PRODUCTS + """
+             FROM centred),
+sums AS (SELECT heading, measure, count(*) AS n,
+""" + _ACF_SUMS + """
+         FROM products GROUP BY heading, measure),
+long AS (SELECT heading, measure, n, s0, unnest(range(32)) AS lag, unnest([""" + _ACF_UNNEST + """]) AS s
+         FROM sums),
+acf AS (SELECT heading, measure, n, CAST(lag AS INTEGER) AS lag,
+               CASE WHEN s0 <> 0 THEN s / s0 END AS acf
+        FROM long WHERE lag < n),
+cum AS (SELECT *, sum(CASE WHEN lag > 0 THEN acf * acf END) OVER w AS sq,
+               sum(CASE WHEN lag > 0 AND acf IS NULL THEN 1 ELSE 0 END) OVER w AS nulls
+        FROM acf WINDOW w AS (PARTITION BY heading, measure ORDER BY lag
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
+SELECT heading, measure, lag, acf,
+       CASE WHEN lag = 0 THEN 0.0
+            WHEN lag = 1 THEN 1.959963984540054 * sqrt(1.0 / n)
+            WHEN nulls > 0 THEN NULL
+            ELSE 1.959963984540054 * sqrt((1 + 2 * sq) / n) END AS band
+FROM cum"""

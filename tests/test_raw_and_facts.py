@@ -44,6 +44,7 @@ CASES = [
     (series.horizon_shift, series.HORIZON_SHIFT_SQL),
     (series.chrono_split, series.CHRONO_SPLIT_SQL),
     (series.signed_log_transform, series.SIGNED_LOG_TRANSFORM_SQL),
+    (series.autocorrelation, series.AUTOCORRELATION_SQL),
 ]
 
 
