@@ -108,13 +108,13 @@ FROM corrected"""
 
 FREQUENCY_RETENTION_SQL = "WITH " + common.CORRECTED_CTE + """,
 counts AS (SELECT heading, count(*) AS n FROM corrected WHERE heading IS NOT NULL GROUP BY heading),
-thresholds AS (SELECT unnest([10, 100, 1000, 10000]) AS min_count)
-SELECT CAST(t.min_count AS BIGINT) AS min_count,
-       coalesce(sum(c.n) FILTER (WHERE c.n >= t.min_count), 0) / (SELECT count(*) FROM corrected)
+grid AS (SELECT heading, n, unnest([10, 100, 1000, 10000]) AS min_count FROM counts)
+SELECT CAST(min_count AS BIGINT) AS min_count,
+       coalesce(sum(n) FILTER (WHERE n >= min_count), 0) / (SELECT count(*) FROM corrected)
            AS fraction,
-       count(*) FILTER (WHERE c.n >= t.min_count) AS headings_kept,
-       count(c.heading) AS headings_total
-FROM thresholds t, counts c GROUP BY t.min_count"""
+       count(*) FILTER (WHERE n >= min_count) AS headings_kept,
+       count(heading) AS headings_total
+FROM grid GROUP BY min_count"""
 
 COMBINED_RETENTION_SQL = "WITH " + common.SANDBOX_CTE + """
 SELECT (SELECT count(*) FROM fact) AS fact_rows, (SELECT count(*) FROM sandbox) AS sandbox_rows,

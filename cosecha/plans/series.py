@@ -200,13 +200,13 @@ INTEGRATE_SERIES_SQL = _SERIES + """
 SELECT heading, measure, ds, y FROM series"""
 
 _SHIFTED_CTE = common.SERIES_CTE + """,
-steps AS (SELECT unnest([30, 60, 90]) AS steps),
+with_steps AS (SELECT *, unnest([30, 60, 90]) AS steps FROM series),
 shifted AS (
-    SELECT a.heading, a.measure, CAST(s.steps AS INTEGER) AS steps, a.ds, a.y,
+    SELECT a.heading, a.measure, CAST(a.steps AS INTEGER) AS steps, a.ds, a.y,
            b.ds AS target_ds, b.y AS target_y
-    FROM series a CROSS JOIN steps s
+    FROM with_steps a
     JOIN series b ON b.heading = a.heading AND b.measure = a.measure
-                 AND b.ds = CAST(a.ds + s.steps * INTERVAL 1 DAY AS DATE)
+                 AND b.ds = CAST(a.ds + a.steps * INTERVAL 1 DAY AS DATE)
 )"""
 
 HORIZON_SHIFT_SQL = "WITH " + _SHIFTED_CTE + "\nSELECT * FROM shifted"

@@ -47,13 +47,15 @@ def zone_loads(spark: SparkSession, zone_dir: str) -> DataFrame:
 
 
 def land_batches(raw: DataFrame, zone_dir: str, load_log_dir: str | None = None,
-                 context: str = "historical", files_per_batch: int = 4) -> DataFrame:
+                 context: str = "historical", rows_per_file: int = 2_000_000) -> DataFrame:
     """Land raw batch rows in the zone and return a per-batch report.
 
     Only the latest load of each batch in ``raw`` is landed, and only when it is newer
     than the load the zone already holds for that batch. Rows are clustered by boarding
-    date within each batch so date filters can skip row groups; each batch is written by
-    ``files_per_batch`` tasks. One load-log row per landed batch is appended under
+    date within each batch so date filters can skip row groups. Each batch is split over
+    ``ceil(rows / rows_per_file)`` write tasks, so a batch holding a large share of all
+    rows is spread accordingly instead of landing on one task. One load-log row per
+    landed batch is appended under
     ``load_log_dir``. The report has ``(batch_week, load_date, batch_end, rows,
     bad_dates)`` for every landed batch.
     """
@@ -71,9 +73,12 @@ def land_batches(raw: DataFrame, zone_dir: str, load_log_dir: str | None = None,
     report = report.persist()
     if report.isEmpty():
         return report
-    salt = F.pmod(F.xxhash64(*RAW_COLUMN_NAMES), F.lit(files_per_batch))
+    files = report.select("batch_week", F.ceil(F.col("rows") / F.lit(rows_per_file))
+                          .cast("long").alias("files"))
+    sized = bounded_join(staged, files, "batch_week", "inner")
+    salt = F.pmod(F.xxhash64(*RAW_COLUMN_NAMES), F.col("files"))
     n_parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
-    (staged.repartition(n_parts, *PARTITIONS, salt)
+    (sized.repartition(n_parts, *PARTITIONS, salt).drop("files")
      .sortWithinPartitions(*PARTITIONS, "femb")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*PARTITIONS).parquet(zone_dir))
