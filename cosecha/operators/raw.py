@@ -47,3 +47,15 @@ def load_report(raw: DataFrame) -> DataFrame:
         "rows", "bad_dates", (F.col("load_date") == latest).alias("current"),
     )
 
+
+
+def union_batches(frames) -> DataFrame:
+    """Stack batches (or metric tables) by column name; columns missing from a batch are
+    null."""
+    frames = list(frames)
+    if not frames:
+        raise ValueError("no batches to stack")
+    out = frames[0]
+    for df in frames[1:]:
+        out = out.unionByName(df, allowMissingColumns=True)
+    return out

@@ -46,6 +46,14 @@ def in_scope_headings(spark: SparkSession, base_dir: str) -> DataFrame:
     return cur.select(codes.normalize_code("part_nandi").alias("heading")).distinct()
 
 
+def distinct_codes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct zero-padded in-scope tariff codes of the current raw rows, each with the
+    number of distinct codes (the same on every row)."""
+    headings = in_scope_headings(spark, base_dir)
+    total = headings.select(F.count(F.lit(1))).scalar()
+    return headings.select("heading", total.alias("codes"))
+
+
 def build_heading_candidates(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                              incremental: bool = False) -> DataFrame | None:
     """Write the curation sheet of in-scope headings with their merged labels.
@@ -123,4 +131,11 @@ SELECT s.heading, m.merged_description, CAST(NULL AS VARCHAR) AS curated_descrip
        CAST(NULL AS VARCHAR) AS mapped_to
 FROM scoped s LEFT JOIN merged m ON s.heading = m.heading"""
 
+DISTINCT_CODES_SQL = "WITH " + common.CURRENT_ROWS_CTE + """,
+headings AS (
+    SELECT DISTINCT """ + common.PAD_SQL.format(c="part_nandi") + """ AS heading FROM current_rows
+),
+scoped AS (SELECT heading FROM headings WHERE heading LIKE '07%' OR heading LIKE '08%')
+SELECT heading, (SELECT count(*) FROM scoped) AS codes FROM scoped"""
+
 IMPORT_HEADING_DIMENSION_SQL = "WITH " + common.DIMENSION_CTE + "\nSELECT * FROM dimension"

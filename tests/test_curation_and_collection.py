@@ -16,6 +16,7 @@ CASES = [
     (curation_jobs.nomenclature_key_profile, curation_jobs.NOMENCLATURE_KEY_PROFILE_SQL),
     (curation_jobs.build_heading_candidates, curation_jobs.BUILD_HEADING_CANDIDATES_SQL),
     (curation_jobs.import_heading_dimension, curation_jobs.IMPORT_HEADING_DIMENSION_SQL),
+    (curation_jobs.distinct_codes, curation_jobs.DISTINCT_CODES_SQL),
     (collection.collection_audit, collection.COLLECTION_AUDIT_SQL),
     (collection.pending_batches, collection.PENDING_BATCHES_SQL),
     (collection.load_log_reconciliation, collection.LOAD_LOG_RECONCILIATION_SQL),
@@ -86,3 +87,26 @@ def test_incremental_sheet_writes_nothing_when_all_known(spark, sf001, tmp_dir):
         known = curation_jobs.import_heading_dimension(spark, sf001).select("heading")
         assert out.join(known, "heading", "left_semi").count() == 0
     assert F is not None
+
+
+def test_run_sql_binds_parameters(spark, tmp_dir):
+    from cosecha.sources.sql import run_sql
+
+    df = spark.createDataFrame([("0801000000", 1), ("0802000000", 2)], "heading string, n int")
+    out = run_sql(spark, "SELECT n FROM {t} WHERE heading = :h", params={"h": "0802000000"}, t=df)
+    assert [r[0] for r in out.collect()] == [2]
+    path = tmp_dir + "/q.sql"
+    with open(path, "w") as fh:
+        fh.write("SELECT count(*) FROM {t}")
+    assert run_sql(spark, path=path, t=df).first()[0] == 2
+    with pytest.raises(ValueError):
+        run_sql(spark)
+
+
+def test_union_batches_fills_missing_columns(spark):
+    from cosecha.operators.raw import union_batches
+
+    a = spark.createDataFrame([(1, "x")], "n int, s string")
+    b = spark.createDataFrame([(2,)], "n int")
+    rows = sorted(union_batches([a, b]).collect(), key=lambda r: r["n"])
+    assert [(r["n"], r["s"]) for r in rows] == [(1, "x"), (2, None)]
