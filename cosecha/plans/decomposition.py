@@ -9,12 +9,21 @@ from cosecha.operators import decomposition as dec
 from cosecha.operators import seasonality as seas
 from cosecha.operators import series as series_ops
 from cosecha.plans import common
-from cosecha.session import materialize, work_path
+from cosecha.session import materialize, source_version, stored, work_path
+from cosecha.sources import tables
+
+
+def input_version(spark: SparkSession, base_dir: str) -> tuple:
+    """Version stamp of the tables the series are built from."""
+    return source_version(spark, [tables.table_path(base_dir, t)
+                                  for t in ("export_records", "curation_sheet")])
 
 
 def stored_series(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The daily series, written once so the stages below start from a stored table."""
-    return materialize(common.daily(spark, base_dir), spark, "daily_series")
+    """The daily series, written once per input version so the stages below (and later
+    jobs of the same application) start from a stored table."""
+    return stored(spark, "daily_series", (base_dir, input_version(spark, base_dir)),
+                  lambda: common.daily(spark, base_dir))
 
 
 def lowess_trend(spark: SparkSession, base_dir: str, frac: float = dec.DEFAULT_FRAC) -> DataFrame:
@@ -60,20 +69,40 @@ def decomposition(spark: SparkSession, daily: DataFrame,
     return auto, feats
 
 
+def stored_decomposition(spark: SparkSession, base_dir: str,
+                         resamples: int = seas.DEFAULT_RESAMPLES, seed: int = seas.DEFAULT_SEED,
+                         alpha: float = seas.DEFAULT_ALPHA) -> tuple[DataFrame, DataFrame]:
+    """:func:`decomposition` of the stored series, computed once per input version and
+    parameters within an application and shared by every model job."""
+    key = (base_dir, input_version(spark, base_dir), resamples, seed, alpha)
+    built = {}
+
+    def build(part):
+        if not built:
+            built["auto"], built["features"] = decomposition(
+                spark, stored_series(spark, base_dir), resamples, seed, alpha)
+        return built[part]
+
+    auto = stored(spark, "auto_trend_table", key, lambda: build("auto"))
+    feats = stored(spark, "feature_table", key, lambda: build("features"))
+    return auto, feats
+
+
 def auto_trend(spark: SparkSession, base_dir: str) -> DataFrame:
     """Chosen smoothing fraction per series, with the picked pattern's correlation; the
     trend at that fraction is written to the shared work folder alongside."""
-    auto, _ = decomposition(spark, stored_series(spark, base_dir))
+    auto, _ = stored_decomposition(spark, base_dir)
     return dec.fraction_table(auto)
 
 
 def decompose_series(spark: SparkSession, base_dir: str) -> DataFrame:
     """Model features of every series: automatic trend, then significant patterns."""
-    _, feats = decomposition(spark, stored_series(spark, base_dir))
+    _, feats = stored_decomposition(spark, base_dir)
     return feats
 
 
-def _power_input(daily: DataFrame) -> tuple[DataFrame, DataFrame]:
+def power_input(daily: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Differenced series joined with their month and weekday labels, and the labels."""
     labelled = seas.calendar_labels(daily).select(
         *series_ops.KEY, "ds", *dec.POWER_GRANULARITIES)
     diffs = series_ops.difference(daily)
@@ -85,7 +114,7 @@ def power_deseasonalize(spark: SparkSession, base_dir: str,
     """Residuals of the per-label Yeo-Johnson deseasonalisation of every differenced
     series; the fitted parameter table is written to ``out_dir/parameters``."""
     out_dir = out_dir or work_path(spark, "power_transform")
-    joined, _ = _power_input(stored_series(spark, base_dir))
+    joined, _ = power_input(stored_series(spark, base_dir))
     staged = materialize(dec.power_deseasonalize(joined), spark, "power_steps")
     dec.power_parameters(staged).write.mode("overwrite").parquet(f"{out_dir}/parameters")
     return staged.select(*series_ops.KEY, "ds", "residual")
@@ -94,14 +123,9 @@ def power_deseasonalize(spark: SparkSession, base_dir: str,
 def power_reseasonalize(spark: SparkSession, base_dir: str) -> DataFrame:
     """Series levels rebuilt from the deseasonalised residuals and their parameters."""
     daily = stored_series(spark, base_dir)
-    joined, labelled = _power_input(daily)
+    joined, labelled = power_input(daily)
     staged = materialize(dec.power_deseasonalize(joined), spark, "power_steps")
     params = dec.power_parameters(staged)
     return dec.power_reseasonalize(staged.select(*series_ops.KEY, "ds", "residual"), params,
                                    labelled)
 
-
-def residual_levels_check(rebuilt: DataFrame, daily: DataFrame) -> DataFrame:
-    """Largest absolute gap per series between rebuilt and original levels."""
-    return rebuilt.join(daily, [*series_ops.KEY, "ds"]).groupBy(*series_ops.KEY).agg(
-        F.max(F.abs(rebuilt["y"] - daily["y"])).alias("max_gap"))

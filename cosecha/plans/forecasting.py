@@ -11,13 +11,13 @@ from cosecha.operators import decomposition as dec
 from cosecha.operators import forecasting as fc
 from cosecha.operators.series import KEY
 from cosecha.plans import decomposition as dec_jobs
-from cosecha.session import work_path
+from cosecha.session import materialize, work_path
 from cosecha.sources import sheets
 
 
 def feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """The stored feature table (trend, then selected patterns) shared by all models."""
-    _, feats = dec_jobs.decomposition(spark, dec_jobs.stored_series(spark, base_dir))
+    _, feats = dec_jobs.stored_decomposition(spark, base_dir)
     return feats
 
 
@@ -71,9 +71,7 @@ def forecast_residual(spark: SparkSession, base_dir: str, fraction: float = 0.7)
     """Forecast the power-deseasonalised residuals with ARIMA(1,1,1) and rebuild series
     levels by inverting the transforms; one row per test day."""
     daily = dec_jobs.stored_series(spark, base_dir)
-    joined, labelled = dec_jobs._power_input(daily)
-    from cosecha.session import materialize
-
+    joined, labelled = dec_jobs.power_input(daily)
     staged = materialize(dec.power_deseasonalize(joined), spark, "power_steps")
     params = dec.power_parameters(staged)
     forecasts = materialize(fc.residual_forecasts(

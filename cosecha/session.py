@@ -123,3 +123,48 @@ def spread_groups(df: DataFrame, keys) -> DataFrame:
     """
     n = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
     return df.repartition(n, *keys)
+
+
+# Tables written earlier in this application, by (application, name, key).
+_STORED: dict[tuple, tuple[str, object]] = {}
+
+
+def _fs_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def source_version(spark: SparkSession, paths) -> tuple:
+    """A version stamp of input files or folders: total bytes, file count and latest
+    modification time of each path (None for a missing path)."""
+    out = []
+    for path in paths:
+        hpath, fs = _fs_path(spark, path)
+        if not fs.exists(hpath):
+            out.append((path, None))
+            continue
+        summary = fs.getContentSummary(hpath)
+        stamp = fs.getFileStatus(hpath).getModificationTime()
+        out.append((path, int(summary.getLength()), int(summary.getFileCount()), int(stamp)))
+    return tuple(out)
+
+
+def stored(spark: SparkSession, name: str, key: tuple, build) -> DataFrame:
+    """Write ``build()`` once per application and input version, and reuse it after.
+
+    ``key`` must identify the inputs and parameters (see :func:`source_version`). Later
+    calls with the same key read the written table from the shared folder instead of
+    recomputing it; a table whose folder has disappeared is rebuilt.
+    """
+    slot = (spark.sparkContext.applicationId, name, key)
+    if slot in _STORED:
+        path, schema = _STORED[slot]
+        hpath, fs = _fs_path(spark, os.path.join(path, "_SUCCESS"))
+        if fs.exists(hpath):
+            return spark.read.schema(schema).parquet(path)
+    df = build()
+    path = work_path(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    _STORED[slot] = (path, df.schema)
+    return spark.read.schema(df.schema).parquet(path)
