@@ -254,3 +254,39 @@ def fraction_table(auto: DataFrame) -> DataFrame:
     return auto.groupBy(*KEY).agg(F.first("frac").alias("frac"), F.first("r").alias("r"),
                                   F.first("p_value").alias("p_value"))
 
+
+
+def training_days(series: DataFrame, fraction: float = 0.8) -> DataFrame:
+    """Flag each series day ``train`` when it is among the first ``floor(fraction * n)``
+    days; every test target of the 80/20 split and of the shifted splits lies after."""
+    w = Window.partitionBy(*KEY)
+    rank = F.row_number().over(w.orderBy("ds"))
+    return series.withColumn("train", rank <= F.floor(F.count(F.lit(1)).over(w) * F.lit(fraction)))
+
+
+def training_patterns(labelled: DataFrame, train: DataFrame,
+                      granularities: Sequence[str] = calendar.CANDIDATES) -> DataFrame:
+    """Label-mean patterns estimated on training days only and spread to every day; a
+    label never seen in training takes the series' training mean."""
+    from cosecha.operators import seasonality as seas
+
+    flagged = labelled.join(train.select(*KEY, "ds", "train"), [*KEY, "ds"])
+    long = seas.long_labels(flagged, granularities, extra=["train"])
+    means = long.where("train").groupBy(*KEY, "granularity", "label").agg(
+        F.avg("y").alias("pattern"))
+    overall = flagged.where("train").groupBy(*KEY).agg(F.avg("y").alias("fallback"))
+    out = (long.join(means, [*KEY, "granularity", "label"], "left")
+           .join(overall, KEY, "left"))
+    return out.select(*KEY, "ds", "granularity", F.col("label").cast("int").alias("label"),
+                      F.coalesce("pattern", "fallback").alias("pattern"))
+
+
+def hold_trend(auto_train: DataFrame, series: DataFrame) -> DataFrame:
+    """Extend a trend fitted on training days to every day by holding its last value."""
+    w = Window.partitionBy(*KEY).orderBy("ds").rowsBetween(Window.unboundedPreceding, 0)
+    meta = auto_train.groupBy(*KEY).agg(F.first("frac").alias("frac"), F.first("r").alias("r"),
+                                        F.first("p_value").alias("p_value"))
+    joined = series.select(*KEY, "ds", "y").join(
+        auto_train.select(*KEY, "ds", "trend"), [*KEY, "ds"], "left").join(meta, KEY, "left")
+    return joined.select(*KEY, "ds", "y", F.last("trend", ignorenulls=True).over(w).alias("trend"),
+                         "frac", "r", "p_value")

@@ -44,43 +44,60 @@ def trend_season_correlation(spark: SparkSession, base_dir: str,
     return dec.trend_season_correlation(dec.lowess_trend(daily, frac), patterns)
 
 
-def _selection(daily: DataFrame, resamples: int, seed: int, alpha: float):
-    labelled = seas.calendar_labels(daily)
-    tests = seas.seasonality_test(labelled, resamples, seed)
-    selection = seas.select_granularities(tests, seas.granularity_priority(labelled), alpha)
-    return labelled, selection
-
-
 def decomposition(spark: SparkSession, daily: DataFrame,
                   resamples: int = seas.DEFAULT_RESAMPLES, seed: int = seas.DEFAULT_SEED,
-                  alpha: float = seas.DEFAULT_ALPHA) -> tuple[DataFrame, DataFrame]:
+                  alpha: float = seas.DEFAULT_ALPHA, fit_on: str = "all",
+                  fraction: float = 0.8) -> tuple[DataFrame, DataFrame]:
     """Automatic trend and features of stored daily series.
 
     Returns ``(auto, features)``: ``auto`` holds per day the trend at the chosen fraction
     with the series' ``frac``, ``r`` and ``p_value``; ``features`` holds per day ``y`` and
     ``[trend, pattern_1, ...]``. Both are written once to the shared work folder.
+
+    ``fit_on="all"`` fits the seasonality tests, patterns and trend on every day of a
+    series. ``fit_on="train"`` uses only its first ``fraction`` of days, so no value of a
+    backtest's test span reaches the regressors: patterns are training label means and
+    the trend holds its last training value afterwards.
     """
-    labelled, selection = _selection(daily, resamples, seed, alpha)
-    selection = materialize(selection, spark, "selected_granularities")
-    patterns = seas.seasonal_means(labelled)
+    if fit_on not in ("all", "train"):
+        raise ValueError("fit_on must be 'all' or 'train'")
+    labelled = seas.calendar_labels(daily)
+    if fit_on == "all":
+        fit_labelled = labelled
+        patterns = seas.seasonal_means(labelled)
+    else:
+        train = materialize(dec.training_days(daily, fraction), spark, "training_days")
+        fit_labelled = labelled.join(train.where("train").select(*series_ops.KEY, "ds"),
+                                     [*series_ops.KEY, "ds"], "left_semi")
+        patterns = dec.training_patterns(labelled, train)
+    tests = seas.seasonality_test(fit_labelled, resamples, seed)
+    selection = materialize(
+        seas.select_granularities(tests, seas.granularity_priority(fit_labelled), alpha),
+        spark, "selected_granularities")
     swp = materialize(dec.with_patterns(daily, patterns, selection), spark, "series_patterns")
-    auto = materialize(dec.auto_trend(swp), spark, "auto_trend")
+    if fit_on == "all":
+        auto = materialize(dec.auto_trend(swp), spark, "auto_trend")
+    else:
+        swp_train = swp.join(train.where("train").select(*series_ops.KEY, "ds"),
+                             [*series_ops.KEY, "ds"], "left_semi")
+        auto = materialize(dec.hold_trend(dec.auto_trend(swp_train), daily), spark, "auto_trend")
     feats = materialize(dec.features(auto, swp), spark, "features")
     return auto, feats
 
 
 def stored_decomposition(spark: SparkSession, base_dir: str,
                          resamples: int = seas.DEFAULT_RESAMPLES, seed: int = seas.DEFAULT_SEED,
-                         alpha: float = seas.DEFAULT_ALPHA) -> tuple[DataFrame, DataFrame]:
+                         alpha: float = seas.DEFAULT_ALPHA,
+                         fit_on: str = "all") -> tuple[DataFrame, DataFrame]:
     """:func:`decomposition` of the stored series, computed once per input version and
     parameters within an application and shared by every model job."""
-    key = (base_dir, input_version(spark, base_dir), resamples, seed, alpha)
+    key = (base_dir, input_version(spark, base_dir), resamples, seed, alpha, fit_on)
     built = {}
 
     def build(part):
         if not built:
             built["auto"], built["features"] = decomposition(
-                spark, stored_series(spark, base_dir), resamples, seed, alpha)
+                spark, stored_series(spark, base_dir), resamples, seed, alpha, fit_on)
         return built[part]
 
     auto = stored(spark, "auto_trend_table", key, lambda: build("auto"))

@@ -15,9 +15,13 @@ from cosecha.session import materialize, work_path
 from cosecha.sources import sheets
 
 
-def feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The stored feature table (trend, then selected patterns) shared by all models."""
-    _, feats = dec_jobs.stored_decomposition(spark, base_dir)
+def feature_table(spark: SparkSession, base_dir: str, fit_on: str = "all") -> DataFrame:
+    """The stored feature table (trend, then selected patterns) shared by all models.
+
+    ``fit_on="train"`` builds the regressors from training days only (no look-ahead into
+    the test span); the default fits them on all days.
+    """
+    _, feats = dec_jobs.stored_decomposition(spark, base_dir, fit_on=fit_on)
     return feats
 
 
@@ -106,6 +110,16 @@ def backtest_multi_step(spark: SparkSession, base_dir: str, out_dir: str | None
     return store_metrics(spark, fc.forecast_metrics(forecasts), out_dir)
 
 
+def backtest_multi_step_train_fit(spark: SparkSession, base_dir: str,
+                                  out_dir: str | None = None,
+                                  params: Mapping[str, dict] | None = None) -> DataFrame:
+    """The five shifted models at 30, 60 and 90 days with regressors fitted on training
+    days only, so test-span values never reach the features; stored error metrics."""
+    feats = feature_table(spark, base_dir, fit_on="train")
+    forecasts = fc.shifted_forecasts(fc.supervised_pairs(feats), list(fc.SHIFTED), params)
+    return store_metrics(spark, fc.forecast_metrics(forecasts), out_dir)
+
+
 def backtest_unshifted(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """The two changepoint trend models without shift on an 80/20 split; stored metrics."""
     forecasts = fc.unshifted_forecasts(feature_table(spark, base_dir), list(fc.UNSHIFTED))

@@ -132,3 +132,24 @@ def test_features_start_with_trend(spark, sf001):
     assert row is not None and len(row["features"]) >= 1
     auto = jobs.auto_trend(spark, sf001).collect()
     assert all(0 < r["frac"] <= 1 for r in auto)
+
+
+def test_training_fit_ignores_values_after_the_training_end(spark):
+    from cosecha.operators import forecasting as fc
+    from cosecha.plans.decomposition import decomposition
+
+    rng = np.random.default_rng(12)
+    days = 400
+    base = dt.date(2021, 1, 4)
+    y = [10 + (3 if (base + dt.timedelta(d)).weekday() >= 5 else 0) + rng.normal(0, 0.2)
+         for d in range(days)]
+    # 370 pairs at 30 days: 296 train, whose targets end on day 325; features use the
+    # first 320 days. Values from day 326 on are test targets only.
+    changed = list(y[:326]) + [v * 5 + 100 for v in y[326:]]
+    results = []
+    for values in (y, changed):
+        s = _series(spark, values, base)
+        _, feats = decomposition(spark, s, resamples=99, seed=1, fit_on="train")
+        out = fc.shifted_forecasts(fc.supervised_pairs(feats, steps=[30]), ["linear_regression"])
+        results.append(sorted((r["ds"], round(r["yhat"], 9)) for r in out.collect()))
+    assert results[0] == results[1]
