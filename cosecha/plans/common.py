@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from cosecha.operators import curation, formatting, raw, sandbox, series
-from cosecha.session import ship_package
+from cosecha.session import ship_package, source_version, stored
 from cosecha.sources import tables
 
 
@@ -52,6 +52,19 @@ def daily(spark: SparkSession, base_dir: str, **bounds) -> DataFrame:
     return series.daily_series(analysis_sandbox(spark, base_dir, **bounds))
 
 
+def input_version(spark: SparkSession, base_dir: str) -> tuple:
+    """Version stamp of the tables the series are built from."""
+    return source_version(spark, [tables.table_path(base_dir, t)
+                                  for t in ("export_records", "curation_sheet")])
+
+
+def stored_daily(spark: SparkSession, base_dir: str, **bounds) -> DataFrame:
+    """The daily series, written once per input version and bounds within an application;
+    every series, seasonality, decomposition and model job starts from this table."""
+    key = (base_dir, input_version(spark, base_dir), tuple(sorted(bounds.items())))
+    return stored(spark, "daily_series", key, lambda: daily(spark, base_dir, **bounds))
+
+
 # --- reference SQL fragments (DuckDB dialect), composed by the query modules ------------
 
 CURRENT_ROWS_CTE = """

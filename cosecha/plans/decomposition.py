@@ -9,31 +9,22 @@ from cosecha.operators import decomposition as dec
 from cosecha.operators import seasonality as seas
 from cosecha.operators import series as series_ops
 from cosecha.plans import common
-from cosecha.session import materialize, source_version, stored, work_path
-from cosecha.sources import tables
-
-
-def input_version(spark: SparkSession, base_dir: str) -> tuple:
-    """Version stamp of the tables the series are built from."""
-    return source_version(spark, [tables.table_path(base_dir, t)
-                                  for t in ("export_records", "curation_sheet")])
+from cosecha.session import materialize, stored, work_path
 
 
 def stored_series(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The daily series, written once per input version so the stages below (and later
-    jobs of the same application) start from a stored table."""
-    return stored(spark, "daily_series", (base_dir, input_version(spark, base_dir)),
-                  lambda: common.daily(spark, base_dir))
+    """The stored daily series (see :func:`cosecha.plans.common.stored_daily`)."""
+    return common.stored_daily(spark, base_dir)
 
 
 def lowess_trend(spark: SparkSession, base_dir: str, frac: float = dec.DEFAULT_FRAC) -> DataFrame:
     """Robust LOWESS trend of every daily series."""
-    return dec.lowess_trend(common.daily(spark, base_dir), frac)
+    return dec.lowess_trend(common.stored_daily(spark, base_dir), frac)
 
 
 def detrend(spark: SparkSession, base_dir: str, frac: float = dec.DEFAULT_FRAC) -> DataFrame:
     """Additive and multiplicative detrended series (trend at ``frac``)."""
-    return dec.detrend(dec.lowess_trend(common.daily(spark, base_dir), frac))
+    return dec.detrend(dec.lowess_trend(common.stored_daily(spark, base_dir), frac))
 
 
 def trend_season_correlation(spark: SparkSession, base_dir: str,
@@ -91,7 +82,7 @@ def stored_decomposition(spark: SparkSession, base_dir: str,
                          fit_on: str = "all") -> tuple[DataFrame, DataFrame]:
     """:func:`decomposition` of the stored series, computed once per input version and
     parameters within an application and shared by every model job."""
-    key = (base_dir, input_version(spark, base_dir), resamples, seed, alpha, fit_on)
+    key = (base_dir, common.input_version(spark, base_dir), resamples, seed, alpha, fit_on)
     built = {}
 
     def build(part):

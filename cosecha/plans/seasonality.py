@@ -11,7 +11,7 @@ from cosecha.plans import common
 
 def labelled_series(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily series with their sixteen calendar labels."""
-    return seas.calendar_labels(common.daily(spark, base_dir))
+    return seas.calendar_labels(common.stored_daily(spark, base_dir))
 
 
 def calendar_labels(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -53,7 +53,7 @@ def select_granularities(spark: SparkSession, base_dir: str,
 
 def quantile_normalize(spark: SparkSession, base_dir: str) -> DataFrame:
     """Normal scores of every series through its empirical distribution."""
-    return seas.quantile_normalize(common.daily(spark, base_dir))
+    return seas.quantile_normalize(common.stored_daily(spark, base_dir))
 
 
 def seasonal_means(spark: SparkSession, base_dir: str) -> DataFrame:

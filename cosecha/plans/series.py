@@ -11,7 +11,6 @@ from cosecha.functions import dates
 from cosecha.operators import sandbox as sandbox_ops
 from cosecha.operators import series as series_ops
 from cosecha.plans import common
-from cosecha.session import materialize
 
 # Default keyword of the ad-hoc weekly series (blueberries, upper case as customs writes it).
 DEFAULT_KEYWORD = "ARÁNDANOS"
@@ -24,7 +23,7 @@ def daily_series(spark: SparkSession, base_dir: str, **bounds) -> DataFrame:
 
     ``bounds`` override the sandbox defaults (year, usd, kg, min_count).
     """
-    return materialize(common.daily(spark, base_dir, **bounds), spark, "daily_series")
+    return common.stored_daily(spark, base_dir, **bounds)
 
 
 def heading_rows(spark: SparkSession, base_dir: str, heading: str | None = None) -> DataFrame:
@@ -83,23 +82,23 @@ def sample_heading(spark: SparkSession, base_dir: str, seed: int = 7) -> DataFra
 
 def iqr_filter_series(spark: SparkSession, base_dir: str, k: float = 1.5) -> DataFrame:
     """Daily series without days outside the interquartile fences."""
-    return series_ops.iqr_filter(common.daily(spark, base_dir), k)
+    return series_ops.iqr_filter(common.stored_daily(spark, base_dir), k)
 
 
 def difference_series(spark: SparkSession, base_dir: str) -> DataFrame:
     """First difference of every daily series."""
-    return series_ops.difference(common.daily(spark, base_dir))
+    return series_ops.difference(common.stored_daily(spark, base_dir))
 
 
 def integrate_series(spark: SparkSession, base_dir: str) -> DataFrame:
     """Levels rebuilt from the differenced series by a running sum."""
-    return series_ops.integrate(series_ops.difference(common.daily(spark, base_dir)))
+    return series_ops.integrate(series_ops.difference(common.stored_daily(spark, base_dir)))
 
 
 def autocorrelation(spark: SparkSession, base_dir: str, lags: int = 31,
                     form: str = "level") -> DataFrame:
     """Autocorrelation and confidence band of every series (``level`` or ``difference``)."""
-    s = common.daily(spark, base_dir)
+    s = common.stored_daily(spark, base_dir)
     if form == "difference":
         d = series_ops.difference(s)
         rank = F.row_number().over(series_ops.by_series())
@@ -112,18 +111,18 @@ def autocorrelation(spark: SparkSession, base_dir: str, lags: int = 31,
 
 def horizon_shift(spark: SparkSession, base_dir: str) -> DataFrame:
     """Supervised pairs of every series at 30, 60 and 90 days ahead."""
-    return series_ops.horizon_shift(common.daily(spark, base_dir))
+    return series_ops.horizon_shift(common.stored_daily(spark, base_dir))
 
 
 def chrono_split(spark: SparkSession, base_dir: str, fraction: float = 0.8) -> DataFrame:
     """Shifted pairs split chronologically into train and test."""
-    return series_ops.chrono_split(series_ops.horizon_shift(common.daily(spark, base_dir)),
+    return series_ops.chrono_split(series_ops.horizon_shift(common.stored_daily(spark, base_dir)),
                                    fraction)
 
 
 def signed_log_transform(spark: SparkSession, base_dir: str, c: float = 0.8) -> DataFrame:
     """Signed-log compression of every series and its inverse."""
-    return series_ops.signed_log(common.daily(spark, base_dir), c)
+    return series_ops.signed_log(common.stored_daily(spark, base_dir), c)
 
 
 # --- reference SQL ------------------------------------------------------------------------
