@@ -94,22 +94,89 @@ def _pick(trend: np.ndarray, patterns: np.ndarray) -> tuple[float | None, float
     return best_r, kernels.pearson_p_value(best_r, len(trend))
 
 
+def _passes(r, p, max_r: float, alpha: float) -> bool:
+    return r is not None and abs(r) < max_r and p / 2 < alpha
+
+
+def _series_arrays(pdf: pd.DataFrame):
+    pdf = pdf.sort_values("ds").reset_index(drop=True)
+    x = _day_numbers(pdf["ds"])
+    y = pdf["y"].to_numpy(float)
+    pats = np.array([np.asarray(p, float) for p in pdf["patterns"]]) if len(pdf) else None
+    width = pats.shape[1] if pats is not None and pats.ndim == 2 else 0
+    return pdf, x, y, pats, width
+
+
+def search_chunks(series: DataFrame) -> int:
+    """How many parallel chunks to deal each series' fractions into: enough to give
+    every task slot work when there are fewer series than slots, else one."""
+    slots = series.sparkSession.sparkContext.defaultParallelism
+    n_series = series.select(*KEY).distinct().count()
+    return int(min(8, max(1, -(-2 * slots // max(n_series, 1)))))
+
+
 def auto_trend(series_with_patterns: DataFrame, max_r: float = DEFAULT_MAX_R,
-               alpha: float = DEFAULT_ALPHA, fractions: Sequence[float] = FRACTIONS) -> DataFrame:
+               alpha: float = DEFAULT_ALPHA, fractions: Sequence[float] = FRACTIONS,
+               chunks: int | None = None) -> DataFrame:
     """Smallest LOWESS fraction whose trend is nearly uncorrelated with the patterns.
 
     Input: one row per series day with ``y`` and ``patterns`` (array of the selected
-    cycles' label means, in rank order). Fractions are tried in order and the search
-    stops at the first whose most-correlated pattern has ``|r| < max_r`` and
-    ``p / 2 < alpha``; otherwise, or without patterns, the last fraction is used.
-    Returns per day ``trend`` plus the series' ``frac``, ``r`` and ``p_value``.
+    cycles' label means, in rank order). The search takes the first fraction, in order,
+    whose most-correlated pattern has ``|r| < max_r`` and ``p / 2 < alpha``; otherwise, or
+    without patterns, the last fraction. Returns per day ``trend`` plus the series'
+    ``frac``, ``r`` and ``p_value``.
+
+    With few series, the fractions of a series are dealt round-robin into ``chunks``
+    groups fitted in parallel tasks; each reports its first passing fraction and the
+    smallest of those is the answer of the in-order search; a second stage then fits the
+    trend at that fraction. With one chunk the search and the fit are one stage.
     """
+    fractions = list(fractions)
+    if chunks is None:
+        chunks = search_chunks(series_with_patterns)
+    if chunks <= 1:
+        return _auto_trend_single(series_with_patterns, max_r, alpha, fractions)
+    chunked = series_with_patterns.withColumn(
+        "chunk", F.explode(F.array(*[F.lit(c) for c in range(chunks)])))
+
+    def scan(pdf: pd.DataFrame) -> pd.DataFrame:
+        chunk = int(pdf["chunk"].iat[0])
+        key = (pdf["heading"].iat[0], pdf["measure"].iat[0])
+        pdf, x, y, pats, width = _series_arrays(pdf)
+        found = None
+        if width > 0:
+            d3 = kernels.cubed_distances(x)
+            for frac in fractions[chunk::chunks]:
+                r, p = _pick(kernels.lowess(x, y, frac, dist3=d3), pats)
+                if _passes(r, p, max_r, alpha):
+                    found = frac
+                    break
+        return pd.DataFrame({"heading": [key[0]], "measure": [key[1]], "passing": [found]})
+
+    candidates = spread_groups(chunked, [*KEY, "chunk"]).groupBy(*KEY, "chunk").applyInPandas(
+        scan, "heading string, measure string, passing double")
+    chosen = candidates.groupBy(*KEY).agg(
+        F.coalesce(F.min("passing"), F.lit(float(fractions[-1]))).alias("frac"))
+    staged = series_with_patterns.join(chosen, KEY)
+
+    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
+        frac = float(pdf["frac"].iat[0])
+        pdf, x, y, pats, width = _series_arrays(pdf)
+        trend = kernels.lowess(x, y, frac)
+        r, p = _pick(trend, pats) if width > 0 else (None, None)
+        return pd.DataFrame({"heading": pdf["heading"], "measure": pdf["measure"],
+                             "ds": pdf["ds"], "y": y, "trend": trend, "frac": frac,
+                             "r": r, "p_value": p})
+
+    return spread_groups(staged, KEY).groupBy(*KEY).applyInPandas(
+        fit, "heading string, measure string, ds date, y double, trend double, "
+             "frac double, r double, p_value double")
+
+
+def _auto_trend_single(series_with_patterns: DataFrame, max_r: float, alpha: float,
+                       fractions: list[float]) -> DataFrame:
     def search(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("ds").reset_index(drop=True)
-        x = _day_numbers(pdf["ds"])
-        y = pdf["y"].to_numpy(float)
-        pats = np.array([np.asarray(p, float) for p in pdf["patterns"]]) if len(pdf) else None
-        width = pats.shape[1] if pats is not None and pats.ndim == 2 else 0
+        pdf, x, y, pats, width = _series_arrays(pdf)
         chosen = fractions[-1]
         r = p = None
         if width > 0:
@@ -118,7 +185,7 @@ def auto_trend(series_with_patterns: DataFrame, max_r: float = DEFAULT_MAX_R,
                 trend = kernels.lowess(x, y, frac, dist3=d3)
                 r, p = _pick(trend, pats)
                 chosen = frac
-                if r is not None and abs(r) < max_r and p / 2 < alpha:
+                if _passes(r, p, max_r, alpha):
                     break
         else:
             trend = kernels.lowess(x, y, chosen)

@@ -153,3 +153,23 @@ def test_training_fit_ignores_values_after_the_training_end(spark):
         out = fc.shifted_forecasts(fc.supervised_pairs(feats, steps=[30]), ["linear_regression"])
         results.append(sorted((r["ds"], round(r["yhat"], 9)) for r in out.collect()))
     assert results[0] == results[1]
+
+
+def test_chunked_search_matches_in_order_search(spark):
+    rng = np.random.default_rng(21)
+    days = 300
+    base = dt.date(2021, 1, 4)
+    y = np.linspace(0, 3, days) + np.array(
+        [1.0 if (base + dt.timedelta(d)).weekday() >= 5 else 0.0 for d in range(days)])
+    y = y + rng.normal(0, 0.3, days)
+    s = _series(spark, y, base)
+    labelled = seas.calendar_labels(s)
+    patterns = seas.seasonal_means(labelled)
+    sel = spark.createDataFrame([("0801000000", "usd_kg", "day_in_week", 1)],
+                                "heading string, measure string, granularity string, rank int")
+    swp = dec.with_patterns(s, patterns, sel)
+    fracs = [0.05 * i for i in range(1, 21)]
+    one = dec.auto_trend(swp, fractions=fracs, chunks=1, max_r=0.2, alpha=0.5).toPandas()
+    four = dec.auto_trend(swp, fractions=fracs, chunks=4, max_r=0.2, alpha=0.5).toPandas()
+    assert one["frac"].iat[0] == four["frac"].iat[0]
+    assert np.allclose(one.sort_values("ds")["trend"], four.sort_values("ds")["trend"])
