@@ -9,6 +9,7 @@ from cosecha.operators import decomposition as dec
 from cosecha.operators import seasonality as seas
 from cosecha.operators import series as series_ops
 from cosecha.plans import common
+from cosecha.plans import seasonality as season_jobs
 from cosecha.session import materialize, stored, work_path
 
 
@@ -38,7 +39,8 @@ def trend_season_correlation(spark: SparkSession, base_dir: str,
 def decomposition(spark: SparkSession, daily: DataFrame,
                   resamples: int = seas.DEFAULT_RESAMPLES, seed: int = seas.DEFAULT_SEED,
                   alpha: float = seas.DEFAULT_ALPHA, fit_on: str = "all",
-                  fraction: float = 0.8) -> tuple[DataFrame, DataFrame]:
+                  fraction: float = 0.8, tests: DataFrame | None = None
+                  ) -> tuple[DataFrame, DataFrame]:
     """Automatic trend and features of stored daily series.
 
     Returns ``(auto, features)``: ``auto`` holds per day the trend at the chosen fraction
@@ -48,7 +50,8 @@ def decomposition(spark: SparkSession, daily: DataFrame,
     ``fit_on="all"`` fits the seasonality tests, patterns and trend on every day of a
     series. ``fit_on="train"`` uses only its first ``fraction`` of days, so no value of a
     backtest's test span reaches the regressors: patterns are training label means and
-    the trend holds its last training value afterwards.
+    the trend holds its last training value afterwards. ``tests`` may pass seasonality
+    tests already computed on the same days.
     """
     if fit_on not in ("all", "train"):
         raise ValueError("fit_on must be 'all' or 'train'")
@@ -61,7 +64,8 @@ def decomposition(spark: SparkSession, daily: DataFrame,
         fit_labelled = labelled.join(train.where("train").select(*series_ops.KEY, "ds"),
                                      [*series_ops.KEY, "ds"], "left_semi")
         patterns = dec.training_patterns(labelled, train)
-    tests = seas.seasonality_test(fit_labelled, resamples, seed)
+    if tests is None:
+        tests = seas.seasonality_test(fit_labelled, resamples, seed)
     selection = materialize(
         seas.select_granularities(tests, seas.granularity_priority(fit_labelled), alpha),
         spark, "selected_granularities")
@@ -87,8 +91,11 @@ def stored_decomposition(spark: SparkSession, base_dir: str,
 
     def build(part):
         if not built:
+            tests = (season_jobs.stored_tests(spark, base_dir, resamples, seed)
+                     if fit_on == "all" else None)
             built["auto"], built["features"] = decomposition(
-                spark, stored_series(spark, base_dir), resamples, seed, alpha, fit_on)
+                spark, stored_series(spark, base_dir), resamples, seed, alpha, fit_on,
+                tests=tests)
         return built[part]
 
     auto = stored(spark, "auto_trend_table", key, lambda: build("auto"))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cosecha.functions import calendar
 from cosecha.operators import seasonality as seas
 from cosecha.plans import common
+from cosecha.session import stored
 
 
 def labelled_series(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -34,11 +35,20 @@ def max_js_distance(spark: SparkSession, base_dir: str) -> DataFrame:
     return seas.max_js_distance(seas.label_histograms(labelled_series(spark, base_dir)))
 
 
+def stored_tests(spark: SparkSession, base_dir: str, resamples: int = seas.DEFAULT_RESAMPLES,
+                 seed: int = seas.DEFAULT_SEED) -> DataFrame:
+    """Seasonality tests of all days of every series, written once per input version and
+    parameters within an application and shared with the decomposition."""
+    key = (base_dir, common.input_version(spark, base_dir), resamples, seed)
+    return stored(spark, "seasonality_tests", key,
+                  lambda: seas.seasonality_test(labelled_series(spark, base_dir), resamples, seed))
+
+
 def seasonality_test(spark: SparkSession, base_dir: str,
                      resamples: int = seas.DEFAULT_RESAMPLES,
                      seed: int = seas.DEFAULT_SEED) -> DataFrame:
     """Permutation test of seasonality per series and candidate cycle."""
-    return seas.seasonality_test(labelled_series(spark, base_dir), resamples, seed)
+    return stored_tests(spark, base_dir, resamples, seed)
 
 
 def select_granularities(spark: SparkSession, base_dir: str,
@@ -47,7 +57,7 @@ def select_granularities(spark: SparkSession, base_dir: str,
                          seed: int = seas.DEFAULT_SEED) -> DataFrame:
     """Significant calendar cycles of every series, in priority order."""
     labelled = labelled_series(spark, base_dir)
-    tests = seas.seasonality_test(labelled, resamples, seed)
+    tests = stored_tests(spark, base_dir, resamples, seed)
     return seas.select_granularities(tests, seas.granularity_priority(labelled), alpha)
 
 
