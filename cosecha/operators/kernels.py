@@ -305,8 +305,9 @@ def yeo_johnson_llf(x: np.ndarray, lam: float) -> float:
     return -n / 2 * math.log(var) + (lam - 1) * float(np.sum(np.sign(x) * np.log1p(np.abs(x))))
 
 
-def yeo_johnson_fit(x: np.ndarray, lo: float = -5.0, hi: float = 7.0) -> float:
-    """Maximum-likelihood lambda: a coarse grid, then golden-section refinement."""
+def yeo_johnson_fit(x: np.ndarray, lo: float = -8.0, hi: float = 10.0) -> float:
+    """Maximum-likelihood lambda: a coarse grid over ``[lo, hi]``, then golden-section
+    refinement around the best grid point."""
     if len(x) < 2 or not np.var(x) > 0:
         return 1.0
     grid = np.arange(lo, hi + 1e-9, 0.25)

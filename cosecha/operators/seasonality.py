@@ -38,10 +38,10 @@ def long_labels(labelled: DataFrame, granularities: Sequence[str] = calendar.CAN
         *KEY, "ds", "y", *extra, "g.granularity", "g.label")
 
 
-def granularity_priority(labelled: DataFrame) -> DataFrame:
-    """Per series, the sixteen granularities ranked by distinct labels (fewest first; ties
-    keep the fixed order). A granularity takes at most 366 labels, so each per-series set
-    of distinct labels stays small."""
+def granularity_priority(labelled: DataFrame, descending: bool = False) -> DataFrame:
+    """Per series, the sixteen granularities ranked by distinct labels (fewest first, or
+    most first with ``descending``; ties keep the fixed order). A granularity takes at
+    most 366 labels, so each per-series set of distinct labels stays small."""
     counts = labelled.groupBy(*KEY).agg(
         *[F.size(F.collect_set(g)).alias(g) for g in calendar.GRANULARITIES])
     long = counts.select(*KEY, F.explode(F.array(*[
@@ -49,7 +49,8 @@ def granularity_priority(labelled: DataFrame) -> DataFrame:
                  F.col(g).cast("long").alias("labels"))
         for i, g in enumerate(calendar.GRANULARITIES)
     ])).alias("g")).select(*KEY, "g.*")
-    w = Window.partitionBy(*KEY).orderBy("labels", "ordinal")
+    by_labels = F.col("labels").desc() if descending else F.col("labels").asc()
+    w = Window.partitionBy(*KEY).orderBy(by_labels, "ordinal")
     return long.select(*KEY, "granularity", "labels",
                        F.row_number().over(w).cast("int").alias("priority"))
 

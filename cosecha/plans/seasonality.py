@@ -61,6 +61,17 @@ def select_granularities(spark: SparkSession, base_dir: str,
     return seas.select_granularities(tests, seas.granularity_priority(labelled), alpha)
 
 
+def select_granularities_exploration(spark: SparkSession, base_dir: str,
+                                     alpha: float = 0.01, resamples: int = 1000,
+                                     seed: int = seas.DEFAULT_SEED) -> DataFrame:
+    """The exploratory selection of seasonal cycles: a stricter level (0.01), 1,000
+    resamples, and cycles ranked with the most distinct labels first."""
+    labelled = labelled_series(spark, base_dir)
+    tests = stored_tests(spark, base_dir, resamples, seed)
+    return seas.select_granularities(tests, seas.granularity_priority(labelled, descending=True),
+                                     alpha)
+
+
 def quantile_normalize(spark: SparkSession, base_dir: str) -> DataFrame:
     """Normal scores of every series through its empirical distribution."""
     return seas.quantile_normalize(common.stored_daily(spark, base_dir))
