@@ -46,7 +46,7 @@ def batch_code(spark: SparkSession, base_dir: str) -> DataFrame:
     return collection.boarding_batch_codes(common.fact(spark, base_dir))
 
 
-# --- reference SQL ------------------------------------------------------------------------
+# --- expected-result SQL ------------------------------------------------------------------------
 
 _EXPECTED_CTE = """
 expected AS (

@@ -1,7 +1,7 @@
 """Shared inputs of the jobs: current raw rows, the fact table, the dimension, the sandbox
 and the daily series, each built from the landed tables under one folder.
 
-Each ``*_SQL`` constant here is a reference statement over the same tables (registered as
+Each ``*_SQL`` constant here is an expected-result statement over the same tables (registered as
 views under their table names) that states what the matching job returns; the tests run
 it in DuckDB and compare.
 """
@@ -65,7 +65,7 @@ def stored_daily(spark: SparkSession, base_dir: str, **bounds) -> DataFrame:
     return stored(spark, "daily_series", key, lambda: daily(spark, base_dir, **bounds))
 
 
-# --- reference SQL fragments (DuckDB dialect), composed by the query modules ------------
+# --- expected-result SQL fragments (DuckDB dialect), composed by the query modules ------------
 
 CURRENT_ROWS_CTE = """
 current_rows AS (

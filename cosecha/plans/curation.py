@@ -87,7 +87,7 @@ def import_heading_dimension(spark: SparkSession, base_dir: str,
     return written
 
 
-# --- reference SQL ------------------------------------------------------------------------
+# --- expected-result SQL ------------------------------------------------------------------------
 
 _PARSED_CTE = """
 parsed AS (

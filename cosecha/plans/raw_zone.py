@@ -106,7 +106,7 @@ def latest_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     return profiling.latest_batch(common.current_raw(spark, base_dir))
 
 
-# --- reference SQL ------------------------------------------------------------------------
+# --- expected-result SQL ------------------------------------------------------------------------
 
 RAW_COLUMNS_SQL = ", ".join(tables.RAW_COLUMN_NAMES)
 

@@ -104,7 +104,7 @@ def seasonal_regression(spark: SparkSession, base_dir: str) -> DataFrame:
     return seas.seasonal_regression(patterns, labelled)
 
 
-# --- reference SQL ------------------------------------------------------------------------
+# --- expected-result SQL ------------------------------------------------------------------------
 
 _LABELS = ",\n".join([
     "CAST(year(ds) AS INTEGER) AS year",

@@ -125,7 +125,7 @@ def signed_log_transform(spark: SparkSession, base_dir: str, c: float = 0.8) ->
     return series_ops.signed_log(common.stored_daily(spark, base_dir), c)
 
 
-# --- reference SQL ------------------------------------------------------------------------
+# --- expected-result SQL ------------------------------------------------------------------------
 
 _SANDBOX = "WITH " + common.SANDBOX_CTE
 _SERIES = "WITH " + common.SERIES_CTE

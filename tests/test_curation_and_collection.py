@@ -1,4 +1,4 @@
-"""Curation, nomenclature and collection-audit jobs against reference SQL, plus round trips."""
+"""Curation, nomenclature and collection-audit jobs against expected-result SQL, plus round trips."""
 
 from __future__ import annotations
 
@@ -26,7 +26,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, sf001, job, sql):
+def test_matches_expected_sql(spark, sf001, job, sql):
     assert_matches(job(spark, sf001), sql, sf001, rel=1e-9, abs_=1e-9)
 
 

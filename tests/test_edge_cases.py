@@ -13,7 +13,8 @@ from cosecha.sources.tables import EXPORT_RECORDS
 
 
 def _raw_rows(spark, rows):
-    """Raw records from partial dicts; unspecified columns are null."""
+    """Raw records from partial dicts; unspecified columns are null. All rows in this
+    module are made up for the tests."""
     names = [f.name for f in EXPORT_RECORDS.fields]
     full = [tuple(r.get(n) for n in names) for r in rows]
     return spark.createDataFrame(full, EXPORT_RECORDS)
@@ -50,7 +51,7 @@ def test_chapter_filter_and_sentinel(spark):
 
 
 def test_overflowing_values_are_quarantined(spark):
-    rows = [{"part_nandi": 801000000, "vfobserdol": 1e9, "cpaides": "PERU",
+    rows = [{"part_nandi": 801000000, "vfobserdol": 1e9, "cpaides": "XXXX",
              "batch_week": "04100116", "load_date": "20230520"}]
     df = _raw_rows(spark, rows)
     assert formatting.format_exports(df).count() == 0

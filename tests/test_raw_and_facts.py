@@ -1,4 +1,4 @@
-"""Raw-zone, fact and sandbox jobs compared with their reference SQL at sf0.01."""
+"""Raw-zone, fact and sandbox jobs compared with their expected-result SQL at sf0.01."""
 
 from __future__ import annotations
 
@@ -49,5 +49,5 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, sf001, job, sql):
+def test_matches_expected_sql(spark, sf001, job, sql):
     assert_matches(job(spark, sf001), sql, sf001, rel=1e-7, abs_=1e-6)
