@@ -37,10 +37,16 @@ def corrected(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def analysis_sandbox(spark: SparkSession, base_dir: str, **bounds) -> DataFrame:
-    """The sandbox with default (or given) bounds; the bounds are also pushed to the raw
-    scan as a loose pre-filter."""
-    pre = sandbox.raw_bounds(**{k: v for k, v in bounds.items() if k != "min_count"})
-    return sandbox.build_sandbox(fact(spark, base_dir, pre), dimension(spark, base_dir), **bounds)
+    """The sandbox with default (or given) bounds, written once per input version and
+    bounds within an application; every sandbox job reads the written table. While it is
+    built, the bounds are also pushed to the raw scan as a loose pre-filter."""
+    def build() -> DataFrame:
+        pre = sandbox.raw_bounds(**{k: v for k, v in bounds.items() if k != "min_count"})
+        return sandbox.build_sandbox(fact(spark, base_dir, pre), dimension(spark, base_dir),
+                                     **bounds)
+
+    key = (base_dir, input_version(spark, base_dir), tuple(sorted(bounds.items())))
+    return stored(spark, "sandbox", key, build)
 
 
 def daily(spark: SparkSession, base_dir: str, **bounds) -> DataFrame:

@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cosecha.operators import formatting, profiling, sandbox
+from cosecha.operators import formatting, profiling
 from cosecha.plans import common
 from cosecha.session import work_path
 
@@ -63,9 +63,8 @@ def frequency_retention(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def combined_retention(spark: SparkSession, base_dir: str) -> DataFrame:
     """Share of all fact rows that survive into the default sandbox."""
-    fact = common.fact(spark, base_dir)
-    box = sandbox.build_sandbox(fact, common.dimension(spark, base_dir))
-    return profiling.combined_retention(fact, box)
+    return profiling.combined_retention(common.fact(spark, base_dir),
+                                        common.analysis_sandbox(spark, base_dir))
 
 
 FORMAT_EXPORTS_HISTORICAL_SQL = "WITH " + common.FACT_CTE + "\nSELECT * FROM fact"
