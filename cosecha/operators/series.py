@@ -244,13 +244,20 @@ def sample_heading(sandbox: DataFrame, seed: int = 0) -> DataFrame:
     the per-heading counts.
     """
     counts = sandbox.groupBy("heading").agg(F.count(F.lit(1)).alias("rows"))
-    bits = F.xxhash64(F.lit(int(seed)), F.col("heading")).bitwiseAND(F.lit((1 << 53) - 1))
-    u = (bits.cast("double") + 0.5) / float(1 << 53)
-    keyed = counts.select("heading", (F.log(u) / F.col("rows")).alias("key"))
+    keyed = counts.select("heading", draw_key(F.lit(int(seed))).alias("key"))
     pick = keyed.agg(F.max_by("heading", F.struct("key", "heading")).alias("heading"))
     return bounded_join(sandbox, pick, "heading", "left_semi")
 
 
+def draw_key(seed: Column, weight: str = "rows", item: str = "heading") -> Column:
+    """Key of weighted sampling by exponential keys: ``ln(u) / weight`` with ``u`` uniform
+    in (0, 1) from a hash of ``(seed, item)``; the item with the largest key is drawn with
+    probability ``weight / sum(weight)``."""
+    bits = F.xxhash64(seed, F.col(item)).bitwiseAND(F.lit((1 << 53) - 1))
+    u = (bits.cast("double") + 0.5) / float(1 << 53)
+    return F.log(u) / F.col(weight)
+
+
 def top_heading(sandbox: DataFrame) -> DataFrame:
     """The heading with the most rows (ties: smallest code), as a one-row table."""
     counts = sandbox.groupBy("heading").agg(F.count(F.lit(1)).alias("rows"))

@@ -129,3 +129,29 @@ def test_unreadable_boarding_dates_are_null(spark):
                                 (None,)], "femb long")
     got = [r[0] for r in df.select(dates.parse_yyyymmdd("femb")).collect()]
     assert got == [dt.date(2016, 2, 29), None, None, None, None, None]
+
+
+def _box(spark, counts):
+    rows = [(h, dt.date(2020, 1, 1) + dt.timedelta(days=i % 30), Decimal("100.000"),
+             Decimal("300.000")) for h, n in counts.items() for i in range(n)]
+    return spark.createDataFrame(rows, "heading string, boarding_date date, "
+                                       "net_weight decimal(14,3), value_usd decimal(11,3)")
+
+
+def test_sample_heading_is_stable_across_partitionings(spark):
+    box = _box(spark, {"A": 30, "B": 10, "C": 60})
+    for seed in (1, 2, 3):
+        a = {r["heading"] for r in series.sample_heading(box, seed).collect()}
+        b = {r["heading"] for r in series.sample_heading(box.repartition(7), seed).collect()}
+        assert a == b and len(a) == 1
+
+
+def test_sample_heading_follows_row_shares(spark):
+    counts = spark.createDataFrame([("A", 30), ("B", 10), ("C", 60)], "heading string, rows long")
+    draws = 2000
+    keyed = counts.withColumn("seed", F.explode(F.sequence(F.lit(0), F.lit(draws - 1)))).select(
+        "seed", "heading", series.draw_key(F.col("seed")).alias("key"))
+    picks = keyed.groupBy("seed").agg(F.max_by("heading", "key").alias("h")).groupBy("h").count()
+    share = {r["h"]: r["count"] / draws for r in picks.collect()}
+    for h, n in {"A": 30, "B": 10, "C": 60}.items():
+        assert abs(share.get(h, 0) - n / 100) < 0.04
