@@ -139,19 +139,15 @@ def weekly_rollup(rows: DataFrame, keys: Sequence[str] = ("heading",)) -> DataFr
         F.sum("net_weight").cast("double").alias("net_weight"),
         F.avg(price).alias("usd_kg"),
     )
-    w = Window.partitionBy(*keys).orderBy("week_end") if keys else Window.orderBy("week_end")
-    nxt = F.lead("week_end").over(w)
-    spans = weekly.withColumn("until", F.coalesce(F.date_sub(nxt, 7), F.col("week_end")))
-    filled = spans.select(
-        *keys, "week_end", "shipments", "net_weight", "usd_kg",
-        F.explode(F.sequence("week_end", "until", F.expr("INTERVAL 7 DAYS"))).alias("wk"))
-    first = F.col("wk") == F.col("week_end")
+    spans = weekly.groupBy(*keys).agg(F.min("week_end").alias("lo"), F.max("week_end").alias("hi"))
+    weeks = spans.select(*keys, F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 7 DAYS")))
+                         .alias("week_end"))
+    filled = weeks.join(weekly, [*keys, "week_end"], "left")
     return filled.select(
-        *keys, F.col("wk").alias("week_end"),
-        F.when(first, F.col("shipments")).otherwise(F.lit(0)).cast("long").alias("shipments"),
-        F.when(first, F.coalesce("net_weight", F.lit(0.0))).otherwise(F.lit(0.0))
-        .alias("net_weight"),
-        F.when(first, F.col("usd_kg")).alias("usd_kg"),
+        *keys, "week_end",
+        F.coalesce("shipments", F.lit(0)).cast("long").alias("shipments"),
+        F.coalesce("net_weight", F.lit(0.0)).alias("net_weight"),
+        "usd_kg",
     )
 
 
