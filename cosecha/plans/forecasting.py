@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from cosecha.operators import decomposition as dec
 from cosecha.operators import forecasting as fc
 from cosecha.operators.series import KEY
+from cosecha.plans import common
 from cosecha.plans import decomposition as dec_jobs
-from cosecha.session import materialize, work_path
+from cosecha.session import materialize, stored, work_path
 from cosecha.sources import sheets
 
 
@@ -103,10 +104,30 @@ def store_metrics(spark: SparkSession, metrics: DataFrame, out_dir: str | None =
     return sheets.read_sheet(spark, out_dir, fc.METRICS_SCHEMA)
 
 
+def _params_key(params: Mapping[str, dict] | None) -> tuple:
+    return tuple(sorted((m, tuple(sorted(p.items()))) for m, p in (params or {}).items()))
+
+
+def stored_shifted_forecasts(spark: SparkSession, base_dir: str, fit_on: str = "all",
+                             params: Mapping[str, dict] | None = None) -> DataFrame:
+    """Forecasts of the five shifted models on every series and horizon, fitted once per
+    input version, regressor fit and model parameters within an application."""
+    key = (base_dir, common.input_version(spark, base_dir), fit_on, _params_key(params))
+    return stored(spark, "shifted_forecasts", key, lambda: fc.shifted_forecasts(
+        fc.supervised_pairs(feature_table(spark, base_dir, fit_on)), list(fc.SHIFTED), params))
+
+
+def stored_unshifted_forecasts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Forecasts of the two unshifted changepoint models, fitted once per input version."""
+    key = (base_dir, common.input_version(spark, base_dir))
+    return stored(spark, "unshifted_forecasts", key, lambda: fc.unshifted_forecasts(
+        feature_table(spark, base_dir), list(fc.UNSHIFTED)))
+
+
 def backtest_multi_step(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                         params: Mapping[str, dict] | None = None) -> DataFrame:
     """Five shifted models on every series at 30, 60 and 90 days; stored error metrics."""
-    forecasts = _shifted(spark, base_dir, list(fc.SHIFTED), params)
+    forecasts = stored_shifted_forecasts(spark, base_dir, params=params)
     return store_metrics(spark, fc.forecast_metrics(forecasts), out_dir)
 
 
@@ -115,25 +136,22 @@ def backtest_multi_step_train_fit(spark: SparkSession, base_dir: str,
                                   params: Mapping[str, dict] | None = None) -> DataFrame:
     """The five shifted models at 30, 60 and 90 days with regressors fitted on training
     days only, so test-span values never reach the features; stored error metrics."""
-    feats = feature_table(spark, base_dir, fit_on="train")
-    forecasts = fc.shifted_forecasts(fc.supervised_pairs(feats), list(fc.SHIFTED), params)
+    forecasts = stored_shifted_forecasts(spark, base_dir, fit_on="train", params=params)
     return store_metrics(spark, fc.forecast_metrics(forecasts), out_dir)
 
 
 def backtest_unshifted(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """The two changepoint trend models without shift on an 80/20 split; stored metrics."""
-    forecasts = fc.unshifted_forecasts(feature_table(spark, base_dir), list(fc.UNSHIFTED))
+    forecasts = stored_unshifted_forecasts(spark, base_dir)
     return store_metrics(spark, fc.forecast_metrics(forecasts), out_dir)
 
 
 def all_metrics(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                 params: Mapping[str, dict] | None = None) -> DataFrame:
     """Metrics of all seven models from one feature table, stored as one CSV sheet."""
-    feats = feature_table(spark, base_dir)
-    shifted = fc.shifted_forecasts(fc.supervised_pairs(feats), list(fc.SHIFTED), params)
-    unshifted = fc.unshifted_forecasts(feats, list(fc.UNSHIFTED))
-    metrics = fc.forecast_metrics(shifted.unionByName(unshifted))
-    return store_metrics(spark, metrics, out_dir)
+    forecasts = stored_shifted_forecasts(spark, base_dir, params=params).unionByName(
+        stored_unshifted_forecasts(spark, base_dir))
+    return store_metrics(spark, fc.forecast_metrics(forecasts), out_dir)
 
 
 def rank_models(spark: SparkSession, base_dir: str) -> DataFrame:
