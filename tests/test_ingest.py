@@ -20,6 +20,10 @@ def test_landing_matches_current_rows_and_reruns_add_nothing(spark, sf001, tmp_d
     assert again.count() == zone.count()
     log = spark.read.schema(tables.LOAD_LOG).parquet(os.path.join(tmp_dir, "load_log"))
     assert log.count() == zone.select("batch_week").distinct().count()
+    report = spark.read.parquet(os.path.join(tmp_dir, "ingest_report"))
+    assert report.agg(F.sum("rows")).first()[0] == zone.count()
+    unreadable = zone.where(F.col("boarding").isNull()).count()
+    assert report.agg(F.sum("bad_dates")).first()[0] == unreadable
 
 
 def test_landing_in_reverse_load_order_gives_same_zone(spark, sf001, tmp_dir):
