@@ -77,3 +77,41 @@ def test_stream_restart_neither_loses_nor_duplicates(spark, sf0001, tmp_dir):
     assert sorted(first.collect(), key=key) == sorted(expected.collect(), key=key)
     replay = loads.stream_format_exports(spark, landing, out_dir, ckpt)
     assert replay.count() == expected.count()
+
+
+def test_stream_totals_replace_reloads_and_update_past_days(spark, tmp_dir):
+    import datetime as dt
+    from decimal import Decimal
+
+    from cosecha.sources.tables import EXPORT_RECORDS
+
+    names = [f.name for f in EXPORT_RECORDS.fields]
+
+    def rows(items):
+        # Made-up shipment lines for the test.
+        out = []
+        for batch, load, femb, kg in items:
+            r = dict.fromkeys(names)
+            r.update(part_nandi=801000000, batch_week=batch, load_date=load, femb=femb,
+                     vpesnet=kg)
+            out.append(tuple(r[n] for n in names))
+        return spark.createDataFrame(out, EXPORT_RECORDS)
+
+    landing = os.path.join(tmp_dir, "landing")
+
+    def land(df):
+        (df.withColumn("ld", F.col("load_date")).withColumn("bw", F.col("batch_week"))
+         .write.mode("append").partitionBy("ld", "bw").parquet(landing))
+
+    out_dir, ckpt = os.path.join(tmp_dir, "out"), os.path.join(tmp_dir, "ckpt")
+    land(rows([("04100116", "20230101", 20160105, 10.0), ("04100116", "20230101", 20160106, 5.0)]))
+    loads.stream_daily_totals(spark, landing, out_dir, ckpt)
+    # The batch is loaded again later with other rows, and a late row of the next batch
+    # belongs to a day of the first batch's week.
+    land(rows([("04100116", "20230301", 20160107, 7.0),
+               ("11170116", "20230302", 20160105, 1.0), ("11170116", "20230302", 20160112, 2.0)]))
+    final = loads.stream_daily_totals(spark, landing, out_dir, ckpt)
+    got = {r["boarding"]: (r["shipments"], r["net_weight"]) for r in final.collect()}
+    assert got == {dt.date(2016, 1, 5): (1, Decimal("1.000")),
+                   dt.date(2016, 1, 7): (1, Decimal("7.000")),
+                   dt.date(2016, 1, 12): (1, Decimal("2.000"))}
