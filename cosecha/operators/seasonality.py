@@ -129,25 +129,31 @@ def seasonality_test(labelled: DataFrame, resamples: int = DEFAULT_RESAMPLES,
     """One-sided permutation test of the largest Jensen-Shannon distance between labels,
     per series and calendar cycle.
 
-    Groups are one (series, cycle) each and are shuffled by that key, so the twelve tests
-    of a series run in parallel. Each group is seeded from ``(seed, heading, measure,
-    granularity)``, so results do not depend on partitioning or row order.
+    One group is one series with its label columns (at most one row per day), so a
+    series' days cross to Python once for all its cycles. Each (series, cycle) test is
+    seeded from ``(seed, heading, measure, granularity)``, so results do not depend on
+    partitioning or row order.
     """
-    long = long_labels(labelled, granularities).select(*KEY, "granularity", "label", "ds", "y")
+    grans = list(granularities)
+    cols = [*KEY, "ds", "y", *grans]
 
     def test(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("ds")
-        counts = pdf["label"].value_counts()
-        kept = pdf[pdf["label"].isin(counts[counts >= 2].index)]
-        key = (pdf["heading"].iat[0], pdf["measure"].iat[0], pdf["granularity"].iat[0])
-        codes, _ = pd.factorize(kept["label"], sort=True)
-        stat, p = kernels.permutation_test(codes.astype(np.int64), kept["y"].to_numpy(float),
-                                           resamples, kernels.stable_seed(seed, *key))
-        return pd.DataFrame({"heading": [key[0]], "measure": [key[1]], "granularity": [key[2]],
-                             "statistic": [stat], "p_value": [p]})
-
-    groups = spread_groups(long, [*KEY, "granularity"]).groupBy(*KEY, "granularity")
-    return groups.applyInPandas(
+        heading, measure = pdf["heading"].iat[0], pdf["measure"].iat[0]
+        y = pdf["y"].to_numpy(float)
+        out = []
+        for g in grans:
+            labels = pdf[g].to_numpy()
+            values, counts = np.unique(labels, return_counts=True)
+            keep = np.isin(labels, values[counts >= 2])
+            codes = np.searchsorted(values[counts >= 2], labels[keep]).astype(np.int64)
+            stat, p = kernels.permutation_test(codes, y[keep], resamples,
+                                               kernels.stable_seed(seed, heading, measure, g))
+            out.append((heading, measure, g, stat, p))
+        return pd.DataFrame(out, columns=["heading", "measure", "granularity", "statistic",
+                                          "p_value"])
+
+    return spread_groups(labelled.select(*cols), KEY).groupBy(*KEY).applyInPandas(
         test, "heading string, measure string, granularity string, statistic double, "
               "p_value double")
 
