@@ -110,3 +110,23 @@ def test_union_batches_fills_missing_columns(spark):
     b = spark.createDataFrame([(2,)], "n int")
     rows = sorted(union_batches([a, b]).collect(), key=lambda r: r["n"])
     assert [(r["n"], r["s"]) for r in rows] == [(1, "x"), (2, None)]
+
+
+def test_nomenclature_file_keeps_accents_and_line_numbers(spark, tmp_dir):
+    from cosecha.sources.nomenclature import read_nomenclature_file
+
+    # Made-up nomenclature lines for the test, written in Latin-1.
+    text = ("PARTIDA\tDESCRIP\tADVAL\n"
+            "0709200000\t- - Espárragos frescos\t6\t\n"
+            "\n"
+            "0810400000\tArándanos °\t0\n")
+    path = tmp_dir + "/nomenclature.txt"
+    with open(path, "w", encoding="latin-1") as fh:
+        fh.write(text)
+    lines = read_nomenclature_file(spark, path).orderBy("line_no").collect()
+    assert [r["line_no"] for r in lines] == [1, 2, 3, 4]
+    parsed = {r["line_no"]: r for r in curation.parse_nomenclature(
+        read_nomenclature_file(spark, path)).collect()}
+    assert parsed[2]["descrip"] == "- - Espárragos frescos"
+    assert parsed[4]["descrip"] == "Arándanos °"
+    assert parsed[3]["partida"] is None
