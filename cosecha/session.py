@@ -93,8 +93,9 @@ def bounded_join(big: DataFrame, small: DataFrame, on, how: str = "inner",
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable on executors (Python UDF and pandas stages).
 
-    The package is zipped once per session on the driver and added with ``addPyFile``,
-    which copies it to every executor; the session may be started from any directory.
+    The package is zipped once per application into a staging file on the driver and
+    added with ``addPyFile``; Spark serves that file to every executor, so no executor
+    reads a driver-local path. The session may be started from any directory.
     """
     sc = spark.sparkContext
     if sc.applicationId in _SHIPPED or spark.conf.get("cosecha.package.shipped", "false") == "true":
