@@ -15,11 +15,15 @@ from pyspark.sql import functions as F
 BUCKETS = 1024  # parts in which a source's documents are counted and ordered
 
 
+def text_size() -> Column:
+    """What a document takes of the mix: the bytes of its text and one separator."""
+    return F.coalesce(F.octet_length("text"), F.lit(0)) + 1
+
+
 def tempered_weights(docs: DataFrame, exponent: float = 0.7) -> DataFrame:
     """Target weights ``source, weight``: each source's bytes to the power of ``exponent``,
     which lifts small sources and holds back the largest."""
-    size = F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 1)
-    return docs.groupBy("source").agg(F.pow(size, F.lit(exponent)).alias("weight"))
+    return docs.groupBy("source").agg(F.pow(F.sum(text_size()), F.lit(exponent)).alias("weight"))
 
 
 def schedule(weights: DataFrame, period: int) -> DataFrame:
@@ -56,14 +60,14 @@ def mix_sources(docs: DataFrame, weights: DataFrame, size: Column | None = None,
     """All rows and columns of ``docs``, plus a struct ``mix``: ``block`` (number of the
     source's block in which the document begins), ``release``, ``due`` and ``slot``.
 
-    Sorting by ``mix.slot`` gives the mix. ``size`` (default: bytes of text, plus 1) measures
+    Sorting by ``mix.slot`` gives the mix. ``size`` (default: ``text_size()``) measures
     a document against ``block``. Within a source, documents come in the order of a hash of
     their id. No document is left out: sources without a weight get the smallest share, and
     once a source has run out, the others go on in their proportions. A null source is a
     source like others. ``weights`` has a row for each source, and there are at most some
     thousands of them.
     """
-    size = F.coalesce(F.octet_length("text"), F.lit(0)) + 1 if size is None else size
+    size = text_size() if size is None else size
     key = F.coalesce(F.concat(F.lit("="), F.col("source")), F.lit("-"))
     order = F.xxhash64("doc_id")
     rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), key.alias("source"),

@@ -85,4 +85,5 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
 def mixing_schedule(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's slot in a mix of sources that lifts small sources."""
     docs = _table(spark, base_dir, "documents")
-    return mixing.mix_sources(docs, mixing.tempered_weights(docs)).select("doc_id", "source", "mix.*")
+    sizes = docs.select("doc_id", "source", mixing.text_size().alias("size"))  # texts needn't move
+    return mixing.mix_sources(sizes, mixing.tempered_weights(docs), F.col("size")).select("doc_id", "source", "mix.*")
