@@ -10,7 +10,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
@@ -21,6 +21,8 @@ from cosecha.session import bounded_join, spread_groups
 
 DEFAULT_FRAC = 0.5
 DEFAULT_MAX_R = 0.05
+# A column whose range is a smaller share of its largest value is constant but for rounding.
+FLAT = 1e-9
 DEFAULT_ALPHA = 0.05
 # Smoothing fractions tried by the automatic trend search, in order.
 FRACTIONS = tuple(round(0.01 * i, 2) for i in range(1, 101))
@@ -57,6 +59,11 @@ def pearson_p_value(r: pd.Series, n: pd.Series) -> pd.Series:
                       for a, b in zip(r, n)], dtype="float64")
 
 
+def _varies(column: str) -> Column:
+    """Whether an aggregated column differs by more than rounding."""
+    return F.max(column) - F.min(column) > FLAT * F.max(F.abs(column))
+
+
 def trend_season_correlation(trend: DataFrame, patterns: DataFrame,
                              order: Sequence[str] = calendar.CANDIDATES) -> DataFrame:
     """Correlation of each series' trend with each of its seasonal patterns.
@@ -68,8 +75,9 @@ def trend_season_correlation(trend: DataFrame, patterns: DataFrame,
     joined = patterns.join(trend.select(*KEY, "ds", "trend"), [*KEY, "ds"])
     agg = joined.groupBy(*KEY, "granularity").agg(
         F.count(F.lit(1)).alias("n"), F.covar_pop("trend", "pattern").alias("cov"),
-        F.stddev_pop("trend").alias("st"), F.stddev_pop("pattern").alias("sp"))
-    r = F.when((F.col("st") > 0) & (F.col("sp") > 0),
+        F.stddev_pop("trend").alias("st"), F.stddev_pop("pattern").alias("sp"),
+        (_varies("trend") & _varies("pattern")).alias("varies"))
+    r = F.when(F.col("varies"),
                F.least(F.greatest(F.col("cov") / (F.col("st") * F.col("sp")), F.lit(-1.0)),
                        F.lit(1.0)))
     ordinal = F.array_position(F.array(*[F.lit(g) for g in order]), F.col("granularity"))
@@ -85,7 +93,7 @@ def _pick(trend: np.ndarray, patterns: np.ndarray) -> tuple[float | None, float
     best_r, best = None, -1.0
     for j in range(patterns.shape[1]):
         p = patterns[:, j]
-        if np.std(trend) > 0 and np.std(p) > 0:
+        if all(np.ptp(v) > FLAT * np.abs(v).max() for v in (trend, p)):
             r = float(np.clip(np.corrcoef(trend, p)[0, 1], -1.0, 1.0))
             if abs(r) > best:
                 best, best_r = abs(r), r
@@ -107,74 +115,18 @@ def _series_arrays(pdf: pd.DataFrame):
     return pdf, x, y, pats, width
 
 
-def search_chunks(series: DataFrame) -> int:
-    """How many parallel chunks to deal each series' fractions into: enough to give
-    every task slot work when there are fewer series than slots, else one."""
-    slots = series.sparkSession.sparkContext.defaultParallelism
-    n_series = series.select(*KEY).distinct().count()
-    return int(min(8, max(1, -(-2 * slots // max(n_series, 1)))))
-
-
 def auto_trend(series_with_patterns: DataFrame, max_r: float = DEFAULT_MAX_R,
-               alpha: float = DEFAULT_ALPHA, fractions: Sequence[float] = FRACTIONS,
-               chunks: int | None = None) -> DataFrame:
+               alpha: float = DEFAULT_ALPHA, fractions: Sequence[float] = FRACTIONS) -> DataFrame:
     """Smallest LOWESS fraction whose trend is nearly uncorrelated with the patterns.
 
     Input: one row per series day with ``y`` and ``patterns`` (array of the selected
     cycles' label means, in rank order). The search takes the first fraction, in order,
     whose most-correlated pattern has ``|r| < max_r`` and ``p / 2 < alpha``; otherwise, or
     without patterns, the last fraction. Returns per day ``trend`` plus the series'
-    ``frac``, ``r`` and ``p_value``.
-
-    With few series, the fractions of a series are dealt round-robin into ``chunks``
-    groups fitted in parallel tasks; each reports its first passing fraction and the
-    smallest of those is the answer of the in-order search; a second stage then fits the
-    trend at that fraction. With one chunk the search and the fit are one stage.
+    ``frac``, ``r`` and ``p_value``. Series are searched in parallel.
     """
     fractions = list(fractions)
-    if chunks is None:
-        chunks = search_chunks(series_with_patterns)
-    if chunks <= 1:
-        return _auto_trend_single(series_with_patterns, max_r, alpha, fractions)
-    chunked = series_with_patterns.withColumn(
-        "chunk", F.explode(F.array(*[F.lit(c) for c in range(chunks)])))
-
-    def scan(pdf: pd.DataFrame) -> pd.DataFrame:
-        chunk = int(pdf["chunk"].iat[0])
-        key = (pdf["heading"].iat[0], pdf["measure"].iat[0])
-        pdf, x, y, pats, width = _series_arrays(pdf)
-        found = None
-        if width > 0:
-            d3 = kernels.cubed_distances(x)
-            for frac in fractions[chunk::chunks]:
-                r, p = _pick(kernels.lowess(x, y, frac, dist3=d3), pats)
-                if _passes(r, p, max_r, alpha):
-                    found = frac
-                    break
-        return pd.DataFrame({"heading": [key[0]], "measure": [key[1]], "passing": [found]})
-
-    candidates = spread_groups(chunked, [*KEY, "chunk"]).groupBy(*KEY, "chunk").applyInPandas(
-        scan, "heading string, measure string, passing double")
-    chosen = candidates.groupBy(*KEY).agg(
-        F.coalesce(F.min("passing"), F.lit(float(fractions[-1]))).alias("frac"))
-    staged = series_with_patterns.join(chosen, KEY)
-
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        frac = float(pdf["frac"].iat[0])
-        pdf, x, y, pats, width = _series_arrays(pdf)
-        trend = kernels.lowess(x, y, frac)
-        r, p = _pick(trend, pats) if width > 0 else (None, None)
-        return pd.DataFrame({"heading": pdf["heading"], "measure": pdf["measure"],
-                             "ds": pdf["ds"], "y": y, "trend": trend, "frac": frac,
-                             "r": r, "p_value": p})
-
-    return spread_groups(staged, KEY).groupBy(*KEY).applyInPandas(
-        fit, "heading string, measure string, ds date, y double, trend double, "
-             "frac double, r double, p_value double")
-
 
-def _auto_trend_single(series_with_patterns: DataFrame, max_r: float, alpha: float,
-                       fractions: list[float]) -> DataFrame:
     def search(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf, x, y, pats, width = _series_arrays(pdf)
         chosen = fractions[-1]

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StringType, StructField, StructType
 
 from cosecha.functions import codes
+from cosecha.session import path_exists
 
 # Declared types of the fact table's numeric columns and the longest country code it holds.
 NET_WEIGHT_TYPE = "decimal(14,3)"
@@ -134,5 +135,8 @@ def write_fact(current: DataFrame, out_dir: str,
 
 
 def read_fact(spark, out_dir: str) -> DataFrame:
-    """Read the fact table written by :func:`write_fact`."""
-    return spark.read.schema(FACT_SCHEMA).parquet(f"{out_dir}/status=fact")
+    """Read the fact table written by :func:`write_fact`; empty if it holds no fact row."""
+    path = f"{out_dir}/status=fact"
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], FACT_SCHEMA)
+    return spark.read.schema(FACT_SCHEMA).parquet(path)

@@ -87,8 +87,10 @@ def permutation_test(labels: np.ndarray, y: np.ndarray, resamples: int, seed: in
     ``p = (1 + #(resampled >= observed)) / (resamples + 1)``.
     """
     n_labels = int(labels.max()) + 1 if len(labels) else 0
+    if n_labels < 2:
+        return 0.0, 1.0
     lo, hi = float(np.min(y)), float(np.max(y))
-    if n_labels < 2 or not hi > lo:
+    if not hi > lo:
         return 0.0, 1.0
     bins = bin_ids(y, lo, hi)
     observed = float(max_js_distance(label_probabilities(labels, bins, n_labels)))
@@ -121,54 +123,33 @@ def lstsq_min_norm(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, float, int
     return coef, float(resid @ resid), int(rank)
 
 
-# --- Student t distribution (regularised incomplete beta by continued fraction) ----------
-
-def _betacf(a: float, b: float, x: float) -> float:
-    tiny = 1e-300
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = 1.0 / (d if abs(d) > tiny else tiny)
-    h = d
-    for m in range(1, 400):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < 1e-15:
-            break
-    return h
-
+# --- Student t distribution ---------------------------------------------------------------
 
-def betainc(a: float, b: float, x: float) -> float:
-    """Regularised incomplete beta function ``I_x(a, b)``."""
-    if x <= 0.0:
-        return 0.0
-    if x >= 1.0:
-        return 1.0
-    ln_front = (math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b)
-                + a * math.log(x) + b * math.log1p(-x))
-    if x < (a + 1.0) / (a + b + 2.0):
-        return math.exp(ln_front) * _betacf(a, b, x) / a
-    return 1.0 - math.exp(ln_front) * _betacf(b, a, 1.0 - x) / b
+_NODES, _WEIGHTS = np.polynomial.legendre.leggauss(60)
 
 
 def t_two_sided_p(t: float, df: float) -> float:
-    """Two-sided p-value of a Student t statistic with ``df`` degrees of freedom."""
+    """Two-sided p-value of a Student t statistic with ``df`` degrees of freedom.
+
+    With ``t = sqrt(df) * tan(a)`` the density becomes ``cos(a) ** (df - 1)``, whose tail is
+    integrated by Gauss-Legendre quadrature in pieces over which it falls by a fixed factor.
+    """
     if math.isnan(t) or df <= 0:
         return float("nan")
-    if math.isinf(t):
-        return 0.0
-    return betainc(df / 2.0, 0.5, df / (df + t * t))
+    start, power = math.atan2(abs(t), math.sqrt(df)), df - 1.0
+    whole = math.sqrt(math.pi) * math.exp(math.lgamma(df / 2) - math.lgamma((df + 1) / 2)) / 2
+    area, end = 0.0, math.pi / 2
+    while start < end - 1e-15:
+        stop = min(end, math.acos(math.cos(start) * math.exp(-4 / power)) if power > 0 else end)
+        if end - stop < 1e-3 * (end - start):
+            stop = end
+        angles = start + (stop - start) * (_NODES + 1) / 2
+        piece = float(_WEIGHTS @ np.maximum(np.cos(angles), 0.0) ** power) * (stop - start) / 2
+        area += piece
+        if piece <= 1e-17 * area:
+            break
+        start = stop
+    return min(area / whole, 1.0)
 
 
 def t_quantile(prob: float, df: float) -> float:
@@ -306,13 +287,16 @@ def yeo_johnson_llf(x: np.ndarray, lam: float) -> float:
 
 
 def yeo_johnson_fit(x: np.ndarray, lo: float = -8.0, hi: float = 10.0) -> float:
-    """Maximum-likelihood lambda: a coarse grid over ``[lo, hi]``, then golden-section
-    refinement around the best grid point."""
+    """Maximum-likelihood lambda: a coarse grid over ``[lo, hi]``, widened while the best
+    point lies on its edge, then golden-section refinement around that point."""
     if len(x) < 2 or not np.var(x) > 0:
         return 1.0
     grid = np.arange(lo, hi + 1e-9, 0.25)
     vals = [yeo_johnson_llf(x, g) for g in grid]
     best = int(np.argmax(vals))
+    if best in (0, len(grid) - 1) and hi - lo < 500:
+        width = hi - lo
+        return yeo_johnson_fit(x, lo - width * (best == 0), hi + width * (best > 0))
     a = grid[max(best - 1, 0)]
     b = grid[min(best + 1, len(grid) - 1)]
     g = (math.sqrt(5) - 1) / 2
@@ -328,31 +312,3 @@ def yeo_johnson_fit(x: np.ndarray, lo: float = -8.0, hi: float = 10.0) -> float:
             d = a + g * (b - a)
             fd = yeo_johnson_llf(x, d)
     return (a + b) / 2
-
-
-def yeo_johnson_inverse(z: np.ndarray, lam: float) -> tuple[np.ndarray, np.ndarray]:
-    """Inverse Yeo-Johnson transform; also returns where the inverse is undefined
-    (the power base would be negative)."""
-    out = np.full_like(z, np.nan, dtype=float)
-    bad = np.zeros(len(z), dtype=bool)
-    pos = z >= 0
-    if abs(lam) < 1e-12:
-        out[pos] = np.expm1(z[pos])
-    else:
-        base = z[pos] * lam + 1
-        ok = base > 0
-        vals = np.full(base.shape, np.nan)
-        vals[ok] = np.power(base[ok], 1 / lam) - 1
-        out[pos] = vals
-        bad[np.flatnonzero(pos)[~ok]] = True
-    neg = ~pos
-    if abs(lam - 2) < 1e-12:
-        out[neg] = -np.expm1(-z[neg])
-    else:
-        base = 1 - (2 - lam) * z[neg]
-        ok = base > 0
-        vals = np.full(base.shape, np.nan)
-        vals[ok] = 1 - np.power(base[ok], 1 / (2 - lam))
-        out[neg] = vals
-        bad[np.flatnonzero(neg)[~ok]] = True
-    return out, bad

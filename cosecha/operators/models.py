@@ -264,11 +264,6 @@ def changepoint_trend(t_train, y_train, t_test, x_train=None, x_test=None, yearl
             cols += [x[:, j] for j in range(x.shape[1])]
         return np.column_stack(cols)
 
-    if x_train is not None and x_train.shape[1]:
-        mu, sd = x_train.mean(axis=0), x_train.std(axis=0)
-        sd = np.where(sd > 0, sd, 1.0)
-        x_train = (x_train - mu) / sd
-        x_test = (x_test - mu) / sd
     a = design(s_train, t_train, x_train)
     b = design(s_test, t_test, x_test)
     k_cp = len(cps)

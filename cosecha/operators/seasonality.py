@@ -277,14 +277,16 @@ def seasonal_backfit(labelled: DataFrame, granularities: Sequence[str] = BACKFIT
 
 def residual_moments(backfit: DataFrame) -> DataFrame:
     """Mean, population standard deviation and excess kurtosis of each series' residual
-    (counted once per day)."""
-    first = backfit.groupBy(*KEY, "ds").agg(F.first("residual").alias("e"))
+    (counted once per day). The kurtosis is null for a residual that is constant but for
+    rounding."""
+    size = F.abs("residual") + F.abs("pattern")
+    first = backfit.groupBy(*KEY, "ds").agg(F.first("residual").alias("e"), F.max(size).alias("size"))
     agg = first.groupBy(*KEY).agg(
         F.count(F.lit(1)).alias("n"), F.avg("e").alias("mean"),
-        F.stddev_pop("e").alias("std"), F.var_pop("e").alias("var"),
+        F.stddev_pop("e").alias("std"), F.max("size").alias("size"),
         F.kurtosis("e").alias("k"))
     return agg.select(*KEY, "n", "mean", "std",
-                      F.when(F.col("var") > 0, F.col("k")).alias("kurtosis"))
+                      F.when(F.col("std") > 1e-12 * F.col("size"), F.col("k")).alias("kurtosis"))
 
 
 def seasonal_regression(patterns: DataFrame, series: DataFrame,

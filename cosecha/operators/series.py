@@ -177,18 +177,19 @@ def autocorrelation(series: DataFrame, lags: int = 31, z: float = Z_975,
     ``m``; null for a constant series. ``band_k = z * sqrt((1 + 2 * sum_{0<j<k} acf_j^2) / n)``
     and 0 at lag 0. All lag products come from one window pass per series.
     """
-    w = by_series()
+    w, whole = by_series(), Window.partitionBy(*KEY)
     centred = series.select(
-        *KEY, "ds", (F.col(value) - F.avg(value).over(Window.partitionBy(*KEY))).alias("d"))
+        *KEY, "ds", (F.col(value) - F.avg(value).over(whole)).alias("d"),
+        (F.max(value).over(whole) > F.min(value).over(whole)).alias("varies"))
     products = centred.select(
-        *KEY, *[(F.col("d") * F.lag("d", k).over(w)).alias(f"p{k}") for k in range(lags + 1)])
+        *KEY, "varies", *[(F.col("d") * F.lag("d", k).over(w)).alias(f"p{k}") for k in range(lags + 1)])
     sums = products.groupBy(*KEY).agg(
-        F.count(F.lit(1)).alias("n"), *[F.sum(f"p{k}").alias(f"s{k}") for k in range(lags + 1)])
-    long = sums.select(*KEY, "n", "s0", F.explode(F.array(*[
+        F.count(F.lit(1)).alias("n"), F.first("varies").alias("varies"), *[F.sum(f"p{k}").alias(f"s{k}") for k in range(lags + 1)])
+    long = sums.select(*KEY, "n", "s0", "varies", F.explode(F.array(*[
         F.struct(F.lit(k).alias("lag"), F.col(f"s{k}").alias("s")) for k in range(lags + 1)
     ])).alias("l")).where(F.col("l.lag") < F.col("n"))
     acf = long.select(*KEY, "n", F.col("l.lag").alias("lag"),
-                      F.when(F.col("s0") != 0, F.col("l.s") / F.col("s0")).alias("acf"))
+                      F.when(F.col("varies") & (F.col("s0") != 0), F.col("l.s") / F.col("s0")).alias("acf"))
     lw = Window.partitionBy(*KEY).orderBy("lag").rowsBetween(Window.unboundedPreceding, -1)
     sq = F.sum(F.when(F.col("lag") > 0, F.col("acf") * F.col("acf"))).over(lw)
     nulls_before = F.sum(F.when((F.col("lag") > 0) & F.col("acf").isNull(), 1).otherwise(0)).over(lw)

@@ -75,15 +75,23 @@ def build_heading_candidates(spark: SparkSession, base_dir: str, out_dir: str |
     return sheets.read_curation_sheet(spark, out_dir)
 
 
-def import_heading_dimension(spark: SparkSession, base_dir: str,
-                             out_dir: str | None = None) -> DataFrame:
+def import_heading_dimension(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                             sheet_path: str | None = None) -> DataFrame:
     """Conform the curated sheet into the heading dimension, quarantining rows that break
-    the key or the description length; both are written and the dimension is returned."""
+    the key or the description length; both are written and the dimension is returned.
+
+    ``sheet_path`` names the multi-line CSV sheet as edited; without it the sheet comes from
+    the table ``curation_sheet``. The rows loaded and quarantined are logged.
+    """
     out_dir = out_dir or work_path(spark, "dimension")
-    dim, quarantine = curation.conform_dimension(tables.curation_sheet(spark, base_dir))
+    dim, quarantine = curation.conform_dimension(
+        tables.curation_sheet(spark, base_dir) if sheet_path is None
+        else sheets.read_curation_sheet(spark, sheet_path))
     dim.write.mode("overwrite").parquet(f"{out_dir}/dimension")
     quarantine.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
     written = spark.read.schema(dim.schema).parquet(f"{out_dir}/dimension")
+    log.info("heading dimension: %d rows loaded, %d quarantined", written.count(),
+             spark.read.schema(quarantine.schema).parquet(f"{out_dir}/quarantine").count())
     return written
 
 

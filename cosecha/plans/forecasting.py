@@ -108,7 +108,7 @@ def _params_key(params: Mapping[str, dict] | None) -> tuple:
     return tuple(sorted((m, tuple(sorted(p.items()))) for m, p in (params or {}).items()))
 
 
-def stored_shifted_forecasts(spark: SparkSession, base_dir: str, fit_on: str = "all",
+def stored_shifted_forecasts(spark: SparkSession, base_dir: str, fit_on: str = "train",
                              params: Mapping[str, dict] | None = None) -> DataFrame:
     """Forecasts of the five shifted models on every series and horizon, fitted once per
     input version, regressor fit and model parameters within an application."""
@@ -117,17 +117,22 @@ def stored_shifted_forecasts(spark: SparkSession, base_dir: str, fit_on: str = "
         fc.supervised_pairs(feature_table(spark, base_dir, fit_on)), list(fc.SHIFTED), params))
 
 
-def stored_unshifted_forecasts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Forecasts of the two unshifted changepoint models, fitted once per input version."""
-    key = (base_dir, common.input_version(spark, base_dir))
+def stored_unshifted_forecasts(spark: SparkSession, base_dir: str, fit_on: str = "train") -> DataFrame:
+    """Forecasts of the two unshifted changepoint models, fitted once per input version and
+    regressor fit."""
+    key = (base_dir, common.input_version(spark, base_dir), fit_on)
     return stored(spark, "unshifted_forecasts", key, lambda: fc.unshifted_forecasts(
-        feature_table(spark, base_dir), list(fc.UNSHIFTED)))
+        feature_table(spark, base_dir, fit_on), list(fc.UNSHIFTED)))
 
 
 def backtest_multi_step(spark: SparkSession, base_dir: str, out_dir: str | None = None,
-                        params: Mapping[str, dict] | None = None) -> DataFrame:
-    """Five shifted models on every series at 30, 60 and 90 days; stored error metrics."""
-    forecasts = stored_shifted_forecasts(spark, base_dir, params=params)
+                        params: Mapping[str, dict] | None = None, fit_on: str = "train") -> DataFrame:
+    """Five shifted models on every series at 30, 60 and 90 days; stored error metrics.
+
+    Regressors are fitted on training days, so no test value reaches them;
+    ``fit_on="all"`` fits them on all days.
+    """
+    forecasts = stored_shifted_forecasts(spark, base_dir, fit_on, params)
     return store_metrics(spark, fc.forecast_metrics(forecasts), out_dir)
 
 
@@ -135,14 +140,17 @@ def backtest_multi_step_train_fit(spark: SparkSession, base_dir: str,
                                   out_dir: str | None = None,
                                   params: Mapping[str, dict] | None = None) -> DataFrame:
     """The five shifted models at 30, 60 and 90 days with regressors fitted on training
-    days only, so test-span values never reach the features; stored error metrics."""
-    forecasts = stored_shifted_forecasts(spark, base_dir, fit_on="train", params=params)
-    return store_metrics(spark, fc.forecast_metrics(forecasts), out_dir)
+    days only, whatever the default; stored error metrics."""
+    return backtest_multi_step(spark, base_dir, out_dir, params, fit_on="train")
 
 
-def backtest_unshifted(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The two changepoint trend models without shift on an 80/20 split; stored metrics."""
-    forecasts = stored_unshifted_forecasts(spark, base_dir)
+def backtest_unshifted(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                       fit_on: str = "train") -> DataFrame:
+    """The two changepoint trend models without shift on an 80/20 split; stored metrics.
+
+    Regressors are fitted on training days unless ``fit_on="all"``.
+    """
+    forecasts = stored_unshifted_forecasts(spark, base_dir, fit_on)
     return store_metrics(spark, fc.forecast_metrics(forecasts), out_dir)
 
 

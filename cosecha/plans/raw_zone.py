@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cosecha.functions import dates
+from cosecha.functions import codes, dates
 from cosecha.operators import profiling, raw
 from cosecha.plans import common
 from cosecha.plans.common import BATCH_END_SQL, CURRENT_ROWS_CTE, DATE8_SQL, PAD_SQL
@@ -60,6 +60,18 @@ def value_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return profiling.value_counts(common.current_raw(spark, base_dir))
 
 
+def heading_count_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many in-scope product codes have how many current shipments, in bins of 50,000,
+    of 1,000 (codes under 50,000) and of 50 (codes under 1,000)."""
+    rows = common.current_raw(spark, base_dir, codes.chapter_predicate("part_nandi"))
+    counts = rows.groupBy(codes.normalize_code("part_nandi").alias("heading")).agg(F.count("*").alias("n"))
+    views = F.array(*(F.struct(F.lit(w).alias("width"), F.lit(below).alias("below"))
+                      for w, below in ((50_000, None), (1_000, 50_000), (50, 1_000))))
+    binned = counts.select("n", F.explode(views).alias("v")).where(F.col("v.below").isNull() | (F.col("n") < F.col("v.below")))
+    return binned.groupBy(F.col("v.width").alias("width"), (F.col("n") - F.col("n") % F.col("v.width")).alias("bin_start")).agg(
+        F.count("*").alias("headings"))
+
+
 def value_histogram(spark: SparkSession, base_dir: str, column: str = "vpesnet",
                     width: float = 100, limit: float | None = 5000) -> DataFrame:
     """Fixed-width histogram of a raw numeric column with shares of all rows."""
@@ -216,3 +228,10 @@ ends AS (SELECT DISTINCT batch_week, """ + BATCH_END_SQL.format(c="batch_week")
          FROM current_rows),
 top AS (SELECT batch_week FROM ends ORDER BY e DESC NULLS LAST, batch_week DESC LIMIT 1)
 SELECT """ + RAW_COLUMNS_SQL + """ FROM current_rows WHERE batch_week IN (SELECT batch_week FROM top)"""
+
+HEADING_COUNT_HISTOGRAM_SQL = "WITH " + common.CURRENT_ROWS_CTE + """,
+headings AS (SELECT """ + common.PAD_SQL.format(c="part_nandi") + """ AS heading, count(*) AS n FROM current_rows GROUP BY 1),
+scoped AS (SELECT n FROM headings WHERE heading LIKE '07%' OR heading LIKE '08%'),
+views AS (SELECT 50000 AS width, n FROM scoped UNION ALL SELECT 1000, n FROM scoped WHERE n < 50000
+          UNION ALL SELECT 50, n FROM scoped WHERE n < 1000)
+SELECT CAST(width AS INTEGER) AS width, n // width * width AS bin_start, count(*) AS headings FROM views GROUP BY 1, 2"""

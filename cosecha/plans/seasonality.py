@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from cosecha.functions import calendar
+from cosecha.operators import decomposition as dec
 from cosecha.operators import seasonality as seas
+from cosecha.operators import series as series_ops
+from cosecha.operators.series import KEY
 from cosecha.plans import common
-from cosecha.session import stored
+from cosecha.session import materialize, stored
 
 
 def labelled_series(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -92,6 +96,25 @@ def seasonal_backfit(spark: SparkSession, base_dir: str, rounds: int = 10) -> Da
     return seas.seasonal_backfit(labelled_series(spark, base_dir), rounds=rounds)
 
 
+def residual_autocorrelation(spark: SparkSession, base_dir: str, frac: float = 0.5) -> DataFrame:
+    """Autocorrelation of every series' back-fitted residual (``form`` is ``residual``), and
+    of that residual less its own trend (``detrended``). Both are null if nothing but
+    rounding is left."""
+    daily = common.stored_daily(spark, base_dir)
+    size = daily.groupBy(*KEY).agg(F.max(F.abs("y")).alias("size"))
+    rest = seas.seasonal_backfit(seas.calendar_labels(daily)).groupBy(*KEY, "ds").agg(F.first("residual").alias("y"))
+    rest = materialize(rest, spark, "residuals")
+    whole = Window.partitionBy(*KEY)
+    out = []
+    for form, values in (("residual", rest), ("detrended", dec.lowess_trend(rest, frac).withColumn("y", F.col("y") - F.col("trend")))):
+        spread = F.max("y").over(whole) - F.min("y").over(whole)
+        flat = values.select(*KEY, "ds", "y", spread.alias("spread")).join(size, KEY).withColumn(
+            "y", F.when(F.col("spread") > 1e-9 * F.col("size"), F.col("y")).otherwise(0.0))
+        found = series_ops.autocorrelation(flat)
+        out.append(found.select(*KEY, F.lit(form).alias("form"), "lag", "acf", F.when(F.col("acf").isNotNull(), F.col("band")).alias("band")))
+    return out[0].unionByName(out[1])
+
+
 def residual_moments(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean, standard deviation and excess kurtosis of each back-fitted residual."""
     return seas.residual_moments(seas.seasonal_backfit(labelled_series(spark, base_dir)))

@@ -56,16 +56,34 @@ def weekly_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
     return series_ops.weekly_rollup(common.analysis_sandbox(spark, base_dir))
 
 
-def keyword_series(spark: SparkSession, base_dir: str, pattern: str = DEFAULT_KEYWORD,
-                   since: dt.date = DEFAULT_KEYWORD_SINCE) -> DataFrame:
-    """Weekly volume and price of fact shipments whose description matches ``pattern``
-    (a case-sensitive regular expression), boarded on or after ``since``."""
+def _keyword_rows(spark: SparkSession, base_dir: str, pattern: str, since: dt.date) -> DataFrame:
     fact = common.fact(spark, base_dir)
     boarding = dates.parse_yyyymmdd("boarding_date")
-    kept = fact.where(F.col("description").rlike(pattern)).select(
+    return fact.where(F.col("description").rlike(pattern)).select(
         boarding.alias("boarding_date"), "net_weight", "value_usd").where(
         F.col("boarding_date") >= F.lit(since))
-    return series_ops.weekly_rollup(kept, keys=())
+
+
+def keyword_series(spark: SparkSession, base_dir: str, pattern: str = DEFAULT_KEYWORD,
+                   since: dt.date = DEFAULT_KEYWORD_SINCE) -> DataFrame:
+    """Weekly volume and price of fact shipments whose description matches ``pattern``
+    (a case-sensitive regular expression), boarded on or after ``since``."""
+    return series_ops.weekly_rollup(_keyword_rows(spark, base_dir, pattern, since), keys=())
+
+
+def keyword_daily_series(spark: SparkSession, base_dir: str, pattern: str = DEFAULT_KEYWORD,
+                         since: dt.date = DEFAULT_KEYWORD_SINCE) -> DataFrame:
+    """Daily volume and mean price of the shipments of ``keyword_series``. The column
+    ``usd_kg_inlier`` leaves out days outside the interquartile fences of all days."""
+    price = F.col("value_usd").cast("double") / F.col("net_weight").cast("double")
+    days = _keyword_rows(spark, base_dir, pattern, since).groupBy(F.col("boarding_date").alias("ds")).agg(
+        F.count("*").alias("shipments"), F.coalesce(F.sum("net_weight").cast("double"), F.lit(0.0)).alias("net_weight"),
+        F.avg(F.when(F.col("net_weight") > 0, price)).alias("usd_kg"))
+    fences = days.agg(F.percentile("usd_kg", F.array(F.lit(0.25), F.lit(0.75))).alias("q")).select(
+        (F.col("q")[0] - 1.5 * (F.col("q")[1] - F.col("q")[0])).alias("low"),
+        (F.col("q")[1] + 1.5 * (F.col("q")[1] - F.col("q")[0])).alias("high")).first()
+    inside = (F.col("usd_kg") > F.lit(fences["low"])) & (F.col("usd_kg") < F.lit(fences["high"]))
+    return days.withColumn("usd_kg_inlier", F.when(inside, F.col("usd_kg")))
 
 
 def shipment_unit_price(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -179,6 +197,15 @@ SELECT k.week_end, coalesce(w.shipments, 0) AS shipments, coalesce(w.net_weight,
        w.usd_kg
 FROM weeks k LEFT JOIN w ON k.week_end = w.week_end"""
 
+KEYWORD_DAILY_SERIES_SQL = KEYWORD_SERIES_SQL.split("w AS (")[0] + """days AS (
+    SELECT d AS ds, count(*) AS shipments, coalesce(CAST(sum(net_weight) AS DOUBLE), 0) AS net_weight,
+           avg(CASE WHEN net_weight > 0 THEN CAST(value_usd AS DOUBLE) / CAST(net_weight AS DOUBLE) END) AS usd_kg
+    FROM k2 GROUP BY 1
+),
+q AS (SELECT quantile_cont(usd_kg, 0.25) AS q1, quantile_cont(usd_kg, 0.75) AS q3 FROM days)
+SELECT days.*, CASE WHEN usd_kg > q1 - 1.5 * (q3 - q1) AND usd_kg < q3 + 1.5 * (q3 - q1) THEN usd_kg END AS usd_kg_inlier
+FROM days, q"""
+
 SHIPMENT_UNIT_PRICE_SQL = _SANDBOX + """
 SELECT heading, boarding_date, net_weight, value_usd,
        round_even(CAST(value_usd AS DOUBLE) / CAST(net_weight AS DOUBLE) * 1000, 0) / 1000 AS usd_kg

@@ -6,17 +6,14 @@ import os
 import tempfile
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Applications that already received the package archive.
 _SHIPPED: set[str] = set()
 
-# Largest join side shipped to every task as a broadcast: by estimated bytes (checked
-# without running a job) or, when the estimate is larger, by exact row count.
+# Largest join side shipped to every task as a broadcast.
 BROADCAST_BYTE_LIMIT = 32 * 1024 * 1024
-BROADCAST_ROW_LIMIT = 2_000_000
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -55,35 +52,34 @@ def materialize(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def estimated_bytes(df: DataFrame) -> int | None:
-    """The optimizer's size estimate of ``df`` in bytes, or None when unavailable.
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists on any file system that Spark reads."""
+    hpath, fs = _fs_path(spark, path)
+    return bool(fs.exists(hpath))
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of ``df`` in bytes.
 
     Without cost-based statistics the estimate of a filter, projection or grouped
     aggregate never assumes fewer rows than its input, so it bounds the true size.
     """
-    try:
-        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
-    except Exception:
-        return None
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def bounded_join(big: DataFrame, small: DataFrame, on, how: str = "inner",
-                 limit: int = BROADCAST_ROW_LIMIT,
                  byte_limit: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
     """Join ``big`` with a side expected to be small (a dimension or an aggregate).
 
-    The small side is broadcast only when its size is proven small: first by the
-    optimizer's estimate (no job needed), else by persisting and counting it exactly.
-    Beyond ``limit`` rows the join is left to a shuffle join, which adaptive execution can
-    still convert or split for skew at run time.
+    The small side is broadcast only when its size is proven small: by the optimizer's
+    estimate or, when that is larger, by the size of the side once written to the shared
+    folder. Nothing stays cached, so a later call sees rows that landed meanwhile. Beyond
+    ``byte_limit`` the join is left to a shuffle join, which adaptive execution can still
+    convert or split for skew at run time.
     """
-    est = estimated_bytes(small)
-    if est is not None and est <= byte_limit:
-        side = F.broadcast(small)
-    else:
-        small = small.persist(StorageLevel.MEMORY_AND_DISK)
-        side = F.broadcast(small) if small.count() <= limit else small
-    joined = big.join(side, on, how)
+    if estimated_bytes(small) > byte_limit:
+        small = materialize(small, big.sparkSession, "join-side")
+    joined = big.join(F.broadcast(small) if estimated_bytes(small) <= byte_limit else small, on, how)
     if how in ("left_semi", "semi", "leftsemi", "left_anti", "anti", "leftanti"):
         # Keep the big side's column order (a join on names moves the keys first).
         joined = joined.select(*big.columns)

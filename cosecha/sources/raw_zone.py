@@ -8,14 +8,12 @@ landing, or landing batches in any order, gives the same zone.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from cosecha.operators import raw as raw_ops
-from cosecha.session import bounded_join
+from cosecha.session import bounded_join, materialize, path_exists
 from cosecha.sources.tables import EXPORT_RECORDS, LOAD_LOG, RAW_COLUMN_NAMES
 
 ZONE_SCHEMA = StructType(list(EXPORT_RECORDS.fields) + [
@@ -26,13 +24,6 @@ ZONE_COLUMNS = [f.name for f in ZONE_SCHEMA.fields]
 PARTITIONS = ("batch_end", "batch_week")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
-
-
 def read_zone(spark: SparkSession, zone_dir: str) -> DataFrame:
     """Read the raw zone with its declared schema (codes stay text)."""
     return (spark.read.schema(ZONE_SCHEMA).option("basePath", zone_dir)
@@ -41,7 +32,7 @@ def read_zone(spark: SparkSession, zone_dir: str) -> DataFrame:
 
 def zone_loads(spark: SparkSession, zone_dir: str) -> DataFrame:
     """The load held for each batch in the zone: ``(batch_week, load_date)``."""
-    if not _exists(spark, zone_dir):
+    if not path_exists(spark, zone_dir):
         return spark.createDataFrame([], "batch_week string, load_date string")
     return raw_ops.current_loads(read_zone(spark, zone_dir).select("batch_week", "load_date"))
 
@@ -55,8 +46,9 @@ def land_batches(raw: DataFrame, zone_dir: str, load_log_dir: str | None = None,
     date within each batch so date filters can skip row groups. Each batch is split over
     ``ceil(rows / rows_per_file)`` write tasks, so a batch holding a large share of all
     rows is spread accordingly instead of landing on one task. One load-log row per
-    landed batch is appended under
-    ``load_log_dir``. The report has ``(batch_week, load_date, batch_end, rows,
+    batch held is appended under
+    ``load_log_dir`` unless the log has it, so a landing that broke off is logged by the
+    next one. The report is stored before the zone changes. It has ``(batch_week, load_date, batch_end, rows,
     bad_dates)`` for every landed batch.
     """
     spark = raw.sparkSession
@@ -65,13 +57,15 @@ def land_batches(raw: DataFrame, zone_dir: str, load_log_dir: str | None = None,
     newer = incoming.join(held, "batch_week", "left").where(
         F.col("held").isNull() | (F.col("load_date") > F.col("held"))).select(
         "batch_week", "load_date")
+    newer = materialize(newer, spark, "newer-loads")  # the zone it is compared with changes below
     rows = bounded_join(raw, newer, ["batch_week", "load_date"], "left_semi")
     staged = raw_ops.with_parsed_dates(rows).select(*ZONE_COLUMNS)
     report = staged.groupBy("batch_week", "load_date", "batch_end").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("boarding").isNull()).alias("bad_dates"))
-    report = report.persist()
+    report = materialize(report, spark, "landing-report")
     if report.isEmpty():
+        _log_loads(spark, zone_dir, load_log_dir, context)
         return report
     files = report.select("batch_week", F.ceil(F.col("rows") / F.lit(rows_per_file))
                           .cast("long").alias("files"))
@@ -82,13 +76,22 @@ def land_batches(raw: DataFrame, zone_dir: str, load_log_dir: str | None = None,
      .sortWithinPartitions(*PARTITIONS, "femb")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*PARTITIONS).parquet(zone_dir))
-    if load_log_dir:
-        entries = report.select(
-            F.concat(F.lit("x"), "batch_week", F.lit(".parquet")).alias("filename"),
-            F.lit(context).alias("context"),
-            F.to_date("load_date", "yyyyMMdd").alias("date"),
-            F.lit(zone_dir).alias("folder"))
-        entries.select([f.name for f in LOAD_LOG.fields]).write.mode("append").parquet(
-            os.path.join(load_log_dir))
+    _log_loads(spark, zone_dir, load_log_dir, context)
     return report
 
+
+def _log_loads(spark: SparkSession, zone_dir: str, load_log_dir: str | None, context: str) -> None:
+    """Append a load-log row for every load in the zone that the log lacks."""
+    if not load_log_dir:
+        return
+    entries = zone_loads(spark, zone_dir).select(
+        F.concat(F.lit("x"), "batch_week", F.lit(".parquet")).alias("filename"),
+        F.lit(context).alias("context"),
+        F.to_date("load_date", "yyyyMMdd").alias("date"),
+        F.lit(zone_dir).alias("folder"))
+    if path_exists(spark, load_log_dir):
+        logged = spark.read.schema(LOAD_LOG).parquet(load_log_dir).select("filename", "date")
+        entries = entries.join(logged, ["filename", "date"], "left_anti")
+    entries = materialize(entries.select([f.name for f in LOAD_LOG.fields]), spark, "load-log")
+    if not entries.isEmpty():
+        entries.write.mode("append").parquet(load_log_dir)

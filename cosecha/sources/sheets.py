@@ -9,7 +9,9 @@ from cosecha.sources.tables import CURATION_SHEET
 # CSV dialect of the sheets: header line, double quotes around text, quotes doubled
 # inside text, and quoted fields may span lines.
 CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true",
-               "encoding": "UTF-8"}
+               "encoding": "UTF-8",
+               # Outer spaces belong to the text.
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def write_sheet(df: DataFrame, path: str) -> None:

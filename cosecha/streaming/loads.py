@@ -4,11 +4,12 @@ Batch files arrive in a landing folder; each holds rows of one or more loads
 ``(batch_week, load_date)``. A stream with a declared schema picks up new files and every
 micro-batch is applied with ``foreachBatch``:
 
-* only the latest load of each batch is used, and only if it is newer than the load the
-  output already holds for that batch (read from a small manifest of processed loads);
-* output rows are written partitioned by ``(batch_week, load_date)`` with dynamic
-  partition overwrite, so a replayed micro-batch rewrites the same partitions;
-* the processed loads are then appended to the manifest.
+* only the latest load of each batch is used, and only if it is not older than the load
+  the output already holds for that batch (read from a small manifest of loads), so a load
+  may arrive in several files and micro-batches;
+* output rows are written partitioned by load and micro-batch with dynamic partition
+  overwrite, so a replayed micro-batch rewrites its own partitions and no others;
+* the loads are then appended to the manifest.
 
 Readers keep, per batch, the rows of the latest load in the manifest, so a re-loaded batch
 replaces its earlier load (even when the new load has no output rows) and a restart from
@@ -34,23 +35,17 @@ from pyspark.sql.types import (
 
 from cosecha.functions import dates
 from cosecha.operators import formatting, raw
-from cosecha.session import bounded_join
+from cosecha.session import bounded_join, path_exists
 from cosecha.sources.tables import EXPORT_RECORDS
 
 LOAD_KEYS = ["batch_week", "load_date"]
 MANIFEST_SCHEMA = "batch_week string, load_date string"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
-
-
 def latest_loads(spark: SparkSession, out_dir: str) -> DataFrame:
     """Latest processed load of each batch, from the output's manifest."""
     path = os.path.join(out_dir, "loads")
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], MANIFEST_SCHEMA)
     return raw.current_loads(spark.read.schema(MANIFEST_SCHEMA).parquet(path))
 
@@ -61,35 +56,38 @@ def read_output(spark: SparkSession, out_dir: str, schema: StructType,
     path = os.path.join(out_dir, part)
     full = StructType([f for f in schema.fields if f.name not in LOAD_KEYS]
                       + [StructField("batch_week", StringType()),
-                         StructField("load_date", StringType())])
-    if not _exists(spark, path):
-        return spark.createDataFrame([], full).drop("load_date")
+                         StructField("load_date", StringType()),
+                         StructField("micro_batch", LongType())])
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], full).drop("load_date", "micro_batch")
     data = spark.read.schema(full).option("basePath", path).parquet(path)
     kept = bounded_join(data, latest_loads(spark, out_dir), LOAD_KEYS, "left_semi")
     return kept.select(*[f.name for f in schema.fields])
 
 
-def apply_loads(batch: DataFrame, out_dir: str,
+def apply_loads(batch: DataFrame, micro_batch: int, out_dir: str,
                 outputs: Callable[[DataFrame], dict[str, DataFrame]]) -> None:
     """Apply one micro-batch of raw rows to a load-keyed output folder.
 
-    ``outputs`` maps the rows of the newly landed loads to named DataFrames, each with
+    ``outputs`` maps the rows of loads not replaced yet to named DataFrames, each with
     ``batch_week`` and ``load_date`` columns; each is written under ``out_dir/<name>``.
     """
     spark = batch.sparkSession
     incoming = raw.current_loads(batch)
     held = latest_loads(spark, out_dir).withColumnRenamed("load_date", "held")
     newer = (incoming.join(held, "batch_week", "left")
-             .where(F.col("held").isNull() | (F.col("load_date") > F.col("held")))
+             .where(F.col("held").isNull() | (F.col("load_date") >= F.col("held")))
              .select(*LOAD_KEYS)).persist()
     if newer.isEmpty():
         newer.unpersist()
         return
-    rows = bounded_join(batch, newer, LOAD_KEYS, "left_semi")
+    rows = bounded_join(batch, newer, LOAD_KEYS, "left_semi").persist()  # read once for all outputs
     for name, df in outputs(rows).items():
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*LOAD_KEYS).parquet(os.path.join(out_dir, name)))
+        (df.withColumn("micro_batch", F.lit(micro_batch).cast("long"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*LOAD_KEYS, "micro_batch").parquet(os.path.join(out_dir, name)))
     newer.write.mode("append").parquet(os.path.join(out_dir, "loads"))
+    rows.unpersist()
     newer.unpersist()
 
 
@@ -107,7 +105,7 @@ def run_load_stream(spark: SparkSession, landing_dir: str, out_dir: str, checkpo
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     stream = reader.parquet(landing_dir)
     query = (stream.writeStream
-             .foreachBatch(lambda df, _epoch: apply_loads(df, out_dir, outputs))
+             .foreachBatch(lambda df, number: apply_loads(df, number, out_dir, outputs))
              .option("checkpointLocation", checkpoint_dir)
              .trigger(availableNow=True)
              .start())

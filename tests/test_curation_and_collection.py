@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cosecha.operators import curation
 from cosecha.plans import collection
 from cosecha.plans import curation as curation_jobs
-from cosecha.sources import sheets
+from cosecha.sources import sheets, tables
 from tests.oracle import assert_matches
 
 CASES = [
@@ -130,3 +130,13 @@ def test_nomenclature_file_keeps_accents_and_line_numbers(spark, tmp_dir):
     assert parsed[2]["descrip"] == "- - Espárragos frescos"
     assert parsed[4]["descrip"] == "Arándanos °"
     assert parsed[3]["partida"] is None
+
+
+def test_edited_csv_sheet_gives_the_same_dimension(spark, sf001, tmp_dir):
+    sheet = tables.curation_sheet(spark, sf001)
+    # A made-up row whose label keeps its outer spaces, a line break and quotes.
+    odd = spark.createDataFrame([("701", "m", '  a "b"\n c ', None)], sheet.schema)
+    sheets.write_sheet(sheet.unionByName(odd), tmp_dir)
+    got = {tuple(r) for r in curation_jobs.import_heading_dimension(spark, sf001, sheet_path=tmp_dir).collect()}
+    want = {tuple(r) for r in curation_jobs.import_heading_dimension(spark, sf001).collect()}
+    assert got == want | {("0000000701", '  a "b"\n c ', None)}

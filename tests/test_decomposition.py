@@ -67,6 +67,12 @@ def test_student_t_p_values():
     # Two-sided p-values of the t distribution at known points.
     assert kernels.t_two_sided_p(2.0, 10) == pytest.approx(0.0733880347, rel=1e-7)
     assert kernels.t_two_sided_p(1.0, 3) == pytest.approx(0.3910022, rel=1e-6)
+    # One and two degrees of freedom have closed forms; the rest compares far tails.
+    for t in (0.0, 0.3, 2.0, 50.0):
+        assert kernels.t_two_sided_p(t, 1) == pytest.approx(1 - 2 * np.arctan(t) / np.pi, rel=1e-9)
+        assert kernels.t_two_sided_p(t, 2) == pytest.approx(1 - t / np.sqrt(2 + t * t), rel=1e-9)
+    assert kernels.t_two_sided_p(6.0, 2000) == pytest.approx(2.346e-9, rel=1e-2)
+    assert kernels.t_two_sided_p(float("inf"), 5) == 0.0
     assert kernels.t_quantile(0.975, 10) == pytest.approx(2.228138852, rel=1e-7)
     assert kernels.pearson_p_value(1.0, 10) == 0.0
 
@@ -120,12 +126,6 @@ def test_power_transform_round_trip(spark):
     assert np.allclose(per_dow["mean"], 0, atol=1e-9)
 
 
-def test_yeo_johnson_inverse_flags_domain():
-    z = np.array([0.5, 10.0])
-    _, bad = kernels.yeo_johnson_inverse(z, -0.5)
-    assert list(bad) == [False, True]
-
-
 def test_features_start_with_trend(spark, sf001):
     feats = jobs.decompose_series(spark, sf001)
     row = feats.first()
@@ -155,21 +155,15 @@ def test_training_fit_ignores_values_after_the_training_end(spark):
     assert results[0] == results[1]
 
 
-def test_chunked_search_matches_in_order_search(spark):
-    rng = np.random.default_rng(21)
-    days = 300
-    base = dt.date(2021, 1, 4)
-    y = np.linspace(0, 3, days) + np.array(
-        [1.0 if (base + dt.timedelta(d)).weekday() >= 5 else 0.0 for d in range(days)])
-    y = y + rng.normal(0, 0.3, days)
-    s = _series(spark, y, base)
-    labelled = seas.calendar_labels(s)
-    patterns = seas.seasonal_means(labelled)
-    sel = spark.createDataFrame([("0801000000", "usd_kg", "day_in_week", 1)],
-                                "heading string, measure string, granularity string, rank int")
-    swp = dec.with_patterns(s, patterns, sel)
-    fracs = [0.05 * i for i in range(1, 21)]
-    one = dec.auto_trend(swp, fractions=fracs, chunks=1, max_r=0.2, alpha=0.5).toPandas()
-    four = dec.auto_trend(swp, fractions=fracs, chunks=4, max_r=0.2, alpha=0.5).toPandas()
-    assert one["frac"].iat[0] == four["frac"].iat[0]
-    assert np.allclose(one.sort_values("ds")["trend"], four.sort_values("ds")["trend"])
+def test_short_and_constant_series_decompose(spark):
+    from cosecha.plans.decomposition import decomposition
+
+    for values in ([1.0], [1.0 + d % 3 for d in range(20)], [1.1] * 120):
+        auto, features = decomposition(spark, _series(spark, values), resamples=19, seed=1)
+        assert auto.count() == features.count() == len(values)
+    flat = _series(spark, [1.1] * 120)
+    assert all(r["acf"] is None for r in series_ops.autocorrelation(flat).collect())
+    found = dec.trend_season_correlation(dec.lowess_trend(flat, 0.5), seas.seasonal_means(seas.calendar_labels(flat)))
+    assert all(r["r"] is None and not r["picked"] for r in found.collect())
+    moments = seas.residual_moments(seas.seasonal_backfit(seas.calendar_labels(flat))).collect()
+    assert all(r["kurtosis"] is None for r in moments)

@@ -115,3 +115,59 @@ def test_stream_totals_replace_reloads_and_update_past_days(spark, tmp_dir):
     assert got == {dt.date(2016, 1, 5): (1, Decimal("1.000")),
                    dt.date(2016, 1, 7): (1, Decimal("7.000")),
                    dt.date(2016, 1, 12): (1, Decimal("2.000"))}
+
+
+def _shipments(spark, items):
+    """Made-up shipment lines ``(batch_week, load_date, part_nandi, femb, kilograms)``."""
+    names = [f.name for f in tables.EXPORT_RECORDS.fields]
+    out = []
+    for batch, load, code, day, weight in items:
+        row = dict.fromkeys(names)
+        row.update(part_nandi=code, batch_week=batch, load_date=load, femb=day, vpesnet=weight)
+        out.append(tuple(row[n] for n in names))
+    return spark.createDataFrame(out, tables.EXPORT_RECORDS)
+
+
+def test_batches_that_land_during_a_session_are_seen(spark, tmp_dir):
+    path = os.path.join(tmp_dir, "export_records.parquet")
+    _shipments(spark, [("04100116", "20230101", 801000000, 20160105, 1.0)]).write.parquet(path)
+    assert raw.current_rows(tables.export_records(spark, tmp_dir)).count() == 1
+    _shipments(spark, [("11170116", "20230102", 801000000, 20160112, 2.0)]).toPandas().to_parquet(
+        os.path.join(path, "part-new.parquet"))
+    assert raw.current_rows(tables.export_records(spark, tmp_dir)).count() == 2
+
+
+def test_load_spread_over_micro_batches_keeps_every_row(spark, tmp_dir):
+    landing, out_dir, ckpt = (os.path.join(tmp_dir, n) for n in ("landing", "out", "ckpt"))
+    for turn in range(3):  # the stream stops and restarts between the files of one load
+        for file in range(2):
+            _shipments(spark, [("04100116", "20230101", 801000000, 20160105, float(10 * turn + file))]).coalesce(1).write.mode("append").parquet(landing)
+        found = loads.stream_format_exports(spark, landing, out_dir, ckpt, max_files_per_trigger=1)
+        assert found.count() == 2 * (turn + 1)
+
+
+def test_every_landing_is_reported_and_logged_once(spark, tmp_dir):
+    zone, log = os.path.join(tmp_dir, "zone"), os.path.join(tmp_dir, "log")
+    first = [("04100116", "20230101", 801000000, 20160105, 1.0)]
+    second = [("11170116", "20230102", 801000000, 20169999, 2.0), ("04100116", "20230103", 801000000, 20160105, 3.0)]
+    assert raw_zone.land_batches(_shipments(spark, first), zone).count() == 1  # not logged, as after a crash
+    report = raw_zone.land_batches(_shipments(spark, first + second), zone, log)
+    assert {(r["batch_week"], r["rows"], r["bad_dates"]) for r in report.collect()} == {("11170116", 1, 1), ("04100116", 1, 0)}
+    assert raw_zone.land_batches(_shipments(spark, first + second), zone, log).isEmpty()
+    logged = spark.read.schema(tables.LOAD_LOG).parquet(log)
+    assert sorted(r["filename"] for r in logged.collect()) == ["x04100116.parquet", "x11170116.parquet"]
+
+
+def test_second_append_writes_no_file(spark, tmp_dir):
+    def files():
+        return sorted(os.path.join(d, n) for d, _, names in os.walk(tmp_dir) for n in names)
+
+    out_of_scope = _shipments(spark, [("04100116", "20230101", 2501000000, 20160105, 1.0)])
+    assert ingest.append_new_batches(spark, out_of_scope, tmp_dir).count() == 0
+    before = files()
+    assert ingest.append_new_batches(spark, out_of_scope, tmp_dir).count() == 0 and files() == before
+    more = out_of_scope.unionByName(_shipments(spark, [("11170116", "20230102", 801000000, 20160112, 2.0),
+                                                       ("18240116", "20230102", 801000000, 20160119, 1e15)]))
+    assert ingest.append_new_batches(spark, more, tmp_dir).count() == 1
+    before = files()
+    assert ingest.append_new_batches(spark, more, tmp_dir).count() == 1 and files() == before

@@ -37,6 +37,8 @@ CASES = [
     (series.series_catalog, series.SERIES_CATALOG_SQL),
     (series.weekly_rollup, series.WEEKLY_ROLLUP_SQL),
     (series.keyword_series, series.KEYWORD_SERIES_SQL),
+    (series.keyword_daily_series, series.KEYWORD_DAILY_SERIES_SQL),
+    (raw_zone.heading_count_histogram, raw_zone.HEADING_COUNT_HISTOGRAM_SQL),
     (series.shipment_unit_price, series.SHIPMENT_UNIT_PRICE_SQL),
     (series.iqr_filter_series, series.IQR_FILTER_SERIES_SQL),
     (series.difference_series, series.DIFFERENCE_SERIES_SQL),

@@ -157,3 +157,13 @@ def test_seasonal_regression_matches_lstsq(spark):
 
 def test_candidate_list_is_subset():
     assert set(calendar.CANDIDATES) <= set(calendar.GRANULARITIES)
+
+
+def test_residual_autocorrelation_laws(spark, sf001):
+    from cosecha.plans import seasonality as jobs
+
+    rows = jobs.residual_autocorrelation(spark, sf001).collect()
+    assert {r["form"] for r in rows} == {"residual", "detrended"}
+    for r in rows:
+        assert r["acf"] is None or abs(r["acf"]) <= 1 + 1e-9
+        assert r["lag"] or r["acf"] is None or abs(r["acf"] - 1) < 1e-9
