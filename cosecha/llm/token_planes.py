@@ -93,7 +93,7 @@ def read_file(data: bytes) -> Iterator[tuple[int | None, int, np.ndarray]]:
         held, left = [joined[count:]], left - count
 
 
-class WordTokens(dict):
+class WordTokens:
     """Token ids of white-space separated words, as bytes of little-endian u32.
 
     The tokenizer drops white space and never joins across it, so a text's ids are those of
@@ -103,17 +103,17 @@ class WordTokens(dict):
     def __init__(self, tokenizer_file: str):
         from tokenizers import Tokenizer
 
-        super().__init__()
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.known: dict[bytes, bytes] = {}
 
     def encode(self, text: bytes) -> bytes:
-        if len(self) > REMEMBERED_WORDS:
-            self.clear()
+        if len(self.known) > REMEMBERED_WORDS:
+            self.known = {}
         words = text.split()
-        new = list(set(words).difference(self))
+        new = list(set(words).difference(self.known))
         found = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
-        self.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, found))
-        return b"".join(map(self.__getitem__, words))
+        self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, found))
+        return b"".join(map(self.known.__getitem__, words))
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int) -> None:
