@@ -18,6 +18,7 @@ import os
 import struct
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -29,7 +30,8 @@ from cosecha.session import materialize, ship_package
 
 BLOCK = 1 << 16  # ids in a block
 MAGIC = b"IDPLANE1"
-REMEMBERED_WORDS = 400_000
+MARKS = [b".", b",", b";", b":", b"!", b"?"]
+REMEMBERED_WORDS = 800_000  # distinct words a Python worker remembers before it starts afresh
 
 
 def pack_block(ids: np.ndarray) -> bytes:
@@ -97,7 +99,9 @@ class WordTokens:
     """Token ids of white-space separated words, as bytes of little-endian u32.
 
     The tokenizer drops white space and never joins across it, so a text's ids are those of
-    its words in order, and each distinct word is encoded once.
+    its words in order, and each distinct word is encoded once. A run of ASCII letters is
+    one piece for the tokenizer's model, with or without a sentence mark behind it; other
+    words go through the whole tokenizer.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -105,30 +109,53 @@ class WordTokens:
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.known: dict[bytes, bytes] = {}
+        self.marks = dict(zip(MARKS, self._encoded(MARKS)))
 
     def encode(self, text: bytes) -> bytes:
         if len(self.known) > REMEMBERED_WORDS:
             self.known = {}
         words = text.split()
-        new = list(set(words).difference(self.known))
-        found = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
-        self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, found))
+        others = []
+        for word in set(words).difference(self.known):
+            letters = word[:-1] if word[-1:] in self.marks else word
+            if letters.isalpha():
+                self.known[word] = self._letters(letters) + self.marks.get(word[len(letters):], b"")
+            else:
+                others.append(word)
+        self.known.update(zip(others, self._encoded(others)))
         return b"".join(map(self.known.__getitem__, words))
 
+    def _letters(self, word: bytes) -> bytes:
+        if (ids := self.known.get(word)) is None:
+            pieces = self.tokenizer.model.tokenize(word.decode().lower())
+            ids = self.known[word] = struct.pack(f"<{len(pieces)}I", *(p.id for p in pieces))
+        return ids
+
+    def _encoded(self, words: list[bytes]) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in words], add_special_tokens=False)
+        return [struct.pack(f"<{len(e.ids)}I", *e.ids) for e in found]
+
+
+@lru_cache(maxsize=1)
+def worker_tokens(tokenizer_file: str) -> WordTokens:
+    """The words that this Python worker has encoded so far, in any task."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    return WordTokens(tokenizer_file)
+
 
 def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int) -> None:
     """Tokenize every whole text and write token files under ``path`` in ``doc_id`` order.
 
     Null texts count as empty; ``end_id`` follows every document. Files are in the order of
     their names, and repeated ids stay side by side. The tokenizer file must be on every
-    executor, and its tokenizer must drop white space (see ``WordTokens``).
+    executor. Its tokenizer must drop white space, lower-case its text and keep runs of letters
+    apart from digits and marks (see ``WordTokens``).
     """
     ship_package(docs.sparkSession)
     end = struct.pack("<I", end_id)
 
     def parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokens = WordTokens(tokenizer_file)
+        tokens = worker_tokens(tokenizer_file)
         documents = ((None if pd.isna(i) else int(i), tokens.encode(t or b"") + end)
                      for batch in batches for i, t in zip(batch["doc_id"], batch["text"]))
         for part in file_parts(documents):
