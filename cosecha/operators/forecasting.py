@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cosecha.operators import models
@@ -21,6 +21,8 @@ from cosecha.session import spread_groups
 
 FORECAST_SCHEMA = ("heading string, measure string, model string, steps int, ds date, "
                    "y double, yhat double, lower double, upper double")
+RANKING_SCHEMA = ("heading string, measure string, steps int, model string, test_days long, "
+                  "rmse double, mae double, rank int")
 METRICS_SCHEMA = ("heading string, measure string, model string, steps int, n long, "
                   "rmse double, mae double")
 
@@ -64,13 +66,17 @@ def shifted_forecasts(pairs: DataFrame, names: Sequence[str] = SHIFTED,
     Output rows are test pairs: ``ds`` is the target day, ``y`` its value, ``yhat`` and the
     95% interval (null for models without one).
     """
-    params = dict(params or {})
     unknown = set(names) - set(SHIFTED_FITS)
     if unknown:
         raise ValueError(f"unknown models {sorted(unknown)}")
-    tagged = pairs.withColumn("model", F.explode(F.array(*[F.lit(m) for m in names])))
-    tagged = spread_groups(tagged.select(*KEY, "steps", "model", "ds", "target_ds", "target_y",
-                                   "features", "split"), [*KEY, "steps", "model"])
+    return fit_pairs(pairs.withColumn("model", F.explode(F.array(*[F.lit(m) for m in names]))), params)
+
+
+def fit_pairs(pairs: DataFrame, params: Mapping[str, dict] | None = None) -> DataFrame:
+    """Fit each (series, horizon, ``model``) on its training pairs and forecast the others."""
+    params = dict(params or {})
+    tagged = spread_groups(pairs.select(*KEY, "steps", "model", "ds", "target_ds", "target_y",
+                                        "features", "split"), [*KEY, "steps", "model"])
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("ds")
@@ -119,11 +125,13 @@ def unshifted_forecasts(features: DataFrame, names: Sequence[str] = UNSHIFTED,
         train = pdf[pdf["split"] == "train"]
         test = pdf[pdf["split"] == "test"]
         name = pdf["model"].iat[0]
-        if test.empty or train.empty:
+        if test.empty:
             return pd.DataFrame(columns=["heading", "measure", "model", "steps", "ds", "y",
                                          "yhat", "lower", "upper"])
         t_train, t_test = _day_numbers(train["ds"]), _day_numbers(test["ds"])
-        if name == "prophet_1":
+        if train.empty:
+            yhat, lo, up = np.full(len(test), np.nan), None, None
+        elif name == "prophet_1":
             yhat, lo, up = models.changepoint_trend(t_train, train["y"].to_numpy(float), t_test,
                                                     yearly=True, **params.get(name, {}))
         else:
@@ -141,6 +149,29 @@ def unshifted_forecasts(features: DataFrame, names: Sequence[str] = UNSHIFTED,
     return tagged.groupBy(*KEY, "model").applyInPandas(fit, FORECAST_SCHEMA)
 
 
+def future_pairs(features: DataFrame, steps: Sequence[int] = DEFAULT_STEPS) -> DataFrame:
+    """Every pair of a series for training, and its last ``steps`` days as the pairs to
+    forecast: the features of day t stand for the unknown value ``steps`` days later."""
+    known = horizon_shift(features, steps, extra=["features"]).withColumn("split", F.lit("train"))
+    left = F.row_number().over(Window.partitionBy(*KEY).orderBy(F.desc("ds")))
+    ahead = features.withColumn("left", left).withColumn("steps", F.explode(F.array(*[F.lit(int(s)) for s in steps])))
+    ahead = ahead.where(F.col("left") <= F.col("steps")).select(
+        *KEY, "steps", "ds", "y", "features", F.date_add("ds", F.col("steps")).alias("target_ds"),
+        F.lit(None).cast("double").alias("target_y"), F.lit("test").alias("split"))
+    return known.unionByName(ahead)
+
+
+def forecast_ahead(features: DataFrame, ranked: DataFrame) -> DataFrame:
+    """Forecast every series beyond its last day, each horizon with its best model.
+
+    ``ranked`` names one ``model`` per series and ``steps``; series and horizons without one
+    give no rows. Models learn from all pairs, none held back.
+    """
+    best = ranked.select(*KEY, "steps", "model")
+    chosen = future_pairs(features).join(best, [*KEY, "steps"])
+    return fit_pairs(chosen).select(*KEY, "steps", "ds", "model", "yhat", "lower", "upper")
+
+
 def residual_forecasts(residuals: DataFrame, fraction: float = 0.7) -> DataFrame:
     """Forecast deseasonalised residuals of every series with ARIMA(1,1,1): the first
     ``fraction`` of days train, the rest are forecast from the end of training. Returns
@@ -165,14 +196,34 @@ def residual_forecasts(residuals: DataFrame, fraction: float = 0.7) -> DataFrame
         fit, "heading string, measure string, ds date, residual double, split string")
 
 
+def _error() -> Column:
+    return F.when(F.col("y").isNotNull() & F.col("yhat").isNotNull(), F.col("y") - F.col("yhat"))
+
+
 def forecast_metrics(forecasts: DataFrame) -> DataFrame:
     """RMSE and MAE of forecasts over rows with both ``y`` and ``yhat``, per series, model
     and horizon (a null horizon is its own group)."""
-    e = F.when(F.col("y").isNotNull() & F.col("yhat").isNotNull(), F.col("y") - F.col("yhat"))
+    e = _error()
     return forecasts.groupBy(*KEY, "model", "steps").agg(
         F.count(e).alias("n"), F.sqrt(F.avg(e * e)).alias("rmse"), F.avg(F.abs(e)).alias("mae"))
 
 
+def rank_all_models(forecasts: DataFrame, order: Sequence[str] = MODEL_ORDER) -> DataFrame:
+    """Errors of every model over its test days, and its rank per series and horizon.
+
+    Lower mean absolute error ranks first and ties keep ``order``; a model that could not
+    be fitted has neither errors nor a rank.
+    """
+    error = _error()
+    mae = F.avg(F.abs(error))
+    scored = forecasts.groupBy(*KEY, "steps", "model").agg(
+        F.count(F.lit(1)).alias("test_days"),
+        F.greatest(F.sqrt(F.avg(error * error)), mae).alias("rmse"), mae.alias("mae"))
+    ordinal = F.array_position(F.array(*[F.lit(m) for m in order]), F.col("model"))
+    place = F.row_number().over(Window.partitionBy(*KEY, "steps").orderBy(F.asc_nulls_last("mae"), ordinal))
+    return scored.withColumn("rank", F.when(F.col("mae").isNotNull(), place))
+
+
 def rank_models(metrics: DataFrame, order: Sequence[str] = MODEL_ORDER) -> DataFrame:
     """The lowest-MAE model per series and horizon; ties go to the model listed first."""
     ordinal = F.array_position(F.array(*[F.lit(m) for m in order]), F.col("model"))

@@ -1,7 +1,7 @@
 """Data-quality and distribution profiles of the raw zone and the fact table.
 
-Every profile is one aggregation pass; shares divide by totals computed in the same pass
-or by a second tiny aggregate, never by collecting rows.
+Every profile is one aggregation pass; shares divide by totals added up from its grouped
+rows, whose shuffle Spark reuses, so the table is scanned once.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ def year_distribution(corrected: DataFrame) -> DataFrame:
     rounded to 4 decimals with halves away from zero."""
     per_year = corrected.groupBy(F.year("boarding_date").alias("year")).agg(
         F.count(F.lit(1)).alias("rows"))
-    total = corrected.select(F.count(F.lit(1))).scalar()
+    total = per_year.select(F.sum("rows")).scalar()
     return per_year.select("year", "rows", F.round(_share(F.col("rows"), total) * 100, 4)
                            .alias("percent"))
 
@@ -100,7 +100,7 @@ def value_histogram(raw: DataFrame, column: str = "vpesnet", width: float = 100,
         inside = inside & (v < limit)
     binned = raw.select(F.when(inside, F.floor(v / width)).alias("bin"))
     per_bin = binned.groupBy("bin").agg(F.count(F.lit(1)).alias("rows"))
-    total = raw.select(F.count(F.lit(1))).scalar()
+    total = per_bin.select(F.sum("rows")).scalar()
     return per_bin.select(
         "bin", (F.col("bin") * F.lit(float(width))).cast("double").alias("bin_start"), "rows",
         _share(F.col("rows"), total).alias("share"),
@@ -126,7 +126,8 @@ def ambiguous_ids(raw: DataFrame) -> DataFrame:
     """
     named = raw.where(F.col("ndoc").isNotNull())
     per_id = named.groupBy("ndoc").agg(F.count_distinct("dnombre").alias("names"))
-    ids_total = named.select(F.count_distinct("ndoc")).scalar()
+    # Reading ``names`` keeps both aggregates alike, so Spark shuffles the ids once for both.
+    ids_total = per_id.select(F.count_if(F.col("names") >= 0)).scalar()
     return per_id.where(F.col("names") >= 2).select(
         "ndoc", F.col("names").cast("long").alias("names"), ids_total.alias("ids_total"))
 

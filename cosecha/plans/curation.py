@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cosecha.functions import codes
 from cosecha.operators import curation, formatting
 from cosecha.plans import common
-from cosecha.session import work_path
+from cosecha.session import materialize, work_path
 from cosecha.sources import sheets, tables
 
 log = logging.getLogger(__name__)
@@ -95,6 +95,39 @@ def import_heading_dimension(spark: SparkSession, base_dir: str, out_dir: str |
     return written
 
 
+def new_heading_sheet(spark: SparkSession, base_dir: str, dimension: DataFrame, out_dir: str) -> DataFrame:
+    """Product codes not yet in ``dimension`` with their merged labels, also written to
+    ``out_dir`` as the CSV sheet a person edits; nothing is written if there are none."""
+    nomenclature = curation.parse_nomenclature(tables.tariff_lines(spark, base_dir))
+    unseen = curation.unseen_headings(in_scope_headings(spark, base_dir), dimension)
+    sheet = materialize(curation.heading_candidates(unseen, nomenclature), spark, "new-headings")
+    if not sheet.isEmpty():
+        sheets.write_sheet(sheet, out_dir)
+    return sheet
+
+
+def append_curated_headings(spark: SparkSession, proposed: DataFrame, edited_dir: str, dimension_dir: str) -> DataFrame:
+    """Append the valid rows of an edited CSV sheet to the heading dimension.
+
+    Reads and writes ``dimension_dir/dimension``; rejected rows go to
+    ``dimension_dir/quarantine`` with the reason. Codes that the dimension holds already are
+    left alone, so a second run appends nothing. Returns for every ``proposed`` code whether
+    it was ``loaded``, ``quarantined`` or ``uncurated`` (missing from the edited sheet).
+    """
+    valid, rejected = curation.conform_dimension(sheets.read_curation_sheet(spark, edited_dir))
+    held = spark.read.schema(valid.schema).parquet(f"{dimension_dir}/dimension").select("heading")
+    valid = materialize(valid.join(held, "heading", "left_anti"), spark, "curated")
+    rejected = materialize(rejected.join(held, "heading", "left_anti"), spark, "rejected")
+    for rows, name in ((valid, "dimension"), (rejected, "quarantine")):
+        if not rows.isEmpty():
+            rows.write.mode("append").parquet(f"{dimension_dir}/{name}")
+    log.info("new headings: %d rows loaded, %d quarantined", valid.count(), rejected.count())
+    outcome = valid.withColumn("status", F.lit("loaded")).unionByName(
+        rejected.select("heading").distinct().withColumn("status", F.lit("quarantined")), allowMissingColumns=True)
+    return proposed.select("heading", "merged_description").join(outcome, "heading", "left").select(
+        "heading", "merged_description", F.coalesce("status", F.lit("uncurated")).alias("status"), "description", "mapped_to")
+
+
 # --- expected-result SQL ------------------------------------------------------------------------
 
 _PARSED_CTE = """

@@ -170,3 +170,26 @@ def rank_models(spark: SparkSession, base_dir: str) -> DataFrame:
 def model_win_share(spark: SparkSession, base_dir: str) -> DataFrame:
     """Wins and win percentage of each model per measure and horizon."""
     return fc.model_win_share(rank_models(spark, base_dir))
+
+
+def stored_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All seven models ranked on forecasts learned from training days, written once per
+    input version."""
+    key = (base_dir, common.input_version(spark, base_dir))
+    return stored(spark, "model_ranking", key, lambda: fc.rank_all_models(
+        stored_shifted_forecasts(spark, base_dir).unionByName(stored_unshifted_forecasts(spark, base_dir))))
+
+
+def rank_models_train_fit(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Errors and rank of every model per series and horizon, without look-ahead: cycles,
+    patterns and trend are learned from training days only. The table is stored as a CSV sheet."""
+    out_dir = out_dir or work_path(spark, "model_ranking_sheet")
+    sheets.write_sheet(stored_ranking(spark, base_dir), out_dir)
+    return sheets.read_sheet(spark, out_dir, fc.RANKING_SCHEMA)
+
+
+def forecast_ahead(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 30, 60 and 90 days after every series' last day, each horizon forecast by the
+    model that backtested best on it and was then fitted on the whole series."""
+    best = stored_ranking(spark, base_dir).where("rank = 1 AND steps IS NOT NULL")
+    return fc.forecast_ahead(feature_table(spark, base_dir), best)

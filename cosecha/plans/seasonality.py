@@ -68,10 +68,12 @@ def select_granularities(spark: SparkSession, base_dir: str,
 def select_granularities_exploration(spark: SparkSession, base_dir: str,
                                      alpha: float = 0.01, resamples: int = 1000,
                                      seed: int = seas.DEFAULT_SEED) -> DataFrame:
-    """The exploratory selection of seasonal cycles: a stricter level (0.01), 1,000
-    resamples, and cycles ranked with the most distinct labels first."""
+    """The exploratory selection of seasonal cycles: tests on normal scores, which a few
+    extreme days can't dominate, a stricter level (0.01), 1,000 resamples, and cycles ranked
+    with the most distinct labels first."""
     labelled = labelled_series(spark, base_dir)
-    tests = stored_tests(spark, base_dir, resamples, seed)
+    scores = seas.quantile_normalize(common.stored_daily(spark, base_dir)).select(*KEY, "ds", F.col("z").alias("y"))
+    tests = materialize(seas.seasonality_test(seas.calendar_labels(scores), resamples, seed), spark, "exploration_tests")
     return seas.select_granularities(tests, seas.granularity_priority(labelled, descending=True),
                                      alpha)
 

@@ -8,6 +8,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = ("export_records", "tariff_lines", "curation_sheet", "download_log", "load_log")
@@ -23,6 +24,8 @@ def run_sql(sql: str, base_dir: str) -> pd.DataFrame:
 
 
 def _norm(v):
+    if isinstance(v, np.ndarray):
+        return tuple(_norm(x) for x in v)
     if v is None or v is pd.NaT:
         return None
     if not isinstance(v, (list, tuple, str, bytes)) and not hasattr(v, "tolist"):

@@ -13,6 +13,7 @@ from cosecha.operators import kernels
 from cosecha.operators import seasonality as seas
 from cosecha.operators import series as series_ops
 from cosecha.plans import decomposition as jobs
+from cosecha.plans import seasonality as season_jobs
 
 
 def _series(spark, values, start=dt.date(2020, 1, 1), heading="0801000000", measure="usd_kg"):
@@ -126,10 +127,22 @@ def test_power_transform_round_trip(spark):
     assert np.allclose(per_dow["mean"], 0, atol=1e-9)
 
 
-def test_features_start_with_trend(spark, sf001):
+def dec_table(spark, base_dir):
+    auto, _ = jobs.stored_decomposition(spark, base_dir)
+    return auto.toPandas().set_index(["heading", "measure", "ds"])["trend"].to_dict()
+
+
+def test_features_are_trend_then_selected_patterns(spark, sf001):
     feats = jobs.decompose_series(spark, sf001)
-    row = feats.first()
-    assert row is not None and len(row["features"]) >= 1
+    got = feats.toPandas().set_index(["heading", "measure", "ds"])["features"]
+    auto = dec_table(spark, sf001)
+    # The trend first, then the label means of the selected cycles in their order.
+    patterns = season_jobs.seasonal_means(spark, sf001).join(
+        season_jobs.select_granularities(spark, sf001), ["heading", "measure", "granularity"]).toPandas()
+    wanted = patterns.sort_values("rank").groupby(["heading", "measure", "ds"])["pattern"].agg(list)
+    assert len(got) == len(auto) > 0 and len(wanted) > 0
+    for key, values in got.items():
+        assert np.allclose(values, [auto[key], *wanted.get(key, [])])
     auto = jobs.auto_trend(spark, sf001).collect()
     assert all(0 < r["frac"] <= 1 for r in auto)
 

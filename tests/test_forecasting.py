@@ -92,3 +92,33 @@ def test_unshifted_forecasts_cover_last_fifth(spark):
     assert sorted(out.groupby("model").size().tolist()) == [20, 20]
     assert out["steps"].isna().all()
     assert pd.notna(out["yhat"]).all()
+
+
+def test_all_models_are_ranked_once_per_horizon(spark):
+    day = dt.date(2020, 1, 1)
+    rows = [("h", "usd_kg", m, 30, day, 1.0, yhat, None, None)
+            for m, yhat in (("gam", 1.5), ("linear_regression", 0.5), ("arima", 1.1), ("prophet_3", None))]
+    ranked = {r["model"]: r for r in fc.rank_all_models(spark.createDataFrame(rows, fc.FORECAST_SCHEMA)).collect()}
+    assert {m: r["rank"] for m, r in ranked.items()} == {"arima": 1, "linear_regression": 2, "gam": 3, "prophet_3": None}
+    assert all(r["test_days"] == 1 for r in ranked.values()) and ranked["prophet_3"]["mae"] is None
+
+
+def test_forecasts_beyond_the_last_day(spark):
+    feats = _features(spark, 200)
+    best = spark.createDataFrame([("0801000000", "usd_kg", s, m) for s, m in ((30, "linear_regression"), (60, "arima"))],
+                                 "heading string, measure string, steps int, model string")
+    got = fc.forecast_ahead(feats, best).toPandas().sort_values(["steps", "ds"])
+    last = dt.date(2020, 1, 1) + dt.timedelta(days=199)
+    for steps, part in got.groupby("steps"):
+        assert list(part["ds"]) == [last + dt.timedelta(days=i + 1) for i in range(steps)]
+        assert (part["lower"] <= part["yhat"]).all() and (part["yhat"] <= part["upper"]).all()
+    # Least squares on all pairs, from the features of the last 30 days.
+    f = feats.toPandas().sort_values("ds")
+    x, y = np.array(f["features"].tolist()), f["y"].to_numpy()
+    coef = np.linalg.lstsq(x[:-30], y[30:], rcond=None)[0]
+    assert np.allclose(got[got["steps"] == 30]["yhat"], x[-30:] @ coef)
+
+
+def test_a_series_too_short_to_train_has_no_errors(spark):
+    out = fc.unshifted_forecasts(_features(spark, 1)).toPandas()
+    assert len(out) == 2 and out["yhat"].isna().all()

@@ -53,3 +53,10 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_expected_sql(spark, sf001, job, sql):
     assert_matches(job(spark, sf001), sql, sf001, rel=1e-7, abs_=1e-6)
+
+
+@pytest.mark.parametrize("job", [facts.year_distribution, raw_zone.value_histogram, raw_zone.ambiguous_exporter_ids])
+def test_profiles_shuffle_their_rows_once_for_the_total(spark, sf0001, job):
+    profile = job(spark, sf0001)
+    profile.collect()
+    assert "ReusedExchange" in profile._jdf.queryExecution().executedPlan().toString()

@@ -167,3 +167,14 @@ def test_residual_autocorrelation_laws(spark, sf001):
     for r in rows:
         assert r["acf"] is None or abs(r["acf"]) <= 1 + 1e-9
         assert r["lag"] or r["acf"] is None or abs(r["acf"] - 1) < 1e-9
+
+
+def test_selection_keeps_significant_cycles_in_priority_order(spark):
+    tests = spark.createDataFrame([("h", "usd_kg", g, 0.5, p) for g, p in (
+        ("day_in_week", 0.001), ("month_in_year", 0.049), ("week_in_year", 0.05), ("day_in_month", 0.01))],
+        "heading string, measure string, granularity string, statistic double, p_value double")
+    priority = spark.createDataFrame([("h", "usd_kg", g, i) for i, g in enumerate(
+        ("semester_in_year", "day_in_week", "month_in_year", "day_in_month", "week_in_year"), 1)],
+        "heading string, measure string, granularity string, priority int")
+    got = seas.select_granularities(tests, priority, 0.05).orderBy("rank").collect()
+    assert [(r["granularity"], r["rank"]) for r in got] == [("day_in_week", 1), ("month_in_year", 2), ("day_in_month", 3)]
