@@ -1,14 +1,19 @@
 """WARC archives: written by Spark, read by a Python data source with predicate pushdown.
 
-Equal payloads are stored once: other records become revisits that refer to it. The reader
-plans a partition per file, parses each record's header first, and seeks past the payloads
-of records that the query's filters reject or whose payload it doesn't need.
+Equal payloads are stored once: other records become revisits that refer to it. Every record
+is a gzip member of its own that states its length (the format's ``sl`` field). The reader
+plans a partition per file, unpacks each record's header first, and seeks past the rest of
+records that the query's filters reject or whose payload it doesn't need. It also reads plain
+archives, and members without a length, which it has to unpack whole.
 """
 
 from __future__ import annotations
 
+import struct
+import zlib
 from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, EqualTo, Filter, In, InputPartition, IsNotNull
@@ -21,6 +26,18 @@ SCHEMA = ("record_id string, record_type string, target_uri string, payload_dige
 # The header field behind each column that filters can be pushed to.
 FIELDS = {"record_id": "warc-record-id", "record_type": "warc-type", "target_uri": "warc-target-uri",
           "payload_digest": "warc-payload-digest", "refers_to": "warc-refers-to"}
+GZIP = b"\x1f\x8b"
+# A gzip member without content, which Spark's text writer puts behind each record.
+EMPTY_MEMBER = GZIP + b"\x08\0\0\0\0\0\0\xff\x03\0" + bytes(8)
+
+
+def gzip_member(record: bytes) -> bytes:
+    """``record`` as a gzip member whose header holds its packed and unpacked lengths."""
+    packer = zlib.compressobj(4, zlib.DEFLATED, -15)
+    packed = packer.compress(record) + packer.flush()
+    lengths = struct.pack("<II", 24 + len(packed) + 8, len(record))
+    return (GZIP + b"\x08\x04\0\0\0\0\0\xff\x0c\0sl\x08\0" + lengths + packed
+            + struct.pack("<II", zlib.crc32(record), len(record)))
 
 
 def sha1_base32(data: Column) -> Column:
@@ -60,8 +77,65 @@ def write_warc(pages: DataFrame, path: str, date: str, min_revisit_bytes: int =
         _field("WARC-Payload-Length", F.col("size")),
         _field("WARC-Refers-To", F.when(F.col("revisit"), name("first"))),
         _field("WARC-Profile", F.when(F.col("revisit"), "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest")),
-        _field("Content-Length", F.octet_length(body)), F.lit("\r\n"), body)
-    rows.select(record.alias("record")).write.option("lineSep", "\r\n\r\n").text(path)
+        _field("Content-Length", F.octet_length(body)), F.lit("\r\n"), body, F.lit("\r\n\r\n"))
+
+    def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame({"record": [gzip_member(r) for r in batch["record"]]})
+
+    ship_package(pages.sparkSession)
+    (rows.select(record.cast("binary").alias("record")).mapInPandas(packed, "record binary")
+     .select(F.col("record").cast("string")).write.option("encoding", "ISO-8859-1")
+     .option("lineSep", EMPTY_MEMBER.decode("latin-1")).text(path))
+
+
+class Record:
+    """The record at a position of an open file, unpacked no further than asked for."""
+
+    def __init__(self, raw, at: int):
+        self.raw, self.begin, self.at, self.text = raw, at, at, bytearray()
+        head = raw.read_at(24, at)
+        self.stream = zlib.decompressobj(31) if head.startswith(GZIP) else None
+        self.size = struct.unpack("<I", head[16:20])[0] if self.stream and head[3] & 4 and head[12:16] == b"sl\x08\0" else None
+
+    def more(self, size: int) -> bool:
+        """Add the text of the next ``size`` bytes; False at the end of the member or file."""
+        if self.stream and self.stream.eof:
+            return False
+        piece = self.raw.read_at(size, self.at)
+        self.at += len(piece)
+        self.text += self.stream.decompress(piece) if self.stream else piece
+        return bool(piece)
+
+    def header(self) -> dict[str, str] | None:
+        """Header fields in lower case; None for a member without content."""
+        while (end := self.text.find(b"\r\n\r\n")) < 0:
+            if not self.more(2048):
+                if self.stream and self.stream.eof and not self.text:
+                    return None
+                raise ValueError(f"record cut short at byte {self.begin}")
+        lines = self.text[:end].decode("utf-8", "replace").split("\r\n")
+        if not lines[0].startswith("WARC/"):
+            raise ValueError(f"no record at byte {self.begin}")
+        self.start = end + 4
+        return {k.lower(): v for k, _, v in (line.partition(": ") for line in lines[1:])}
+
+    def payload(self, length: int) -> bytes:
+        while len(self.text) < self.start + length:
+            missing = self.start + length - len(self.text)
+            if not self.more(missing if self.size is None else max(self.begin + self.size - self.at, 1)):
+                raise ValueError(f"record cut short at byte {self.begin}")
+        return bytes(self.text[self.start:self.start + length])
+
+    def end(self, length: int) -> int:
+        """Where the next record starts."""
+        if self.stream is None:
+            return self.begin + self.start + length + 4  # two line ends follow every record
+        if self.size is not None:
+            return self.begin + self.size
+        while self.more(1 << 16):
+            self.text.clear()
+        return self.at - len(self.stream.unused_data)
 
 
 class WarcFile(InputPartition):
@@ -100,33 +174,20 @@ class WarcReader(DataSourceReader):
         with system.open_input_file(path) as raw:
             at, size = 0, raw.size()
             while at < size:
-                header, start = self._header(raw, at)
-                length = int(header["content-length"])
-                at = start + length + 4  # two line ends follow every record
-                if any(header.get(k) is None or v is not None and header[k] not in v for k, v in self.wanted):
+                record = Record(raw, at)
+                header = record.header()
+                if header is None:
+                    at = record.end(0)
                     continue
-                payload = None
-                if self.payloads and header["warc-type"] == "response":
-                    raw.seek(start)
-                    payload = bytes(raw.read(length))
-                yield (header.get("warc-record-id"), header.get("warc-type"), header.get("warc-target-uri"),
-                       header.get("warc-payload-digest"), int(header.get("warc-payload-length", length)),
-                       header.get("warc-refers-to"), length, payload)
-
-    @staticmethod
-    def _header(raw, at: int) -> tuple[dict[str, str], int]:
-        """Header fields of the record at ``at``, and where its payload starts."""
-        raw.seek(at)
-        found = b""
-        while (end := found.find(b"\r\n\r\n")) < 0:
-            more = raw.read(2048)
-            if not more:
-                raise ValueError(f"record cut short at byte {at}")
-            found += more
-        lines = found[:end].decode("utf-8", "replace").split("\r\n")
-        if not lines[0].startswith("WARC/"):
-            raise ValueError(f"no record at byte {at}")
-        return {k.lower(): v for k, _, v in (line.partition(": ") for line in lines[1:])}, at + end + 4
+                length, payload = int(header["content-length"]), None
+                wanted = not any(header.get(k) is None or v is not None and header[k] not in v for k, v in self.wanted)
+                if wanted and self.payloads and header["warc-type"] == "response":
+                    payload = record.payload(length)
+                at = record.end(length)
+                if wanted:
+                    yield (header.get("warc-record-id"), header.get("warc-type"), header.get("warc-target-uri"),
+                           header.get("warc-payload-digest"), int(header.get("warc-payload-length", length)),
+                           header.get("warc-refers-to"), length, payload)
 
 
 class WarcSource(DataSource):

@@ -6,6 +6,7 @@ All rows here are made up for the tests.
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import os
 from collections import Counter
@@ -117,6 +118,21 @@ def test_warc_round_trip_and_pushed_filters(spark):
     assert warc.read_warc(spark, path, payloads=False).where("payload IS NOT NULL").count() == 0
 
 
+def test_warc_reader_takes_plain_and_packed_archives(tmp_path):
+    record = lambda i, body: (f"WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <{i}>\r\n"
+                              f"Content-Length: {len(body)}\r\n\r\n").encode() + body + b"\r\n\r\n"
+    bodies = [b"", b"<p>\r\n\r\n" * 9000, np.random.default_rng(1).bytes(50_000), b"last"]
+    records = [record(i, body) for i, body in enumerate(bodies)]
+    packed = b"".join(warc.gzip_member(r) + warc.EMPTY_MEMBER for r in records)
+    assert gzip.decompress(packed) == b"".join(records)
+    for name, data in (("plain", b"".join(records)), ("lengths", packed), ("members", b"".join(map(gzip.compress, records)))):
+        (tmp_path / name).write_bytes(data)
+        reader = warc.WarcReader(f"file://{tmp_path}", True)
+        assert [r[-1] for r in reader.read(warc.WarcFile(f"file://{tmp_path / name}"))] == bodies, name
+        reader.wanted = [("warc-record-id", frozenset(["<3>"]))]
+        assert [r[-1] for r in reader.read(warc.WarcFile(f"file://{tmp_path / name}"))] == [b"last"], name
+
+
 def test_token_files_round_trip(spark):
     from tokenizers import Tokenizer
 
