@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cosecha.llm import mixing, packing, quality_network, simhash, toxicity
 from cosecha.llm.queries import SEQUENCE_BYTES
-from cosecha.session import materialize
+from cosecha.session import in_written_order, materialize
 
 
 def _labels(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -46,7 +46,7 @@ def mix(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Pack documents, in the order of the mix, into sequences of 8,192 bytes."""
-    return packing.pack(docs, SEQUENCE_BYTES)
+    return packing.pack(in_written_order(docs), SEQUENCE_BYTES, order=F.col("place"))
 
 
 STAGES = [

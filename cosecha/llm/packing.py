@@ -50,7 +50,7 @@ def best_fit(pieces: list[tuple[int, object, object]], capacity: int) -> list[tu
 
 
 def pack(docs: DataFrame, capacity: int, length: Column | None = None, cluster: Column | None = None,
-         group: int = 8192) -> DataFrame:
+         group: int = 8192, order: Column | None = None) -> DataFrame:
     """Where each piece of each document goes: ``doc_id``, ``piece``, ``start`` (in the
     document), ``length``, ``sequence`` and ``offset`` (in the sequence).
 
@@ -58,8 +58,8 @@ def pack(docs: DataFrame, capacity: int, length: Column | None = None, cluster:
     ones are cut into full sequences and a rest, and only the rest is packed with others.
     Null and empty texts take their separator alone. ``cluster`` (default: a hash of the text
     without case and white space) names duplicates; null sources and texts never conflict.
-    Consecutive rows of a partition are packed together, ``group`` at a time, which keeps the
-    order of a mixed corpus and bounds memory without a shuffle.
+    Consecutive rows of a partition are packed together, ``group`` at a time, which bounds
+    memory. With ``order``, rows are first sorted by it, and sequences are numbered in that order.
     """
     ship_package(docs.sparkSession)
     length = F.octet_length("text") if length is None else length
@@ -75,8 +75,11 @@ def pack(docs: DataFrame, capacity: int, length: Column | None = None, cluster:
             first += 1 + max((s for s, _ in where), default=-1)
             yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "sequence", "offset"]).astype({"doc_id": "Int64"})
 
-    return docs.select("doc_id", (F.coalesce(length, F.lit(0)) + 1).cast("long").alias("size"), F.col("source").cast("string"),
-                       cluster.cast("string").alias("cluster")).mapInPandas(
+    rows = docs.select("doc_id", (F.coalesce(length, F.lit(0)) + 1).cast("long").alias("size"), F.col("source").cast("string"),
+                       cluster.cast("string").alias("cluster"), (F.lit(0) if order is None else order).alias("order"))
+    if order is not None:
+        rows = rows.repartitionByRange("order").sortWithinPartitions("order")
+    return rows.drop("order").mapInPandas(
         place, "doc_id long, piece int, start long, length long, sequence long, offset long")
 
 

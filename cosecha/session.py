@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # Applications that already received the package archive.
@@ -52,6 +52,24 @@ def materialize(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def in_written_order(docs: DataFrame) -> DataFrame:
+    """``docs`` plus ``place``: the number of each row, from 0, in the order it was written.
+
+    Spark deals files to tasks by size, so a sorted table that is read again has lost its
+    order; file names and row numbers still hold it. ``place`` also tells equal rows apart.
+    A table that isn't read straight from files is written first.
+    """
+    if docs._jdf.queryExecution().analyzed().getClass().getSimpleName() != "LogicalRelation":
+        docs = materialize(docs, docs.sparkSession, "rows")
+    placed = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"),
+                         F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("index"))
+    part = F.regexp_extract("file", r"part-(\d+)[^/]*$", 1).try_cast("long")
+    earlier = Window.orderBy(part, "file").rowsBetween(Window.unboundedPreceding, -1)
+    files = placed.groupBy("file").agg(F.count("*").alias("rows"))
+    files = files.select("file", F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("before"))
+    return placed.join(F.broadcast(files), "file").select("row.*", (F.col("before") + F.col("index")).alias("place"))
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists on any file system that Spark reads."""
     hpath, fs = _fs_path(spark, path)

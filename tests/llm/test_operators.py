@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from cosecha.llm import mixing, packing, quality_rules, simhash, token_planes, vector_search, warc
-from cosecha.session import work_path
+from cosecha.session import in_written_order, materialize, work_path
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -225,6 +225,17 @@ def test_packing_holds_every_byte_once_without_conflicts(spark):
     assert packing.pack(docs.limit(0), 100).count() == 0
 
 
+def test_packing_follows_the_written_order(spark):
+    # The second file is the larger one, so Spark reads it first.
+    text = F.when(F.col("id") < 9000, F.lit("x" * 200)).otherwise(F.concat(*(F.sha2(F.concat("id", F.lit(i)), 512) for i in range(2))))
+    docs = spark.range(18_000).select(F.col("id").alias("doc_id"), text.alias("text"), F.lit(None).cast("string").alias("source"))
+    written = materialize(docs.repartitionByRange(2, "doc_id").sortWithinPartitions("doc_id"), spark, "ordered")
+    assert in_written_order(written).where("place != doc_id").count() == 0
+    packed = corpus_pipeline.pack(spark, written, "")
+    mean = {r["later"]: r["s"] for r in packed.groupBy((F.col("doc_id") >= 9000).alias("later")).agg(F.avg("sequence").alias("s")).collect()}
+    assert mean[False] < mean[True]
+
+
 def test_pipeline_stages_keep_columns_and_clean_documents(spark, sf0001):
     docs = spark.read.parquet(f"{sf0001}/documents.parquet")
     before = docs.count()
