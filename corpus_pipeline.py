@@ -45,8 +45,18 @@ def mix(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Pack documents, in the order of the mix, into sequences of 8,192 bytes."""
-    return packing.pack(in_written_order(docs), SEQUENCE_BYTES, order=F.col("place"))
+    """Pack documents, in the order of the mix, into sequences of 8,192 bytes.
+
+    The mix ends with documents of the largest source alone, which can't share sequences.
+    They are dealt over the whole mix and fill what room its sequences have left; the rest
+    of them still comes last.
+    """
+    docs = in_written_order(docs)
+    ends = [r["end"] for r in docs.groupBy("source").agg(F.max("place").alias("end")).orderBy(F.desc("end")).limit(2).collect()]
+    mixed = ends[1] + 1 if len(ends) > 1 else 0  # rows before only one source is left
+    late = (F.col("place") >= mixed) & F.lit(mixed > 0)
+    dealt = F.when(late, F.pmod(F.xxhash64("place"), F.lit(max(mixed, 1)))).otherwise(F.col("place"))
+    return packing.pack(docs, SEQUENCE_BYTES, order=dealt, late=late)
 
 
 STAGES = [

@@ -225,6 +225,22 @@ def test_packing_holds_every_byte_once_without_conflicts(spark):
     assert packing.pack(docs.limit(0), 100).count() == 0
 
 
+def test_packing_fills_sequences_of_a_table_stored_by_source(spark):
+    rows = [(i, f"{i:09d}", "en", f"s{i // 100}", 0) for i in range(1000)]
+    docs = spark.createDataFrame(rows, DOCS).coalesce(1)
+    assert packing.pack(docs, 100, group=100).select("sequence").distinct().count() <= 110  # 100 at best
+
+
+def test_late_documents_fill_room_and_open_the_last_sequences(spark):
+    rows = [(i, "x" * 49 + str(i), "en", "small" if i < 50 else "large", 0) for i in range(200)]
+    docs = spark.createDataFrame(rows, DOCS).coalesce(1)
+    got = packing.pack(docs, 120, group=20, order=F.col("doc_id"), late=F.col("doc_id") >= 50).toPandas()
+    first = got[got["doc_id"] < 50]["sequence"]
+    large = got[got["doc_id"] >= 50]["sequence"]
+    assert got["sequence"].nunique() == 150 and first.nunique() == 50 and large.isin(first).sum() == 50
+    assert large[~large.isin(first)].min() > first.max()
+
+
 def test_packing_follows_the_written_order(spark):
     # The second file is the larger one, so Spark reads it first.
     text = F.when(F.col("id") < 9000, F.lit("x" * 200)).otherwise(F.concat(*(F.sha2(F.concat("id", F.lit(i)), 512) for i in range(2))))
