@@ -32,10 +32,16 @@ def keep_harmless(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFr
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    groups = simhash.near_duplicates(docs, words=4, distance=4)
-    copies = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*(F.col(f"`{c}`") for c in docs.columns))
+    """Keep one row of each group of near-duplicates: the first with the smallest id.
+
+    Rows are told apart by their place in the table, as ids may be missing or repeated.
+    """
+    placed = in_written_order(docs)
+    rows = simhash.duplicate_groups(placed, words=4, distance=4, keep=("place",))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "place")).alias("first")
+    kept = rows.groupBy("component").agg(first).select("first.place")
+    copies = rows.join(kept, "place", "left_anti").select("place")
+    return placed.join(copies, "place", "left_anti").select(*(F.col(f"`{c}`") for c in docs.columns))
 
 
 def mix(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -21,6 +21,7 @@ from cosecha.llm.text import in_blocks
 from cosecha.session import materialize, ship_package
 
 SEED = 42
+NO_ID = (1 << 63) - 1  # stands for a null doc_id, so that it comes after all others
 PIVOTS = np.random.default_rng(11).integers(0, 1 << 63, 12, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -115,7 +116,8 @@ def _search(distance: int):
             waiting, whole = whole.iloc[cut:], whole.iloc[:cut]
             node = whole["node"].to_numpy()
             a, b = close_links(keys[:cut], whole["print"].to_numpy().view(np.uint64), distance)
-            yield pd.DataFrame({"a": node[a], "b": node[b]})
+            prints = whole["print"].to_numpy()
+            yield pd.DataFrame({"a": node[a], "a_print": prints[a], "b": node[b], "b_print": prints[b]})
     return links
 
 
@@ -143,14 +145,15 @@ def connected_components(links: DataFrame, name: str = "components") -> DataFram
         pairs = materialize(small.unionByName(least.withColumnRenamed("least", "root")).distinct(), spark, name)
 
 
-def near_duplicates(docs: DataFrame, words: int = 4, distance: int = 4, blocks: int = 6) -> DataFrame:
-    """``doc_id``, ``fingerprint`` (hex) and ``component_id`` of every document.
+def duplicate_groups(docs: DataFrame, words: int = 4, distance: int = 4, blocks: int = 6, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``doc_id``, ``print``, ``component`` and the columns ``keep`` of every row.
 
-    Documents are linked if their fingerprints differ in at most ``distance`` bits;
-    ``component_id`` is the smallest ``doc_id`` reachable over links. Null texts count as
-    empty, and texts without words share the fingerprint 0. Copies are searched once, by
-    their distinct fingerprint. More ``blocks`` make smaller candidate buckets and more keys;
-    6 suit up to about a hundred million distinct fingerprints, 8 more.
+    Rows are linked if their fingerprints differ in at most ``distance`` bits. ``component``
+    is the linked ``(id, print)`` with the smallest ``doc_id`` (``NO_ID`` if all are null), so
+    neither repeated nor missing ids join or part texts. Null texts count as empty, and texts
+    without words share the fingerprint 0. Copies are searched once, by their distinct
+    fingerprint. More ``blocks`` make smaller candidate buckets and more keys; 6 suit up to
+    about a hundred million distinct fingerprints, 8 more.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -160,10 +163,22 @@ def near_duplicates(docs: DataFrame, words: int = 4, distance: int = 4, blocks:
         for texts in batches:
             yield pd.Series(fingerprints([t or b"" for t in texts], words).view(np.int64))
 
-    printed = materialize(docs.select("doc_id", simhash(F.col("text").cast("binary")).alias("print")), spark, "fingerprints")
-    nodes = printed.groupBy("print").agg(F.min("doc_id").alias("node")).where("node IS NOT NULL")
+    printed = materialize(docs.select("doc_id", *keep, simhash(F.col("text").cast("binary")).alias("print")), spark, "fingerprints")
+    nodes = printed.groupBy("print").agg(F.coalesce(F.min("doc_id"), F.lit(NO_ID)).alias("node"))
     links = (_candidates(nodes, distance, blocks).repartition("key").sortWithinPartitions("key")
-             .mapInPandas(_search(distance), "a long, b long"))
-    groups = nodes.join(connected_components(links), "node", "left").select("print", F.coalesce("root", "node").alias("component_id"))
-    return printed.join(groups, "print", "left").select(
-        "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
+             .mapInPandas(_search(distance), "a long, a_print long, b long, b_print long"))
+    named = lambda node, mark: F.struct(F.col(node).alias("id"), F.col(mark).alias("print"))
+    linked = connected_components(links.select(named("a", "a_print").alias("a"), named("b", "b_print").alias("b")))
+    groups = nodes.select("print", named("node", "print").alias("node")).join(linked, "node", "left").select(
+        "print", F.coalesce("root", "node").alias("component"))
+    return printed.join(groups, "print").select("doc_id", "print", "component", *keep)
+
+
+def near_duplicates(docs: DataFrame, words: int = 4, distance: int = 4, blocks: int = 6) -> DataFrame:
+    """``doc_id``, ``fingerprint`` (hex) and ``component_id`` of every document.
+
+    ``component_id`` is the smallest ``doc_id`` reachable over links; see ``duplicate_groups``.
+    """
+    return duplicate_groups(docs, words, distance, blocks).select(
+        "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"),
+        F.nullif(F.col("component.id"), F.lit(NO_ID)).alias("component_id"))

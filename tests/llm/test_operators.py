@@ -264,3 +264,13 @@ def test_pipeline_stages_keep_columns_and_clean_documents(spark, sf0001):
     empty = docs.limit(0)
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, empty, sf0001).count() == 0
+
+
+def test_one_row_of_each_duplicate_group_stays(spark):
+    words = "one two three four five six seven eight nine ten".split()
+    first, second, third = " ".join(words), " ".join(reversed(words)), " ".join(words[::2] + words[1::2])
+    rows = [(1, first), (1, first), (5, first), (5, second), (None, third), (None, third), (None, first)]
+    docs = spark.createDataFrame([(i, t, "en", "s", 0) for i, t in rows], DOCS)
+    kept = corpus_pipeline.keep_distinct(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert Counter((r["doc_id"], r["text"]) for r in kept.collect()) == Counter([(1, first), (5, second), (None, third)])
