@@ -63,15 +63,16 @@ def _fences(width: float) -> list[Column]:
 
 
 def apply_quality_rules(docs: DataFrame, min_words: int = 50, most_repeated: float = 0.5,
-                        width: float = 3.0, least_docs: int = 100) -> DataFrame:
+                        width: float = 3.0, own_docs: int = 100) -> DataFrame:
     """Counts and verdict for every document: ``doc_id``, ``lang``, ``source``, the counts,
     ``base_failed`` and ``kept``.
 
     ``base_failed`` marks texts of under ``min_words`` words or with more than
     ``most_repeated`` of them repeated; null texts are among them. Others are kept if no
     measure lies above its fence. Quartiles come from the documents that pass the base rules
-    in the same language and source (null is a value like others); groups of under
-    ``least_docs`` such documents use the fences of all documents.
+    in the same language and source (null is a value like others). A group's own fence counts
+    by its number of such documents, against ``own_docs`` for the wider of the fences of its
+    source and its language, so a small group has no other rules than a large one.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -87,14 +88,17 @@ def apply_quality_rules(docs: DataFrame, min_words: int = 50, most_repeated: flo
         | (F.col("n_repeat_words") > most_repeated * F.col("n_words")))
     counted = materialize(counted, spark, "text-counts").withColumns(_measures())
     sound = counted.where(~F.col("base_failed"))
-    general = sound.agg(*_fences(width)).first()
-    groups = (sound.groupBy(F.col("lang").alias("group_lang"), F.col("source").alias("group_source"))
-              .agg(F.count("*").alias("docs"), *_fences(width)).where(F.col("docs") >= least_docs))
+    groups = sound.groupBy("lang", "source").agg(F.count("*").alias("docs"), *_fences(width)).alias("g")
+    sources, langs = (sound.groupBy(c).agg(*_fences(width)).alias(c) for c in ("source", "lang"))
+    groups = (groups.join(sources, F.col("g.source").eqNullSafe(F.col("source.source")))
+              .join(langs, F.col("g.lang").eqNullSafe(F.col("lang.lang"))))
+    blended = [((F.col("docs") * F.col(f"g.{name}_most") + own_docs * F.greatest(f"source.{name}_most", f"lang.{name}_most"))
+                / (F.col("docs") + own_docs)).alias(f"{name}_most") for name in SLACK]
+    groups = groups.select(F.col("g.lang").alias("group_lang"), F.col("g.source").alias("group_source"), *blended)
     joined = counted.join(groups, F.col("lang").eqNullSafe(F.col("group_lang"))
                           & F.col("source").eqNullSafe(F.col("group_source")), "left")
     normal = F.lit(True)
     for name in SLACK:
-        fence = F.coalesce(f"{name}_most", F.lit(general[f"{name}_most"]).cast("double"), F.lit(0.0))
-        normal = normal & (F.col(name) <= fence)
+        normal = normal & (F.col(name) <= F.coalesce(f"{name}_most", F.lit(0.0)))
     return joined.select("doc_id", "lang", "source", *COUNTS, "base_failed",
                          (~F.col("base_failed") & normal).alias("kept"))

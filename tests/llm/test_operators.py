@@ -274,3 +274,12 @@ def test_one_row_of_each_duplicate_group_stays(spark):
     kept = corpus_pipeline.keep_distinct(spark, docs, "")
     assert kept.columns == docs.columns
     assert Counter((r["doc_id"], r["text"]) for r in kept.collect()) == Counter([(1, first), (5, second), (None, third)])
+
+
+def test_small_sources_have_rules_of_their_own(spark):
+    rng = np.random.default_rng(9)
+    text = lambda mark: " ".join("".join(rng.choice(list("abcdefgh"), 5)) + mark for _ in range(60))
+    rows = [(i, text("#" if i < 10 else ""), "en", "code" if i < 10 else "news", 0) for i in range(300)]
+    rows += [(1000, text("####"), "en", "code", 0), (1001, text("#"), "en", "news", 0)]
+    got = {r["doc_id"]: r["kept"] for r in quality_rules.apply_quality_rules(spark.createDataFrame(rows, DOCS)).collect()}
+    assert all(got[i] for i in range(300)) and not got[1000] and not got[1001]
