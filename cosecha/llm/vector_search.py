@@ -115,8 +115,8 @@ def nearest(table: DataFrame, queries: DataFrame, k: int, sample_size: int = 20_
 
     Both have ``vec_id`` and ``embedding``; queries are rows of the table, and a query's own
     row is not among its results. Returns ``query_id, rank, vec_id, score``, nearest first,
-    ties to the smaller ``vec_id``. Vectors that are null, zero, of another length than the
-    first, or hold null or non-finite values take no part. The index learns from at most
+    ties to the smaller ``vec_id``. Vectors that are null, zero, of another length than
+    most, or hold null or non-finite values take no part. The index learns from at most
     ``sample_size`` vectors and holds all.
 
     Equal vectors are searched once. As they tie everywhere, only the ``k + 1`` smallest ids
@@ -127,11 +127,11 @@ def nearest(table: DataFrame, queries: DataFrame, k: int, sample_size: int = 20_
     finite = lambda v: F.coalesce(F.abs(v) < float("inf"), F.lit(False))
     sound = F.forall("embedding", finite) & F.exists("embedding", lambda v: v != 0)
     rows = table.where(F.coalesce(sound, F.lit(False))).select("vec_id", "embedding")
-    first = rows.select(F.size("embedding").alias("n")).first()
+    usual = rows.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), F.desc("n")).first()
     schema = "query_id long, rank int, vec_id long, score double"
-    if first is None:
+    if usual is None:
         return spark.createDataFrame([], schema)
-    rows = rows.where(F.size("embedding") == first["n"])
+    rows = rows.where(F.size("embedding") == usual["n"])
     copies = Window.partitionBy("embedding").orderBy("vec_id")
     base = (rows.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1)
             .groupBy("embedding").agg(F.sort_array(F.collect_list("vec_id")).alias("ids")))

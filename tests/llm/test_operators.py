@@ -283,3 +283,10 @@ def test_small_sources_have_rules_of_their_own(spark):
     rows += [(1000, text("####"), "en", "code", 0), (1001, text("#"), "en", "news", 0)]
     got = {r["doc_id"]: r["kept"] for r in quality_rules.apply_quality_rules(spark.createDataFrame(rows, DOCS)).collect()}
     assert all(got[i] for i in range(300)) and not got[1000] and not got[1001]
+
+
+def test_a_cut_off_vector_leaves_the_others_in(spark):
+    rng = np.random.default_rng(10)
+    rows = [(0, [1.0, 2.0])] + [(i, rng.normal(size=8).tolist()) for i in range(1, 60)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>").coalesce(1)
+    assert vector_search.nearest(table, table.where("vec_id = 20"), k=5).count() == 5
