@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cosecha.llm import language_id, mixing, packing, quality_network, quality_rules, simhash, token_planes, toxicity, vector_search, warc
+from cosecha.llm import language_id, mixing, packing, quality_network, quality_rules, secret_formats, simhash, token_planes, toxicity, vector_codes, vector_search, warc
 from cosecha.llm.text import held_out
-from cosecha.session import work_path
+from cosecha.session import bounded_join, work_path
 
 SEQUENCE_BYTES = 8192  # a training sequence of a byte-level model
 
@@ -87,3 +88,25 @@ def mixing_schedule(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = _table(spark, base_dir, "documents")
     sizes = docs.select("doc_id", "source", mixing.text_size().alias("size"))  # texts needn't move
     return mixing.mix_sources(sizes, mixing.tempered_weights(docs), F.col("size")).select("doc_id", "source", "mix.*")
+
+
+def compressed_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The code of every vector in 16 parts, its error, and that of all vectors of its label."""
+    codes, books = vector_codes.compress(_table(spark, base_dir, "embeddings"), keep=("label",))
+    entries = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    errors = codes.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    digits = F.transform("codes", lambda c: F.lower(F.lpad(F.hex(c), 2, "0")))
+    return bounded_join(codes, errors, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", F.array_join(digits, "").alias("code"), "error", "label_error", F.lit(entries).alias("codebooks_sha256"))
+
+
+def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Secrets per document: how many each rule finds, a hash of their places, and all places."""
+    found = secret_formats.find_secrets(_table(spark, base_dir, "documents"))
+    names = F.array(*map(F.lit, secret_formats.KINDS))
+    known = F.filter("secrets", lambda s: s["by_rule"])
+    listed = lambda spans: F.array_join(F.transform(
+        spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"].cast("string"), s["end"].cast("string"))), ",")
+    counts = [F.size(F.filter(known, lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{name}")
+              for kind, name in enumerate(secret_formats.KINDS)]
+    return found.select("doc_id", *counts, F.sha2(listed(known).cast("binary"), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
