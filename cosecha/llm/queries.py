@@ -107,6 +107,6 @@ def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
     known = F.filter("secrets", lambda s: s["by_rule"])
     listed = lambda spans: F.array_join(F.transform(
         spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"].cast("string"), s["end"].cast("string"))), ",")
-    counts = [F.size(F.filter(known, lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{name}")
+    counts = [F.size(F.array_remove(F.transform(known, lambda s: s["kind"] == F.lit(kind)), F.lit(False))).cast("long").alias(f"n_{name}")
               for kind, name in enumerate(secret_formats.KINDS)]
     return found.select("doc_id", *counts, F.sha2(listed(known).cast("binary"), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))

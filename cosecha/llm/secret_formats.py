@@ -12,7 +12,9 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -38,9 +40,11 @@ def find_strings(text: str) -> list[tuple[int, int, int, str]]:
     strings that overlap none of it; ``value`` is the credential without its surroundings."""
     found = [(kind, m.start(), m.end(), m[1]) for kind, (rule, least) in enumerate(RULES.values())
              for m in rule.finditer(text) if len(m[1]) >= least]
-    known = [f[1:3] for f in found]
+    known = sorted(f[1:3] for f in found)
+    starts, reach = [k[0] for k in known], list(accumulate((k[1] for k in known), max))
     for m in LIKE_A_CREDENTIAL.finditer(text):
-        if not any(start < m.end() and m.start() < end for start, end in known):
+        before = bisect_left(starts, m.end())
+        if not before or reach[before - 1] <= m.start():
             found.append((OTHER, m.start(), m.end(), m[0]))
     return found
 
