@@ -171,9 +171,9 @@ def t_quantile(prob: float, df: float) -> float:
 
 def pearson_p_value(r: float, n: int) -> float:
     """Two-sided p-value of a Pearson correlation ``r`` over ``n`` points."""
-    if r is None or math.isnan(r) or n <= 2:
+    if r is None or math.isnan(r) or n < 2:
         return float("nan")
-    if abs(r) >= 1.0:
+    if abs(r) >= 1.0 or n == 2:  # two points always lie on a line
         return 0.0
     t = r * math.sqrt((n - 2) / (1.0 - r * r))
     return t_two_sided_p(t, n - 2)

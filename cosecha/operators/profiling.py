@@ -55,14 +55,11 @@ def frequency_retention(corrected: DataFrame,
     """For each minimum rows per heading: share of all rows kept, headings kept and
     headings in total. Works on per-heading counts, one row per product."""
     counts = corrected.groupBy("heading").agg(F.count(F.lit(1)).alias("rows"))
-    grid = counts.withColumn("min_count", F.explode(F.array(*[F.lit(int(t)) for t in thresholds])))
     named = F.col("heading").isNotNull()
-    kept = named & (F.col("rows") >= F.col("min_count"))
-    return grid.groupBy(F.col("min_count").cast("long").alias("min_count")).agg(
-        _share(F.sum(F.when(kept, F.col("rows")).otherwise(0)), F.sum("rows")).alias("fraction"),
-        F.count_if(kept).alias("headings_kept"),
-        F.count_if(named).alias("headings_total"),
-    )
+    each = [F.struct(F.lit(int(t)).cast("long").alias("min_count"), F.coalesce(F.sum(F.when(kept, F.col("rows"))), F.lit(0)).alias("kept"),
+                     F.count_if(kept).alias("headings_kept")) for t in thresholds for kept in [named & (F.col("rows") >= t)]]
+    total = counts.agg(F.explode(F.array(*each)).alias("t"), F.sum("rows").alias("rows"), F.count_if(named).alias("headings_total"))
+    return total.select("t.min_count", _share(F.col("t.kept"), F.col("rows")).alias("fraction"), "t.headings_kept", "headings_total")
 
 
 def combined_retention(fact: DataFrame, box: DataFrame) -> DataFrame:
@@ -152,6 +149,9 @@ def table_profile(raw: DataFrame) -> DataFrame:
     rolled = per_batch.select(
         F.explode(F.array(F.struct(F.col("batch_week").alias("scope"), F.col("rows")),
                           F.struct(F.lit("all").alias("scope"), F.col("rows")))).alias("s"))
+    # The whole table has a row even if it is empty.
+    rolled = rolled.unionByName(raw.sparkSession.range(1).select(
+        F.struct(F.lit("all").alias("scope"), F.lit(0).cast("long").alias("rows")).alias("s")))
     return rolled.groupBy("s.scope").agg(F.sum("s.rows").cast("long").alias("rows")).select(
         "scope", "rows", F.lit(ncols).alias("columns"))
 

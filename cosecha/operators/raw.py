@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cosecha.functions import dates
 from cosecha.session import bounded_join
@@ -59,3 +63,26 @@ def union_batches(frames) -> DataFrame:
     for df in frames[1:]:
         out = out.unionByName(df, allowMissingColumns=True)
     return out
+
+
+def stack_batches(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
+    """One table in ``schema`` from stored batches whose columns changed over time.
+
+    Columns are matched by name, whatever their case and order, and cast to the declared types;
+    those a batch lacks are null. Batches with the same columns are read in one scan, so the plan
+    grows with the kinds of batches and not with their number.
+    """
+    def stored_schema(path: str) -> tuple:
+        return tuple((f.name, f.dataType.simpleString()) for f in spark.read.parquet(path).schema)
+
+    kinds: dict[tuple, list[str]] = {}
+    with ThreadPoolExecutor(16) as pool:  # a look at one file's footer each
+        for path, kind in zip(paths, pool.map(stored_schema, paths)):
+            kinds.setdefault(kind, []).append(path)
+    frames = []
+    for kind, same in kinds.items():
+        held = {name.lower(): name for name, _ in kind}
+        rows = spark.read.schema(", ".join(f"`{name}` {of}" for name, of in kind)).parquet(*same)
+        frames.append(rows.select(*(F.col(f"`{held[f.name.lower()]}`").cast(f.dataType).alias(f.name) for f in schema if f.name.lower() in held)))
+    empty = spark.createDataFrame([], schema)
+    return union_batches([empty, *frames])

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cosecha.functions import dates
-from cosecha.session import bounded_join
+from cosecha.session import bounded_join, materialize
 
 # Default sandbox bounds: boarding year, FOB value (USD), net weight (kg) and the fewest
 # shipments a heading needs to be analysed.
@@ -104,6 +104,7 @@ def build_sandbox(fact: DataFrame, dimension: DataFrame, year: int = DEFAULT_YEA
                   usd: float = DEFAULT_USD, kg: float = DEFAULT_KG,
                   min_count: int = DEFAULT_MIN_COUNT) -> DataFrame:
     """Remap, bound, then keep frequent headings, in that order: frequencies are counted
-    after remapping and bounding."""
-    bounded = threshold_filter(remap_headings(fact, dimension), year, usd, kg)
-    return frequent_headings(bounded, min_count).select(*SANDBOX_COLUMNS)
+    after remapping and bounding. The bounded rows are written once, as they are both counted
+    and filtered."""
+    bounded = threshold_filter(remap_headings(fact, dimension), year, usd, kg).select(*SANDBOX_COLUMNS)
+    return frequent_headings(materialize(bounded, fact.sparkSession, "bounded-shipments"), min_count)

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cosecha.functions import codes
-from cosecha.operators import curation, formatting
+from cosecha.operators import curation, formatting, links
 from cosecha.plans import common
-from cosecha.session import materialize, work_path
+from cosecha.session import materialize, path_exists, work_path
 from cosecha.sources import sheets, tables
 
 log = logging.getLogger(__name__)
@@ -95,6 +95,12 @@ def import_heading_dimension(spark: SparkSession, base_dir: str, out_dir: str |
     return written
 
 
+def heading_targets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where each curated product code ends up when its mappings are followed to the end, to
+    find codes mapped in circles or to codes that were never curated."""
+    return links.follow_mappings(common.dimension(spark, base_dir))
+
+
 def new_heading_sheet(spark: SparkSession, base_dir: str, dimension: DataFrame, out_dir: str) -> DataFrame:
     """Product codes not yet in ``dimension`` with their merged labels, also written to
     ``out_dir`` as the CSV sheet a person edits; nothing is written if there are none."""
@@ -111,14 +117,19 @@ def append_curated_headings(spark: SparkSession, proposed: DataFrame, edited_dir
 
     Reads and writes ``dimension_dir/dimension``; rejected rows go to
     ``dimension_dir/quarantine`` with the reason. Codes that the dimension holds already are
-    left alone, so a second run appends nothing. Returns for every ``proposed`` code whether
+    left alone, as are rows in quarantine, so a second run appends nothing. Returns for every ``proposed`` code whether
     it was ``loaded``, ``quarantined`` or ``uncurated`` (missing from the edited sheet).
     """
     valid, rejected = curation.conform_dimension(sheets.read_curation_sheet(spark, edited_dir))
     held = spark.read.schema(valid.schema).parquet(f"{dimension_dir}/dimension").select("heading")
     valid = materialize(valid.join(held, "heading", "left_anti"), spark, "curated")
     rejected = materialize(rejected.join(held, "heading", "left_anti"), spark, "rejected")
-    for rows, name in ((valid, "dimension"), (rejected, "quarantine")):
+    unlisted = rejected
+    if path_exists(spark, f"{dimension_dir}/quarantine"):
+        # Each row counts, so one rejected twice is listed twice, but not again by the next run.
+        listed = spark.read.schema(rejected.schema).parquet(f"{dimension_dir}/quarantine")
+        unlisted = materialize(rejected.exceptAll(listed), spark, "unlisted")
+    for rows, name in ((valid, "dimension"), (unlisted, "quarantine")):
         if not rows.isEmpty():
             rows.write.mode("append").parquet(f"{dimension_dir}/{name}")
     log.info("new headings: %d rows loaded, %d quarantined", valid.count(), rejected.count())

@@ -7,9 +7,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cosecha.operators import formatting, profiling
+from cosecha.operators import formatting, history, profiling
 from cosecha.plans import common
 from cosecha.session import work_path
+from cosecha.sources import tables
 
 log = logging.getLogger(__name__)
 
@@ -33,6 +34,17 @@ def fact_violations(spark: SparkSession, base_dir: str) -> DataFrame:
     return formatting.fact_violations(common.current_raw(spark, base_dir))
 
 
+def fact_history(spark: SparkSession, base_dir: str, history_dir: str | None = None) -> DataFrame:
+    """Fact rows of all loads, replaced ones too, with the time during which each was valid.
+
+    Adds the loads that ``history_dir`` lacks; ``operators.history.facts_on`` reads the fact
+    table as of any past day from there.
+    """
+    history_dir = history_dir or work_path(spark, "fact_history")
+    log.info("loads added to the history: %d", history.append_history(tables.export_records(spark, base_dir), history_dir))
+    return history.read_history(spark, history_dir)
+
+
 def corrected_exports(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every fact row with its remapped heading, curated description and parsed date."""
     return common.corrected(spark, base_dir)
@@ -69,6 +81,14 @@ def combined_retention(spark: SparkSession, base_dir: str) -> DataFrame:
 
 FORMAT_EXPORTS_HISTORICAL_SQL = "WITH " + common.FACT_CTE + "\nSELECT * FROM fact"
 
+FACT_HISTORY_SQL = """WITH loads AS (
+    SELECT batch_week, load_date, lead(load_date) OVER (PARTITION BY batch_week ORDER BY load_date) AS known_until
+    FROM (SELECT DISTINCT batch_week, load_date FROM export_records)
+), """ + common.FACT_CTE.replace(common.CURRENT_ROWS_CTE, "current_rows AS (FROM export_records)").replace(
+    "           batch_week\n", "           batch_week, load_date\n") + """
+SELECT fact.* EXCLUDE (load_date), load_date AS known_from, known_until
+FROM fact JOIN loads USING (batch_week, load_date)"""
+
 FACT_VIOLATIONS_SQL = "WITH " + common.CURRENT_ROWS_CTE + """,
 in_scope AS (
     SELECT *, """ + common.PAD_SQL.format(c="part_nandi") + """ AS heading FROM current_rows

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cosecha.functions import dates
 from cosecha.operators import sandbox as sandbox_ops
 from cosecha.operators import series as series_ops
+from cosecha.operators import stretches
 from cosecha.plans import common
 
 # Default keyword of the ad-hoc weekly series (blueberries, upper case as customs writes it).
@@ -56,6 +57,16 @@ def weekly_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
     return series_ops.weekly_rollup(common.analysis_sandbox(spark, base_dir))
 
 
+def shipping_seasons(spark: SparkSession, base_dir: str) -> DataFrame:
+    """When each product's seasons began and ended, and what was shipped in and between them."""
+    return stretches.shipping_seasons(weekly_rollup(spark, base_dir))
+
+
+def level_shifts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Days on which a product's price or shipped weight moved to a lastingly different level."""
+    return stretches.level_shifts(common.stored_daily(spark, base_dir))
+
+
 def _keyword_rows(spark: SparkSession, base_dir: str, pattern: str, since: dt.date) -> DataFrame:
     fact = common.fact(spark, base_dir)
     boarding = dates.parse_yyyymmdd("boarding_date")
@@ -178,6 +189,18 @@ SELECT k.heading, k.week_end, coalesce(w.shipments, 0) AS shipments,
        coalesce(w.net_weight, 0) AS net_weight, w.usd_kg
 FROM weeks k LEFT JOIN w ON k.heading = w.heading AND k.week_end = w.week_end"""
 
+SHIPPING_SEASONS_SQL = "WITH weekly AS (" + WEEKLY_ROLLUP_SQL + """),
+marked AS (
+    SELECT *, net_weight < avg(net_weight) OVER (PARTITION BY heading) / 4 AS quiet,
+           row_number() OVER (PARTITION BY heading ORDER BY week_end) AS place FROM weekly
+),
+runs AS (SELECT *, place - row_number() OVER (PARTITION BY heading, quiet ORDER BY week_end) AS run FROM marked),
+gaps AS (SELECT *, NOT (quiet AND count(*) OVER (PARTITION BY heading, quiet, run) >= 4) AS in_season FROM runs),
+parts AS (SELECT *, place - row_number() OVER (PARTITION BY heading, in_season ORDER BY week_end) AS part FROM gaps)
+SELECT heading, CAST(min(week_end) - INTERVAL 6 DAY AS DATE) AS first_day, max(week_end) AS last_day, in_season,
+       count(*) AS weeks, CAST(sum(shipments) AS BIGINT) AS shipments, sum(net_weight) AS net_weight
+FROM parts GROUP BY heading, in_season, part"""
+
 KEYWORD_SERIES_SQL = "WITH " + common.FACT_CTE + """,
 kept AS (
     SELECT """ + common.DATE8_SQL.format(c="boarding_date") + """ AS d, net_weight, value_usd
