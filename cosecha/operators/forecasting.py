@@ -239,3 +239,38 @@ def model_win_share(ranked: DataFrame) -> DataFrame:
     return wins.select("measure", "steps", "model", "wins",
                        (F.col("wins") * 100.0 / total).alias("percent"))
 
+
+MONTHLY_SCHEMA = ("heading string, measure string, steps int, month date, train_pairs long, test_pairs long, "
+                  "coefficients array<double>, rmse double, mae double")
+
+
+def backtest_monthly(features: DataFrame, steps: Sequence[int] = DEFAULT_STEPS, least: int = 365) -> DataFrame:
+    """The least-squares model of every series and horizon, fitted anew before each month.
+
+    Pairs whose later day lies before the month train, and those whose earlier day lies in it
+    test; months with fewer than ``least`` training pairs or no test pair are left out. Nothing is
+    refitted from raw days: a month's pairs are folded into the triangular factor of all earlier
+    ones, which has a row per feature and determines the same least-norm coefficients.
+    """
+    pairs = horizon_shift(features, steps, extra=["features"])
+    return spread_groups(pairs, [*KEY, "steps"]).groupBy(*KEY, "steps").applyInPandas(
+        lambda group: _monthly_fits(group, least), MONTHLY_SCHEMA)
+
+
+def _monthly_fits(pairs: pd.DataFrame, least: int) -> pd.DataFrame:
+    pairs = pairs.sort_values("ds")
+    x, y = _matrix(pairs["features"]), pairs["target_y"].to_numpy(float)
+    day, later = (pd.to_datetime(pairs[c]).to_numpy("datetime64[M]") for c in ("ds", "target_ds"))
+    folded, factor, out = 0, np.zeros((0, x.shape[1] + 1)), []
+    for month in np.unique(day):
+        known, first, end = np.searchsorted(later, month), *np.searchsorted(day, [month, month + 1])
+        factor = np.linalg.qr(np.vstack([factor, np.column_stack([x[folded:known], y[folded:known]])]), mode="r")
+        folded = known
+        if known < least:
+            continue
+        cutoff = np.finfo(float).eps * max(known, x.shape[1])
+        coefficients = np.linalg.lstsq(factor[:, :-1], factor[:, -1], rcond=cutoff)[0]
+        error = x[first:end] @ coefficients - y[first:end]
+        out.append((*pairs.iloc[0][[*KEY, "steps"]], month.astype("datetime64[D]").item(), known, end - first, coefficients,
+                    np.sqrt(np.mean(error**2)), np.mean(np.abs(error))))
+    return pd.DataFrame(out, columns=[column.split()[0] for column in MONTHLY_SCHEMA.split(", ")])

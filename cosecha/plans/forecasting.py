@@ -125,6 +125,14 @@ def stored_unshifted_forecasts(spark: SparkSession, base_dir: str, fit_on: str =
         feature_table(spark, base_dir, fit_on), list(fc.UNSHIFTED)))
 
 
+def backtest_monthly(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The linear model backtested from the start of every month, to see how its coefficients
+    and errors change over the years; the table is stored under ``out_dir``."""
+    out_dir = out_dir or work_path(spark, "monthly_backtest")
+    fc.backtest_monthly(feature_table(spark, base_dir, "all")).write.mode("overwrite").parquet(out_dir)
+    return spark.read.schema(fc.MONTHLY_SCHEMA).parquet(out_dir)
+
+
 def backtest_multi_step(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                         params: Mapping[str, dict] | None = None, fit_on: str = "train") -> DataFrame:
     """Five shifted models on every series at 30, 60 and 90 days; stored error metrics.

@@ -10,6 +10,7 @@ import pytest
 
 from cosecha.operators import forecasting as fc
 from cosecha.operators import models
+from cosecha.plans import forecasting as jobs
 
 
 def _features(spark, n=200, heading="0801000000"):
@@ -122,3 +123,31 @@ def test_forecasts_beyond_the_last_day(spark):
 def test_a_series_too_short_to_train_has_no_errors(spark):
     out = fc.unshifted_forecasts(_features(spark, 1)).toPandas()
     assert len(out) == 2 and out["yhat"].isna().all()
+
+
+def test_monthly_coefficients_equal_direct_fits(spark):
+    rng = np.random.default_rng(5)
+    days = pd.date_range("2020-01-15", periods=700)
+    season = np.sin(np.arange(700) / 58)
+    x = np.column_stack([np.linspace(50, 90, 700), season, 2 * season, rng.normal(size=700)])  # two are collinear
+    y = x @ [1, 2, 0, 3] + rng.normal(size=700)
+    rows = [("h", "usd_kg", d.date(), float(v), f.tolist()) for d, v, f in zip(days, y, x)] + [("short", "usd_kg", days[0].date(), 1.0, [1.0])]
+    table = spark.createDataFrame(rows, "heading string, measure string, ds date, y double, features array<double>")
+    got = fc.backtest_monthly(table, steps=(30, 60), least=200).toPandas()
+    assert set(got["heading"]) == {"h"} and not got.duplicated(["steps", "month"]).any()
+    for r in got.itertuples():
+        month, ahead = pd.Timestamp(r.month), pd.Timedelta(r.steps, "D")
+        train = np.flatnonzero((days + ahead < month) & (days + ahead <= days[-1]))
+        test = np.flatnonzero((days >= month) & (days < month + pd.offsets.MonthBegin()) & (days + ahead <= days[-1]))
+        direct = np.linalg.lstsq(x[train], y[train + r.steps], rcond=None)[0]
+        error = x[test] @ direct - y[test + r.steps]
+        assert (r.train_pairs, r.test_pairs) == (len(train), len(test)) and len(train) >= 200
+        np.testing.assert_allclose(r.coefficients, direct, rtol=1e-7, atol=1e-9)
+        np.testing.assert_allclose([r.rmse, r.mae], [np.sqrt(np.mean(error**2)), np.abs(error).mean()], rtol=1e-8)
+    assert (got["steps"] == 30).sum() == 15
+
+
+def test_stored_metrics_read_back(spark, tmp_dir):
+    rows = [("0704110000", "usd_kg", "gam", 30, 120, 1 / 3, 1e-12), ("0812400000", "net_weight", "arima", 90, 0, None, None)]
+    metrics = spark.createDataFrame(rows, fc.METRICS_SCHEMA)
+    assert sorted(map(tuple, jobs.store_metrics(spark, metrics, f"{tmp_dir}/metrics").collect())) == rows
