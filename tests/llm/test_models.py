@@ -96,15 +96,35 @@ def test_suffix_automaton_spells_exactly_the_substrings():
     assert spelled == {text[i:j] for i in range(len(text)) for j in range(i + 1, len(text) + 1)}
 
 
-def test_phrases_match_a_search_by_hand():
-    text = b"the cat sat on the mat"
-    edges = language_id.suffix_automaton(text)
-    for word in (b"the", b"catmat", b"xx", b"themats on", b"", b"tatax"):
-        count, rest = 0, word
-        while rest:
-            size = max((n for n in range(1, len(rest) + 1) if rest[:n] in text), default=1)
-            count, rest = count + 1, rest[size:]
-        assert language_id.phrases(word, edges) == count, word
+def plain_phrases(text: bytes, sample: bytes) -> int:
+    count = 0
+    while text:
+        size = max((n for n in range(1, len(text) + 1) if text[:n] in sample), default=1)
+        count, text = count + 1, text[size:]
+    return count
+
+
+@pytest.mark.parametrize("piece", [7, 2048])
+def test_predictions_equal_a_search_by_hand(monkeypatch, piece):
+    monkeypatch.setattr(language_id, "PIECE", piece)
+    samples = {"en": [b"The cat sat on the mat", b"a dog eats"], "es": ["el gato comió ñame y el perro".encode()], "zz": [b"qqq"]}
+    model = language_id.LanguageModel(samples)
+    texts = [b"the mat sat on a  dog\nand ate", "El perro comió".encode(), b"", b"xx", b"qqqq qqq", "日本".encode(), b"123", b"the cat " * 30]
+    plain = []
+    for text in texts:
+        running = language_id.running_text(text)
+        counts = [sum(plain_phrases(running[i:i + piece], b"".join(map(language_id.running_text, samples[language])))
+                      for i in range(0, len(running), piece)) for language in sorted(samples)]
+        best = counts.index(min(counts))
+        letters = any(map(str.isalpha, text.decode()))
+        plain.append((sorted(samples)[best], 1 - counts[best] / sorted(counts)[1]) if letters else ("und", 0.0))
+    assert model.predict(texts) == plain and [p[0] for p in plain[:2]] == ["en", "es"]
+
+
+def test_every_labelled_language_is_learned(spark):
+    rows = [(i, "short text here", "en") for i in range(30)] + [(100 + i, f"solo textos largos {i} " * (2000 + i), "es") for i in range(30)]
+    model = language_id.fit_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert [p[0] for p in model.predict([b"textos largos", b"here"])] == ["es", "en"]
 
 
 def test_language_of_odd_texts(spark):
