@@ -14,12 +14,13 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cosecha.session import materialize, ship_package
+from cosecha.session import bounded_join, materialize, ship_package
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 SYMBOLS = b"#*$%&|<>"
-# Measures that are fenced, and the least distance a fence keeps from the nearer quartile.
-SLACK = {"symbols_per_word": 0.2, "dup_lines_per_word": 0.05, "repeat_share": 0.25, "chars_per_word": 3.0}
+# Measures that are fenced, each with the share of a group's texts taken to be normal in it. Sound
+# texts differ most in how much they repeat (refrains, lists, tables), so there it is larger.
+NORMAL = {"symbols_per_word": 0.9, "chars_per_word": 0.9, "dup_lines_per_word": 0.99, "repeat_share": 0.99}
 
 
 def text_counts(text: bytes | None) -> tuple[int, int, int, int, int]:
@@ -46,19 +47,21 @@ def text_counts(text: bytes | None) -> tuple[int, int, int, int, int]:
 
 
 def _measures() -> dict[str, Column]:
+    """Each measure, and as ``least_`` the least that a text's small counts make likely."""
     words = F.greatest(F.col("n_words"), F.lit(1))
-    return {"symbols_per_word": F.col("n_symbols") / words, "dup_lines_per_word": F.col("n_dup_lines") / words,
-            "repeat_share": F.col("n_repeat_words") / words, "chars_per_word": F.col("word_chars") / words}
+    counts = {"symbols_per_word": "n_symbols", "dup_lines_per_word": "n_dup_lines", "repeat_share": "n_repeat_words"}
+    least = {f"least_{name}": F.greatest(F.col(c) - 3 * F.sqrt(c), F.lit(0)) / words for name, c in counts.items()}
+    length = F.col("word_chars") / words
+    return {name: F.col(c) / words for name, c in counts.items()} | least | {"chars_per_word": length, "least_chars_per_word": length}
 
 
 def _fences(width: float) -> list[Column]:
-    """Per measure, the upper end of what is normal: ``width`` interquartile ranges (or the
-    slack, if larger) above the third quartile of the rows that are aggregated."""
+    """Per measure, the upper end of what is normal in the rows that are aggregated: ``width``
+    times as far above the upper quantile as that lies above the median."""
     out = []
-    for name, slack in SLACK.items():
-        quartiles = F.percentile_approx(name, [0.25, 0.75], 1000)
-        spread = F.greatest(width * (quartiles[1] - quartiles[0]), F.lit(slack))
-        out.append((quartiles[1] + spread).alias(f"{name}_most"))
+    for name, share in NORMAL.items():
+        quantiles = F.percentile_approx(name, [0.5, share], 1000)
+        out.append((quantiles[1] + width * (quantiles[1] - quantiles[0])).alias(f"{name}_most"))
     return out
 
 
@@ -69,7 +72,7 @@ def apply_quality_rules(docs: DataFrame, min_words: int = 50, most_repeated: flo
 
     ``base_failed`` marks texts of under ``min_words`` words or with more than
     ``most_repeated`` of them repeated; null texts are among them. Others are kept if no
-    measure lies above its fence. Quartiles come from the documents that pass the base rules
+    measure clearly lies above its fence. Quantiles come from the documents that pass the base rules
     in the same language and source (null is a value like others). A group's own fence counts
     by its number of such documents, against ``own_docs`` for the wider of the fences of its
     source and its language, so a small group has no other rules than a large one.
@@ -93,12 +96,12 @@ def apply_quality_rules(docs: DataFrame, min_words: int = 50, most_repeated: flo
     groups = (groups.join(sources, F.col("g.source").eqNullSafe(F.col("source.source")))
               .join(langs, F.col("g.lang").eqNullSafe(F.col("lang.lang"))))
     blended = [((F.col("docs") * F.col(f"g.{name}_most") + own_docs * F.greatest(f"source.{name}_most", f"lang.{name}_most"))
-                / (F.col("docs") + own_docs)).alias(f"{name}_most") for name in SLACK]
+                / (F.col("docs") + own_docs)).alias(f"{name}_most") for name in NORMAL]
     groups = groups.select(F.col("g.lang").alias("group_lang"), F.col("g.source").alias("group_source"), *blended)
-    joined = counted.join(groups, F.col("lang").eqNullSafe(F.col("group_lang"))
+    joined = bounded_join(counted, groups, F.col("lang").eqNullSafe(F.col("group_lang"))
                           & F.col("source").eqNullSafe(F.col("group_source")), "left")
     normal = F.lit(True)
-    for name in SLACK:
-        normal = normal & (F.col(name) <= F.coalesce(f"{name}_most", F.lit(0.0)))
+    for name in NORMAL:
+        normal = normal & (F.col(f"least_{name}") <= F.coalesce(f"{name}_most", F.lit(0.0)))
     return joined.select("doc_id", "lang", "source", *COUNTS, "base_failed",
                          (~F.col("base_failed") & normal).alias("kept"))
