@@ -70,32 +70,44 @@ def fit_index(sample: np.ndarray, norm: float, lists: int, k: int, recall: float
 
 
 def scan(index: VectorIndex, base: np.ndarray, queries: np.ndarray, limits: np.ndarray, k: int,
-         doubt: float = 2.1) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+         doubt: float = 1.6, alive: list[int] | None = None) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For each query, positions and inner products of up to ``k`` nearest of ``base``.
 
-    ``limits`` holds the squared distance that a candidate has to beat. After ``d`` of ``D``
-    dimensions it is dropped if its partial distance, scaled by ``D / d``, exceeds the limit
-    by the factor ``(1 + doubt / sqrt(d)) ** 2``.
+    ``limits`` holds the squared distance that a candidate has to beat. It is tightened while
+    scanning: after a block of dimensions, the candidates that seem nearest are measured in full. After
+    ``d`` of ``D`` dimensions a candidate is dropped if its partial distance, scaled by ``D / d``,
+    exceeds the limit by the factor ``(1 + doubt * sqrt((1 - d / D) / d)) ** 2``, which allows for
+    what the dimensions to come may still change. ``alive``, if given, is extended by the number
+    of pairs left after each block.
     """
     points = index.rotated(base)
+    dims = points.shape[1]
     for begin in range(0, len(queries), 256):
         asked = index.rotated(queries[begin:begin + 256], query=True)
-        bound = limits[begin:begin + 256]
-        far, dims, rows, columns = np.zeros((len(asked), len(points))), points.shape[1], None, None
+        bound = limits[begin:begin + 256].copy()
+        far, rows, columns = np.zeros((len(asked), len(points))), None, None
         for at in range(0, dims, COLUMNS):
             q, p = asked[:, at:at + COLUMNS], points[:, at:at + COLUMNS]
+            done = min(at + COLUMNS, dims)
+            allowed = (done / dims) * (1 + doubt * np.sqrt((1 - done / dims) / done))**2
             if rows is None:
                 far += (q**2).sum(1)[:, None] + (p**2).sum(1) - 2 * q @ p.T
-                done = min(at + COLUMNS, dims)
-                alive = far * (dims / done) <= (bound * (1 + (done < dims) * doubt / np.sqrt(done))**2 + 1e-9)[:, None]
-                if alive.mean() < 0.05 or done == dims:  # few are left: go on with these pairs alone
-                    rows, columns = np.nonzero(alive)
+                if done < dims and len(points) > 4 * k:
+                    likely = np.argpartition(far, 4 * k, axis=1)[:, :4 * k]
+                    whole = ((asked[:, None] - points[likely])**2).sum(2)
+                    bound = np.minimum(bound, np.partition(whole, k - 1, axis=1)[:, k - 1])
+                left = far <= (bound * allowed + 1e-9)[:, None]
+                count = np.count_nonzero(left)
+                if count < 0.1 * left.size or done == dims:  # few are left: go on with these pairs alone
+                    rows, columns = np.nonzero(left)
                     far = far[rows, columns]
-                continue
-            far += ((q[rows] - p[columns])**2).sum(1)
-            done = min(at + COLUMNS, dims)
-            alive = far * (dims / done) <= bound[rows] * (1 + (done < dims) * doubt / np.sqrt(done))**2 + 1e-9
-            rows, columns, far = rows[alive], columns[alive], far[alive]
+            else:
+                far += ((q[rows] - p[columns])**2).sum(1)
+                left = far <= bound[rows] * allowed + 1e-9
+                rows, columns, far = rows[left], columns[left], far[left]
+                count = len(rows)
+            if alive is not None:
+                alive.append(count)
         cuts = np.searchsorted(rows, np.arange(len(asked) + 1))
         for i, (a, b) in enumerate(zip(cuts, cuts[1:])):
             found = columns[a:b]

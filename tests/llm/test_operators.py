@@ -47,6 +47,27 @@ def test_nearest_matches_brute_force(spark):
     assert few.count() == 2
 
 
+def test_scan_drops_candidates_early_and_keeps_the_nearest():
+    rng = np.random.default_rng(12)
+    centres = rng.normal(size=(30, 64))
+    base = centres[rng.integers(0, 30, 6000)] + rng.normal(size=(6000, 64)) * 0.7
+    index = vector_search.fit_index(base[:2000], np.sqrt((base**2).sum(1)).max(), 40, 10)
+    alive, hits = [], 0
+    for i, found, score in vector_search.scan(index, base, base[:100], np.full(100, np.inf), 10, alive=alive):
+        exact = base @ base[i]
+        assert np.allclose(score, exact[found]) and len(found) <= 10
+        hits += len(set(found) & set(np.argsort(-exact)[:10]))
+    assert hits >= 0.98 * 1000
+    assert alive == sorted(alive, reverse=True) and alive[2] < 0.15 * 600_000 and sum(alive) < 0.5 * 5 * 600_000, alive
+
+
+def test_tied_neighbours_come_by_id(spark):
+    rows = [(i, [1.0, float(i % 3 == 0), 0.0]) for i in range(40)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    got = vector_search.nearest(table, table.where("vec_id IN (0, 1)"), k=5).orderBy("query_id", "rank").collect()
+    assert [(r["query_id"], r["vec_id"], r["score"]) for r in got] == [(0, i, 2.0) for i in (3, 6, 9, 12, 15)] + [(1, i, 1.0) for i in (0, 2, 3, 4, 5)]
+
+
 def test_close_links_connect_like_all_pairs():
     rng = np.random.default_rng(4)
     centres = rng.integers(0, 1 << 63, 30, dtype=np.uint64)
@@ -181,6 +202,27 @@ def test_rules_follow_each_source(spark):
     assert quality_rules.apply_quality_rules(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_fences_equal_exact_quantiles(spark):
+    rng = np.random.default_rng(7)
+    word = lambda n: "".join(rng.choice(list("abcdefgh"), n))
+    rows = [(i, " ".join(word(4 + i % 5 + (i % 2) * 3) for _ in range(60 + i)), ["en", None][i % 2], ["a", "b"][i % 4 // 2], 0) for i in range(160)]
+    long = " ".join(word(15) for _ in range(60))
+    rows += [(1000 + i, long, ["en", None][i % 2], ["a", "b"][i // 2], 0) for i in range(4)]
+    got = {r["doc_id"]: r for r in quality_rules.apply_quality_rules(spark.createDataFrame(rows, DOCS), width=1.5, own_docs=50).collect()}
+    mean = {i: r["word_chars"] / r["n_words"] for i, r in got.items()}
+
+    def fence(chosen):
+        values = sorted(mean[r[0]] for r in chosen)
+        at = lambda share: values[max(int(np.ceil(share * len(values))) - 1, 0)]
+        return at(0.9) + 1.5 * (at(0.9) - at(0.5)), len(values)
+
+    for i, _, lang, source, _ in rows:
+        own, docs = fence([r for r in rows if r[2:4] == (lang, source)])
+        wider = max(fence([r for r in rows if r[2] == lang])[0], fence([r for r in rows if r[3] == source])[0])
+        assert got[i]["kept"] == (mean[i] <= (docs * own + 50 * wider) / (docs + 50)), i
+    assert 100 < sum(r["kept"] for r in got.values()) < len(rows)
+
+
 def test_mix_keeps_every_source_within_a_block(spark):
     rows = [(i, "x" * (i % 37), "en", "big" if i % 3 else ("small" if i % 2 else None), 0) for i in range(3000)] + [(1, "a", "en", "big", 0), (None, None, None, "rare", 0)]
     docs = spark.createDataFrame(rows, DOCS).withColumn("bucket", F.lit("clash"))
