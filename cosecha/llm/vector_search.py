@@ -73,8 +73,9 @@ def scan(index: VectorIndex, base: np.ndarray, queries: np.ndarray, limits: np.n
          doubt: float = 1.6, alive: list[int] | None = None) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For each query, positions and inner products of up to ``k`` nearest of ``base``.
 
-    ``limits`` holds the squared distance that a candidate has to beat. It is tightened while
-    scanning: after a block of dimensions, the candidates that seem nearest are measured in full. After
+    ``limits`` holds the squared distance that a candidate has to beat. In a long list it is
+    tightened while scanning: after each block of dimensions, the ``4 * k`` candidates that seem
+    nearest are measured in full. After
     ``d`` of ``D`` dimensions a candidate is dropped if its partial distance, scaled by ``D / d``,
     exceeds the limit by the factor ``(1 + doubt * sqrt((1 - d / D) / d)) ** 2``, which allows for
     what the dimensions to come may still change. ``alive``, if given, is extended by the number
@@ -92,7 +93,7 @@ def scan(index: VectorIndex, base: np.ndarray, queries: np.ndarray, limits: np.n
             allowed = (done / dims) * (1 + doubt * np.sqrt((1 - done / dims) / done))**2
             if rows is None:
                 far += (q**2).sum(1)[:, None] + (p**2).sum(1) - 2 * q @ p.T
-                if done < dims and len(points) > 4 * k:
+                if done < dims and len(points) > 40 * k:
                     likely = np.argpartition(far, 4 * k, axis=1)[:, :4 * k]
                     whole = ((asked[:, None] - points[likely])**2).sum(2)
                     bound = np.minimum(bound, np.partition(whole, k - 1, axis=1)[:, k - 1])
@@ -193,14 +194,15 @@ def nearest(table: DataFrame, queries: DataFrame, k: int, sample_size: int = 20_
         return asked.groupBy("list", "part").cogroup(dealt.groupBy("list", "part")).applyInPandas(
             search(last), "asked long, vec_id long, score double")
 
-    # Each query's own list comes first; its results set the distance that others must beat.
-    near = materialize(probe(asked.withColumn("list", F.col("list")[0]), False), spark, "vector-nearest")
+    # The nearest lists come first; their results set the distance that others must beat.
+    first = 1 + index.probes // 8
+    near = materialize(probe(asked.withColumn("list", F.explode(F.slice("list", 1, first))), False), spark, "vector-nearest")
     best = Window.partitionBy("asked").orderBy(F.desc("score"), "vec_id")
     limits = (near.withColumn("place", F.row_number().over(best)).where(F.col("place") == k + 1)
               .join(asked.select("asked", norm.alias("norm")), "asked")
               .select("asked", (F.col("norm")**2 + size["norm"]**2 - 2 * F.col("score")).alias("limit")))
     others = (asked.join(limits, "asked", "left").withColumn("limit", F.coalesce("limit", F.lit(float("inf"))))
-              .withColumn("list", F.explode(F.slice("list", 2, max(index.probes - 1, 1)))))
+              .withColumn("list", F.explode(F.slice("list", first + 1, index.probes))))
     found = near.unionByName(probe(others, True)).withColumn("place", F.row_number().over(best)).where(F.col("place") <= k + 1)
     found = found.groupBy("asked").agg(F.sort_array(F.collect_list(F.struct((-F.col("score")).alias("less"), "vec_id"))).alias("found"))
     results = (chosen.join(asked.select("asked", "embedding"), "embedding").join(found, "asked")
