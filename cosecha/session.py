@@ -52,11 +52,19 @@ def materialize(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def in_written_order(docs: DataFrame) -> DataFrame:
-    """``docs`` plus ``place``: the number of each row, from 0, in the order it was written.
+def free_name(table: DataFrame, name: str) -> str:
+    """``name``, with as many underscores after it as it takes to be no column of ``table``."""
+    taken = {column.lower() for column in table.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
+def in_written_order(docs: DataFrame, place: str = "place") -> DataFrame:
+    """``docs`` plus a column ``place``: the number of each row, from 0, in the order it was written.
 
     Spark deals files to tasks by size, so a sorted table that is read again has lost its
-    order; file names and row numbers still hold it. ``place`` also tells equal rows apart.
+    order; file names and row numbers still hold it. The number also tells equal rows apart.
     A table that isn't read straight from files is written first.
     """
     if docs._jdf.queryExecution().analyzed().getClass().getSimpleName() != "LogicalRelation":
@@ -67,7 +75,7 @@ def in_written_order(docs: DataFrame) -> DataFrame:
     earlier = Window.orderBy(part, "file").rowsBetween(Window.unboundedPreceding, -1)
     files = placed.groupBy("file").agg(F.count("*").alias("rows"))
     files = files.select("file", F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("before"))
-    return placed.join(F.broadcast(files), "file").select("row.*", (F.col("before") + F.col("index")).alias("place"))
+    return placed.join(F.broadcast(files), "file").select("row.*", (F.col("before") + F.col("index")).alias(place))
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
