@@ -195,7 +195,7 @@ def nearest(table: DataFrame, queries: DataFrame, k: int, sample_size: int = 20_
             search(last), "asked long, vec_id long, score double")
 
     # The nearest lists come first; their results set the distance that others must beat.
-    first = 1 + index.probes // 8
+    first = 1 + index.probes // 32
     near = materialize(probe(asked.withColumn("list", F.explode(F.slice("list", 1, first))), False), spark, "vector-nearest")
     best = Window.partitionBy("asked").orderBy(F.desc("score"), "vec_id")
     limits = (near.withColumn("place", F.row_number().over(best)).where(F.col("place") == k + 1)

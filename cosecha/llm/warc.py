@@ -181,7 +181,7 @@ class WarcReader(DataSourceReader):
                     continue
                 length, payload = int(header["content-length"]), None
                 wanted = not any(header.get(k) is None or v is not None and header[k] not in v for k, v in self.wanted)
-                if wanted and self.payloads and header["warc-type"] == "response":
+                if wanted and self.payloads and header["warc-type"] != "revisit":
                     payload = record.payload(length)
                 at = record.end(length)
                 if wanted:

@@ -139,6 +139,15 @@ def test_warc_round_trip_and_pushed_filters(spark):
     assert warc.read_warc(spark, path, payloads=False).where("payload IS NOT NULL").count() == 0
 
 
+def test_every_kind_of_record_has_its_payload(tmp_path):
+    record = lambda kind, text: b"WARC/1.1\r\nWARC-Type: %s\r\nContent-Length: %d\r\n\r\n%s\r\n\r\n" % (kind, len(text), text)
+    kinds = [b"warcinfo", b"resource", b"conversion", b"metadata", b"response", b"revisit"]
+    (tmp_path / "a.warc").write_bytes(b"".join(record(k, b"text of " + k) for k in kinds))
+    reader = warc.WarcReader(f"file://{tmp_path}", True)
+    got = [(r[1], r[-1]) for part in reader.partitions() for r in reader.read(part)]
+    assert got == [(k.decode(), None if k == b"revisit" else b"text of " + k) for k in kinds]
+
+
 def test_warc_reader_takes_plain_and_packed_archives(tmp_path):
     record = lambda i, body: (f"WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <{i}>\r\n"
                               f"Content-Length: {len(body)}\r\n\r\n").encode() + body + b"\r\n\r\n"
@@ -308,6 +317,17 @@ def test_pipeline_stages_keep_columns_and_clean_documents(spark, sf0001):
         assert stage(spark, empty, sf0001).count() == 0
 
 
+def test_stages_keep_columns_of_any_name(spark, sf0001):
+    docs = spark.read.parquet(f"{sf0001}/documents.parquet").limit(60)
+    extra = {name: F.col("doc_id") for name in ("mix", "place", "place_", "late", "node", "component", "row", "size", "slot", "fingerprint")}
+    docs = docs.withColumns(extra)
+    for name, stage in corpus_pipeline.STAGES[2:]:
+        out = materialize(stage(spark, docs, sf0001), spark, "stage")
+        if name != "best-fit packing":
+            assert out.columns == docs.columns and out.where("mix <> doc_id OR place <> doc_id OR slot <> doc_id").count() == 0
+        assert out.count() > 50, name
+
+
 def test_one_row_of_each_duplicate_group_stays(spark):
     words = "one two three four five six seven eight nine ten".split()
     first, second, third = " ".join(words), " ".join(reversed(words)), " ".join(words[::2] + words[1::2])
