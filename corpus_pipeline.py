@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cosecha.llm import mixing, packing, quality_network, simhash, toxicity
 from cosecha.llm.queries import SEQUENCE_BYTES
-from cosecha.session import in_written_order, materialize
+from cosecha.session import free_name, in_written_order, materialize
 
 
 def _labels(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -36,18 +36,20 @@ def keep_distinct(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFr
 
     Rows are told apart by their place in the table, as ids may be missing or repeated.
     """
-    placed = in_written_order(docs)
-    rows = simhash.duplicate_groups(placed, words=4, distance=4, keep=("place",))
+    place = free_name(docs, "place")  # documents may have any other columns
+    placed = in_written_order(docs, place)
+    rows = simhash.duplicate_groups(placed.select("doc_id", "text", F.col(place).alias("place")), words=4, distance=4, keep=("place",))
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "place")).alias("first")
     kept = rows.groupBy("component").agg(first).select("first.place")
-    copies = rows.join(kept, "place", "left_anti").select("place")
-    return placed.join(copies, "place", "left_anti").select(*(F.col(f"`{c}`") for c in docs.columns))
+    copies = rows.join(kept, "place", "left_anti").select(F.col("place").alias(place))
+    return placed.join(copies, place, "left_anti").select(*(F.col(f"`{c}`") for c in docs.columns))
 
 
 def mix(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Put all documents in the order of a mix that lifts small sources."""
-    mixed = mixing.mix_sources(docs, mixing.tempered_weights(docs))
-    return mixed.orderBy("mix.slot", "doc_id").drop("mix")
+    own = free_name(docs, "own_mix")  # documents may have a column of the schedule's name
+    mixed = mixing.mix_sources(docs.withColumnRenamed("mix", own), mixing.tempered_weights(docs))
+    return mixed.orderBy("mix.slot", "doc_id").drop("mix").toDF(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -57,7 +59,8 @@ def pack(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     They are dealt over the whole mix and fill what room its sequences have left; the rest
     of them still comes last.
     """
-    docs = in_written_order(docs)
+    place = free_name(docs, "place")
+    docs = in_written_order(docs, place).select("doc_id", "text", "source", F.col(place).alias("place"))
     ends = [r["end"] for r in docs.groupBy("source").agg(F.max("place").alias("end")).orderBy(F.desc("end")).limit(2).collect()]
     mixed = ends[1] + 1 if len(ends) > 1 else 0  # rows before only one source is left
     late = (F.col("place") >= mixed) & F.lit(mixed > 0)
