@@ -6,15 +6,18 @@ import math
 import random
 import re
 
+import pytest
+
 from cosecha.operators import miscoded
 
 
-def test_scores_equal_a_plain_version(spark):
+@pytest.mark.parametrize("cells", [0, miscoded.CELLS])
+def test_scores_equal_a_plain_version(spark, cells):
     draw = random.Random(6)
     texts = {"07": ["Palta HASS lote 12", "palta", "PALTA fuerte"], "08": ["uva fresca", "Uva red globe lote 7", "UVA"], "09": ["mango kent", "mango"]}
     rows = [(h, draw.choice(texts[h])) for h in draw.choices(["07", "08", "09"], [5, 3, 1], k=200)]
     rows += [("07", "uva fresca"), ("08", ""), ("08", None), ("09", "123"), ("08", "fresca UVA, uva"), (None, "uva"), (None, "")]
-    got = miscoded.score_headings(spark.createDataFrame(rows, "heading string, description string"))
+    got = miscoded.score_headings(spark.createDataFrame(rows, "heading string, description string"), cells)
     assert got.columns == ["heading", "description", "score", "suggested_heading"] and got.count() == len(rows)
 
     words = lambda text: {w for w in re.split(r"\W+", (text or "").lower()) if w and not re.search(r"\d", w)}
@@ -36,4 +39,4 @@ def test_scores_equal_a_plain_version(spark):
     scores = {(r["heading"], r["description"]): r["score"] for r in got.collect()}
     assert scores["07", "uva fresca"] > max(s for (h, t), s in scores.items() if h and t and (h, t) != ("07", "uva fresca") and t != "123")
     assert scores["08", "fresca UVA, uva"] == scores["08", "uva fresca"]
-    assert miscoded.score_headings(got.limit(0).select("heading", "description")).count() == 0
+    assert miscoded.score_headings(got.limit(0).select("heading", "description"), cells).count() == 0
