@@ -178,3 +178,11 @@ def test_selection_keeps_significant_cycles_in_priority_order(spark):
         "heading string, measure string, granularity string, priority int")
     got = seas.select_granularities(tests, priority, 0.05).orderBy("rank").collect()
     assert [(r["granularity"], r["rank"]) for r in got] == [("day_in_week", 1), ("month_in_year", 2), ("day_in_month", 3)]
+
+
+def test_days_of_all_series_are_not_broadcast(spark, tmp_dir):
+    _series(spark, range(400)).write.parquet(f"{tmp_dir}/days")
+    labelled = seas.calendar_labels(spark.read.parquet(f"{tmp_dir}/days"))
+    distances = seas.max_js_distance(seas.label_histograms(labelled))
+    assert "Broadcast" not in distances._jdf.queryExecution().executedPlan().toString()
+    assert distances.count() == len(calendar.CANDIDATES)
