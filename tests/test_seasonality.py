@@ -186,3 +186,11 @@ def test_days_of_all_series_are_not_broadcast(spark, tmp_dir):
     distances = seas.max_js_distance(seas.label_histograms(labelled))
     assert "Broadcast" not in distances._jdf.queryExecution().executedPlan().toString()
     assert distances.count() == len(calendar.CANDIDATES)
+
+
+def test_histograms_are_counted_without_a_broadcast(spark, tmp_dir):
+    _series(spark, [0, 1, 9, 10] * 7).write.parquet(f"{tmp_dir}/days")
+    got = seas.label_histograms(seas.calendar_labels(spark.read.parquet(f"{tmp_dir}/days")), ["month_in_year"])
+    assert "Broadcast" not in got._jdf.queryExecution().executedPlan().toString()
+    shares = {1: 0.25, 2: 0.25, 10: 0.5}
+    assert {r["bin"]: r["probability"] for r in got.collect()} == {b: shares.get(b, 0) for b in range(1, 11)}
