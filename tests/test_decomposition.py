@@ -180,3 +180,22 @@ def test_short_and_constant_series_decompose(spark):
     assert all(r["r"] is None and not r["picked"] for r in found.collect())
     moments = seas.residual_moments(seas.seasonal_backfit(seas.calendar_labels(flat))).collect()
     assert all(r["kurtosis"] is None for r in moments)
+
+
+def test_trends_meet_their_patterns_without_a_broadcast(spark, tmp_dir):
+    _series(spark, range(400)).write.parquet(f"{tmp_dir}/days")
+    daily = spark.read.parquet(f"{tmp_dir}/days")
+    got = dec.trend_season_correlation(dec.lowess_trend(daily), seas.seasonal_means(seas.calendar_labels(daily)))
+    assert "Broadcast" not in got._jdf.queryExecution().executedPlan().toString()
+    assert got.where("picked").count() == 1
+
+
+def test_even_days_have_the_weights_of_any_days():
+    rng = np.random.default_rng(5)
+    for n in (2, 3, 4, 5, 50, 301):
+        x, moments, robust = np.arange(n) + 18000.0, rng.normal(size=(n, 5)), rng.random(n)
+        assert kernels.evenly_spaced(x) and not kernels.evenly_spaced(np.append(x, x[-1] + 3))
+        for k in range(2, n + 1):
+            wide, sums = kernels._even_windows(x, k, moments)
+            want_wide, want = kernels._uneven_windows(x, k, moments, 256, None)
+            assert np.array_equal(wide, want_wide) and np.allclose(sums(robust), want(robust), rtol=0, atol=1e-11)
