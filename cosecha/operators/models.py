@@ -179,53 +179,43 @@ def gradient_boosting(x_train, y_train, x_test, n_trees: int = 2000, depth: int
     if n == 0 or f == 0:
         return np.full(len(x_test), base), None, None
     edges = _bin_edges(x_train, max_bins)
-    bx = _binned(x_train, edges)
-    bt = _binned(x_test, edges)
     nb = max_bins + 1
-    pred = np.full(n, base)
-    out = np.full(len(x_test), base)
-    rows = np.arange(n)
-    trows = np.arange(len(x_test))
+    # Training rows first, then the rows to forecast: both go down every tree together.
+    binned = np.vstack([_binned(x_train, edges), _binned(x_test, edges)])
+    cells = np.arange(f) * nb + binned[:n]  # cell (feature, bin) of the histogram of one node
+    rows = np.arange(len(binned))
+    pred = np.full(len(binned), base)
+    whole = np.bincount(cells.ravel(), minlength=f * nb)
     for _ in range(n_trees):
-        g = y_train - pred
-        node = np.zeros(n, dtype=np.int64)
-        tnode = np.zeros(len(x_test), dtype=np.int64)
-        n_nodes = 1
-        for _ in range(depth):
-            # Histograms of all features at once: cell (feature, node, bin).
-            cells = f * n_nodes * nb
-            idx = (np.arange(f)[None, :] * n_nodes + node[:, None]) * nb + bx
-            c = np.bincount(idx.ravel(), minlength=cells).reshape(f, n_nodes, nb)
-            sgrad = np.bincount(idx.ravel(), weights=np.repeat(g, f),
-                                minlength=cells).reshape(f, n_nodes, nb)
-            cnt = c[0].sum(axis=1)
-            tot = sgrad[0].sum(axis=1)
+        g = y_train - pred[:n]
+        weights = np.repeat(g, f)
+        node = np.zeros(len(binned), dtype=np.int64)
+        for level in range(depth):
+            n_nodes = 2 ** level
+            idx = (cells + (node[:n] * (f * nb))[:, None]).ravel() if level else cells.ravel()
+            c = np.bincount(idx, minlength=n_nodes * f * nb) if level else whole
+            c = c.reshape(n_nodes, f, nb)
+            sgrad = np.bincount(idx, weights=weights, minlength=n_nodes * f * nb).reshape(n_nodes, f, nb)
+            cnt = c[:, 0].sum(axis=1)
+            tot = sgrad[:, 0].sum(axis=1)
             cl = np.cumsum(c, axis=2)[:, :, :-1]
             sl = np.cumsum(sgrad, axis=2)[:, :, :-1]
-            cr = cnt[None, :, None] - cl
-            sr = tot[None, :, None] - sl
-            with np.errstate(divide="ignore", invalid="ignore"):
-                gain = np.where((cl > 0) & (cr > 0),
-                                sl * sl / cl + sr * sr / cr
-                                - (tot ** 2 / np.maximum(cnt, 1))[None, :, None], -1.0)
-            gain[:, cnt < min_split, :] = -1.0
-            flat = gain.transpose(1, 0, 2).reshape(n_nodes, -1)
+            cr = cnt[:, None, None] - cl
+            sr = tot[:, None, None] - sl
+            gain = (sl * sl / np.maximum(cl, 1) + sr * sr / np.maximum(cr, 1)
+                    - (tot ** 2 / np.maximum(cnt, 1))[:, None, None])
+            gain[(cl == 0) | (cr == 0)] = -1.0
+            gain[cnt < min_split] = -1.0
+            flat = gain.reshape(n_nodes, -1)
             best = np.argmax(flat, axis=1)
             ok = flat[np.arange(n_nodes), best] > 1e-12
-            feat = np.where(ok, best // (nb - 1), -1)
-            cut = best % (nb - 1)
-            fj = feat[node]
-            go = (fj >= 0) & (bx[rows, np.maximum(fj, 0)] > cut[node])
-            tj = feat[tnode]
-            tgo = (tj >= 0) & (bt[trows, np.maximum(tj, 0)] > cut[tnode])
-            node = node * 2 + go
-            tnode = tnode * 2 + tgo
-            n_nodes *= 2
-        sums = np.bincount(node, weights=g, minlength=n_nodes)
-        cnts = np.bincount(node, minlength=n_nodes)
-        leaf = np.where(cnts > 0, sums / np.maximum(cnts, 1), 0.0)
-        pred += rate * leaf[node]
-        out += rate * leaf[tnode]
+            # A node that isn't split sends all its rows to the left.
+            feat, cut = best // (nb - 1), np.where(ok, best % (nb - 1), nb)
+            node = node * 2 + (binned[rows, feat[node]] > cut[node])
+        sums = np.bincount(node[:n], weights=g, minlength=2 ** depth)
+        cnts = np.bincount(node[:n], minlength=2 ** depth)
+        pred += rate * (sums / np.maximum(cnts, 1))[node]
+    out = pred[n:]
     return out, None, None
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from cosecha.session import bounded_join, stored
+from cosecha.session import bounded_join, spread_groups, stored
 
 
 def _plan(df) -> str:
@@ -44,3 +44,8 @@ def test_stored_tables_are_reused_within_an_application(spark):
     assert sorted(first.collect()) == sorted(second.collect()) and len(calls) == 1
     stored(spark, "probe", ("other",), build)
     assert len(calls) == 2
+
+
+def test_costly_groups_are_spread_over_more_parts_than_cores(spark):
+    spread = spread_groups(spark.range(10), ["id"])
+    assert spread.rdd.getNumPartitions() >= 4 * spark.sparkContext.defaultParallelism
