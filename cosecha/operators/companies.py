@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cosecha.functions import codes
 from cosecha.operators.links import connected_components
-from cosecha.session import bounded_join, materialize
+from cosecha.session import bounded_join, materialize, spread_groups
 
 PART = 3  # letters in a part
 EDIT_EVERY = 10  # full characters of the longer name that allow one edit
@@ -31,7 +31,8 @@ def alike_names(names: DataFrame, block: int = BLOCK) -> DataFrame:
 
     ``names`` has one row per ``plain`` name. Two match if edits of single characters turn one
     into the other, at most one for every full ten characters of the longer. Where more than
-    ``block`` names share a part, they are dealt over more tasks.
+    ``block`` names share a part, they are dealt over more tasks. The names take little room but
+    long to compare, so they are spread over all cores whatever their size.
     """
     length = F.length("plain")
     edits = F.floor(length / (EDIT_EVERY - 1))  # the most that any longer name allows
@@ -47,12 +48,17 @@ def alike_names(names: DataFrame, block: int = BLOCK) -> DataFrame:
     keys = materialize(keys, names.sparkSession, "name-parts")
     sizes = keys.groupBy("part", "number").agg(F.ceil(F.count("*") / block).cast("int").alias("pieces"))
     dealt = bounded_join(keys, sizes.where("pieces > 1"), ["part", "number"], "left").fillna(1, ["pieces"])
-    left = dealt.select(F.col("plain").alias("a"), "part", "number", F.pmod(F.xxhash64("plain"), "pieces").cast("int").alias("piece"))
-    right = dealt.select(F.col("plain").alias("b"), "part", "number", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)).alias("piece"))
+    # Every piece of a part's names meets every other piece, each two of them apart from the others.
+    own, every = F.pmod(F.xxhash64("plain"), "pieces").cast("int"), F.explode(F.sequence(F.lit(0), F.col("pieces") - 1))
+    left = dealt.select(F.col("plain").alias("a"), "part", "number", own.alias("piece"), every.alias("other"))
+    right = dealt.select(F.col("plain").alias("b"), "part", "number", every.alias("piece"), own.alias("other"))
+    meeting = ["part", "number", "piece", "other"]
     longest = F.greatest(F.length("a"), F.length("b"))
-    pairs = left.join(right, ["part", "number", "piece"]).where(F.col("a") < F.col("b")).where(
-        F.abs(F.length("a") - F.length("b")) <= F.floor(longest / EDIT_EVERY))
-    return pairs.where(F.levenshtein("a", "b") <= F.floor(longest / EDIT_EVERY)).select("a", "b").distinct()
+    pairs = spread_groups(left, meeting).join(right, meeting).where(F.col("a") < F.col("b")).select(
+        "a", "b", F.floor(longest / EDIT_EVERY).cast("int").alias("most"))
+    near = pairs.where(F.abs(F.length("a") - F.length("b")) <= F.col("most"))
+    # Given the most edits allowed, the distance is -1 as soon as it must be more.
+    return near.where(F.expr("levenshtein(a, b, most) >= 0")).select("a", "b").distinct()
 
 
 def link_exporters(raw: DataFrame) -> DataFrame:

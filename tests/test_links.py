@@ -72,6 +72,13 @@ def test_alike_names_equal_all_pairs(spark, block):
     assert len(want) > 50 and got == want
 
 
+def test_few_names_are_still_compared_by_many_tasks(spark):
+    table = spark.createDataFrame([(plain(n),) for n in made_up_names(50)], "plain string").distinct()
+    pairs = companies.alike_names(table)
+    compared = pairs._jdf.queryExecution().optimizedPlan().toString()
+    assert "RepartitionByExpression [part" in compared and pairs.count() > 0
+
+
 def test_exporters_are_linked(spark):
     rows = [("20", "AGRICOLA LOS ANDES SAC"), ("20", "AGRICOLA LOS ANDES SAC"), ("10", "AGRICOLA LOS ANDEZ S.A.C."), ("15", "agricola, los andes sac"),
             ("20", "OTRO NOMBRE DEL MISMO"), ("30", "OTRO NOMBRE DEL MISMA"), ("40", "CORTO"), ("41", "CORTA"), ("42", "CORTO."), ("50", None), ("50", "..."),
