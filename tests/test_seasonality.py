@@ -92,6 +92,19 @@ def test_permutation_p_value_near_exact():
     assert abs(p - hits / total) < 0.07
 
 
+def test_resamples_reaching_a_distance_match_all_pairs():
+    # Labels of very different sizes, and distances on both sides of what the resamples reach.
+    rng = np.random.default_rng(4)
+    days = np.array([2, 3, 40, 41, 200])
+    bins = rng.integers(0, 10, days.sum())
+    labels = np.repeat(np.arange(5), days)
+    prob = np.array([kernels.label_probabilities(labels, rng.permutation(bins), 5) for _ in range(200)])
+    furthest = kernels.max_js_distance(prob)
+    pooled = np.bincount(bins, minlength=10) / len(bins)
+    for distance in (0.0, *np.quantile(furthest, [0.1, 0.5, 0.9]) + 1e-6, 1.1):
+        assert np.array_equal(kernels.reach_js_distance(prob, pooled, distance), furthest >= distance)
+
+
 def test_planted_weekday_cycle_is_detected(spark):
     rng = np.random.default_rng(11)
     days = 28 * 12
