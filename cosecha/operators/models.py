@@ -180,43 +180,45 @@ def gradient_boosting(x_train, y_train, x_test, n_trees: int = 2000, depth: int
         return np.full(len(x_test), base), None, None
     edges = _bin_edges(x_train, max_bins)
     nb = max_bins + 1
-    # Training rows first, then the rows to forecast: both go down every tree together.
-    binned = np.vstack([_binned(x_train, edges), _binned(x_test, edges)])
-    cells = np.arange(f) * nb + binned[:n]  # cell (feature, bin) of the histogram of one node
+    # Rows with equal bins go down every tree together, those to forecast too, so each is kept once.
+    binned, of = np.unique(np.vstack([_binned(x_train, edges), _binned(x_test, edges)]), axis=0, return_inverse=True)
+    of, ahead = of.ravel()[:n], of.ravel()[n:]
+    times = np.bincount(of, minlength=len(binned)).astype(float)  # training rows with these bins
+    # Histogram cells (bin, node, feature) by level, of each kind of row and of each training row.
+    kinds = [np.ascontiguousarray(binned.T * (2 ** level * f) + np.arange(f)[:, None]) for level in range(depth)]
+    cells = [kind[:, of] for kind in kinds]
     rows = np.arange(len(binned))
     pred = np.full(len(binned), base)
-    whole = np.bincount(cells.ravel(), minlength=f * nb)
+    each = np.tile(times, f)
     for _ in range(n_trees):
-        g = y_train - pred[:n]
-        weights = np.repeat(g, f)
+        g = y_train - pred[of]
+        weights = np.tile(g, f)
         node = np.zeros(len(binned), dtype=np.int64)
         for level in range(depth):
             n_nodes = 2 ** level
-            idx = (cells + (node[:n] * (f * nb))[:, None]).ravel() if level else cells.ravel()
-            c = np.bincount(idx, minlength=n_nodes * f * nb) if level else whole
-            c = c.reshape(n_nodes, f, nb)
-            sgrad = np.bincount(idx, weights=weights, minlength=n_nodes * f * nb).reshape(n_nodes, f, nb)
-            cnt = c[:, 0].sum(axis=1)
-            tot = sgrad[:, 0].sum(axis=1)
-            cl = np.cumsum(c, axis=2)[:, :, :-1]
-            sl = np.cumsum(sgrad, axis=2)[:, :, :-1]
-            cr = cnt[:, None, None] - cl
-            sr = tot[:, None, None] - sl
+            shift = node * f
+            size = nb * n_nodes * f
+            c = np.bincount((kinds[level] + shift).ravel(), weights=each, minlength=size).reshape(nb, -1)
+            sgrad = np.bincount((cells[level] + shift[of]).ravel(), weights=weights, minlength=size).reshape(nb, -1)
+            cnt = c[:, ::f].sum(axis=0)
+            tot = np.ascontiguousarray(sgrad[:, ::f].T).sum(axis=1)
+            cl = np.cumsum(c, axis=0)[:-1]
+            sl = np.cumsum(sgrad, axis=0)[:-1]
+            cr = np.repeat(cnt, f) - cl
+            sr = np.repeat(tot, f) - sl
             gain = (sl * sl / np.maximum(cl, 1) + sr * sr / np.maximum(cr, 1)
-                    - (tot ** 2 / np.maximum(cnt, 1))[:, None, None])
-            gain[(cl == 0) | (cr == 0)] = -1.0
-            gain[cnt < min_split] = -1.0
-            flat = gain.reshape(n_nodes, -1)
+                    - np.repeat(tot ** 2 / np.maximum(cnt, 1), f))
+            np.copyto(gain, -1.0, where=cl * cr == 0)
+            flat = gain.T.reshape(n_nodes, -1)
             best = np.argmax(flat, axis=1)
-            ok = flat[np.arange(n_nodes), best] > 1e-12
+            ok = (flat[np.arange(n_nodes), best] > 1e-12) & (cnt >= min_split)
             # A node that isn't split sends all its rows to the left.
             feat, cut = best // (nb - 1), np.where(ok, best % (nb - 1), nb)
             node = node * 2 + (binned[rows, feat[node]] > cut[node])
-        sums = np.bincount(node[:n], weights=g, minlength=2 ** depth)
-        cnts = np.bincount(node[:n], minlength=2 ** depth)
+        sums = np.bincount(node[of], weights=g, minlength=2 ** depth)
+        cnts = np.bincount(node, weights=times, minlength=2 ** depth)
         pred += rate * (sums / np.maximum(cnts, 1))[node]
-    out = pred[n:]
-    return out, None, None
+    return pred[ahead], None, None
 
 
 # --- changepoint trend with optional yearly seasonality and regressors ---------------------

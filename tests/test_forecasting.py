@@ -88,6 +88,15 @@ def test_models_recover_planted_signal():
     assert np.sqrt(np.mean((yhat - trend[480:]) ** 2)) < 0.2
 
 
+def test_boosted_tree_counts_every_row_with_equal_features():
+    # The best split parts the 20 rows of the second feature's upper value from the 40 others.
+    x = np.array([[0.0, 0.0]] * 30 + [[1.0, 0.0]] * 10 + [[1.0, 1.0]] * 20)
+    y = np.array([1.0] * 30 + [2.0] * 10 + [9.0] * 20)
+    ahead = np.array([[1.0, 1.0], [0.0, 0.0], [1.0, 0.0], [0.0, 1.0]])
+    yhat, _, _ = models.gradient_boosting(x, y, ahead, n_trees=1, depth=1, rate=1.0)
+    assert yhat == pytest.approx([9.0, 1.25, 1.25, 9.0])
+
+
 def test_unshifted_forecasts_cover_last_fifth(spark):
     out = fc.unshifted_forecasts(_features(spark, 100), ["prophet_1", "prophet_2"]).toPandas()
     assert sorted(out.groupby("model").size().tolist()) == [20, 20]
