@@ -87,7 +87,7 @@ def update_exports(raw: DataFrame, dimension: DataFrame, state_dir: str,
     old = bounded_join(before.facts, pending.select("batch_week"), "batch_week", "left_anti")
     facts = old.unionByName(formatting.read_fact(spark, f"{state_dir}/facts/{folder}"))
     name = uuid.uuid4().hex
-    days = series.daily_series(sandbox.build_sandbox(facts, dimension, **bounds))
+    days = series.daily_series(sandbox.build_sandbox(facts, dimension, columns=series.SHIPMENT_COLUMNS, **bounds))
     write(lambda: days.write.parquet(f"{state_dir}/series/{name}"))
     commit = held.select(F.lit(before.version + 1).cast("long").alias("version"), "*", F.lit(name).alias("series"))
     # One file, which appears at once when it is complete.

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import pytest
 
-from cosecha.plans import facts, raw_zone, series
+from cosecha import session
+from cosecha.operators import sandbox
+from cosecha.operators.series import SHIPMENT_COLUMNS
+from cosecha.plans import common, facts, raw_zone, series
 from tests.oracle import assert_matches
 
 CASES = [
@@ -60,3 +63,10 @@ def test_profiles_shuffle_their_rows_once_for_the_total(spark, sf0001, job):
     profile = job(spark, sf0001)
     profile.collect()
     assert "ReusedExchange" in profile._jdf.queryExecution().executedPlan().toString()
+
+
+def test_series_are_built_without_the_texts_of_shipments(spark, sf0001, monkeypatch):
+    written = []
+    monkeypatch.setattr(sandbox, "materialize", lambda df, *rest: written.append(df.columns) or session.materialize(df, *rest))
+    assert common.daily(spark, sf0001, min_count=100).count() > 0
+    assert written == [list(SHIPMENT_COLUMNS)]
