@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from cosecha import session
-from cosecha.operators import sandbox
+from cosecha.operators import raw, sandbox
 from cosecha.operators.series import SHIPMENT_COLUMNS
 from cosecha.plans import common, facts, raw_zone, series
 from tests.oracle import assert_matches
@@ -70,3 +70,10 @@ def test_series_are_built_without_the_texts_of_shipments(spark, sf0001, monkeypa
     monkeypatch.setattr(sandbox, "materialize", lambda df, *rest: written.append(df.columns) or session.materialize(df, *rest))
     assert common.daily(spark, sf0001, min_count=100).count() > 0
     assert written == [list(SHIPMENT_COLUMNS)]
+
+
+def test_latest_loads_are_found_without_sorting_all_rows(spark):
+    rows = [("a", "20230102"), ("a", "20230101"), ("a", None), ("a", "20230102"), ("b", None), (None, "20230103")]
+    loads = raw.current_loads(spark.createDataFrame(rows, "batch_week string, load_date string"))
+    assert sorted(loads.collect(), key=str) == sorted([("a", "20230102"), ("b", None), (None, "20230103")], key=str)
+    assert "SortAggregate" not in loads._jdf.queryExecution().executedPlan().toString()
