@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from cosecha import session
-from cosecha.operators import raw, sandbox
+from cosecha.operators import formatting, raw, sandbox
 from cosecha.operators.series import SHIPMENT_COLUMNS
 from cosecha.plans import common, facts, raw_zone, series
 from tests.oracle import assert_matches
@@ -77,3 +77,14 @@ def test_latest_loads_are_found_without_sorting_all_rows(spark):
     loads = raw.current_loads(spark.createDataFrame(rows, "batch_week string, load_date string"))
     assert sorted(loads.collect(), key=str) == sorted([("a", "20230102"), ("b", None), (None, "20230103")], key=str)
     assert "SortAggregate" not in loads._jdf.queryExecution().executedPlan().toString()
+
+
+def test_rules_of_the_fact_table_are_checked_by_compiled_conditions(spark):
+    columns = ("part_nandi long, ndoc string, vpesnet double, vpesbru double, vfobserdol double, cpaides string, femb long, "
+               "dcom string, dmer2 string, dmer3 string, dmer4 string, dmer5 string, batch_week string")
+    values = [(1.0, 1.0, 1.0, "US"), (None, None, None, None), (1e11, 1.0, 1.0, "US"), (1.0, 1e11, 1.0, "US"),
+              (1.0, 1.0, 1e8, "US"), (1.0, 1.0, 1.0, "USAX")]
+    rows = [(710190000, str(i), *v, 20200101, "x", *["NaN"] * 4, "w") for i, v in enumerate(values)]
+    fact = formatting.format_exports(spark.createDataFrame(rows, columns))
+    assert sorted(r["exp_id"] for r in fact.collect()) == ["0", "1"]
+    assert "lambda" not in fact._jdf.queryExecution().executedPlan().toString()
